@@ -1,7 +1,367 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return."""
+"""Reference SQL (DuckDB dialect) stating what the queries return.
+
+Each statement runs over the raw tables registered as views under their
+names and recomputes a query's result independently of the Spark plans: the
+settled and cleaned tables and the KPI table are CTEs written from the
+rules, with integer arithmetic for exact rounding. Tests compare the Spark
+queries with these statements.
+"""
 
 from __future__ import annotations
 
+_KEY_ORDER = ("impressions", "unique_reach", "clicks", "likes", "shares", "comments", "leads",
+              "conversions", "revenue_generated", "is_verified", "lead_quality_score")
+
+
+def R(n: str, d: str, scale: int = 2, ns: int = 0, ds: int = 0, factor: int = 1,
+      precision: int = 18) -> str:
+    """Exact ``factor * n / d`` rounded half away from zero (NULL if d = 0)."""
+    def integer(x: str, s: int) -> str:
+        return f"cast(({x}) * {10 ** s} as hugeint)" if s else f"cast(({x}) as hugeint)"
+    k = ds - ns + scale
+    nn = f"({integer(n, ns)} * {factor * 10 ** max(k, 0)})"
+    dd = f"({integer(d, ds)} * {10 ** max(-k, 0)})"
+    q = f"((2 * abs({nn}) + abs({dd})) // (2 * abs({dd})))"
+    signed = f"(case when ({nn} < 0) <> ({dd} < 0) then -{q} else {q} end)"
+    unit = f"cast({10 ** -scale if scale else 1} as decimal({scale + 1},{scale}))" if scale \
+        else "1"
+    value = f"cast(cast({signed} as decimal(38,0)) * {unit} as decimal({precision},{scale}))"
+    return f"(case when {dd} = 0 then null else {value} end)"
+
+
+def AVG(c: str, ns: int = 2) -> str:
+    return R(f"sum({c})", f"count({c})", ns=ns)
+
+
+def TC(c: str) -> str:
+    """Title case: upper-case letters at the start or after a non-alphanumeric."""
+    return (f"array_to_string(list_transform(string_split(lower({c}), ''), lambda ch, i: "
+            f"case when i = 1 or not regexp_matches(string_split(lower({c}), '')[i-1], "
+            f"'[\\p{{L}}\\p{{N}}]') then upper(ch) else ch end), '')")
+
+
+def _unique(src: str, key: str) -> str:
+    return f"select * from {src} where ({key}) not in (select ({key}) from {src} group by {key} having count(*) > 1)"
+
+
+STORED = f"""
+p0 as (select distinct * from platforms where platform_id is not null and platform_name is not null
+       and length(platform_name) <= 50),
+platforms_s as ({_unique('p0', 'platform_id')} and platform_name not in
+       (select platform_name from p0 group by 1 having count(*) > 1)),
+co0 as (select distinct * from parent_companies where company_id is not null and company_name is not null
+        and length(company_name) <= 100),
+companies_s as ({_unique('co0', 'company_id')}),
+b0 as (select distinct * from brands where brand_id is not null and brand_name is not null
+       and company_id is not null and length(brand_name) <= 100 and coalesce(length(industry), 0) <= 80
+       and company_id in (select company_id from companies_s)),
+brands_s as ({_unique('b0', 'brand_id')} and (brand_name, company_id) not in
+       (select (brand_name, company_id) from b0 group by brand_name, company_id having count(*) > 1)),
+pr0 as (select distinct * from products where product_id is not null and product_name is not null
+        and brand_id is not null and length(product_name) <= 100
+        and brand_id in (select brand_id from brands_s)),
+products_s as ({_unique('pr0', 'product_id')}),
+cr0 as (select distinct * from creators where creator_id is not null
+        and coalesce(length(creator_name), 0) <= 100 and coalesce(length(niche), 0) <= 80),
+creators_s as ({_unique('cr0', 'creator_id')}),
+ca0 as (select distinct * from campaigns where campaign_id is not null and brand_id is not null
+        and campaign_name is not null and length(campaign_name) <= 150
+        and coalesce(length(campaign_type), 0) <= 80 and coalesce(length(campaign_goal), 0) <= 80
+        and not coalesce(end_date < start_date, false)
+        and brand_id in (select brand_id from brands_s)
+        and (product_id is null or product_id in (select product_id from products_s))),
+campaigns_s as ({_unique('ca0', 'campaign_id')}),
+cl0 as (select distinct * from collaborations where collaboration_id is not null
+        and campaign_id is not null and creator_id is not null
+        and coalesce(length(content_type), 0) <= 80
+        and campaign_id in (select campaign_id from campaigns_s)
+        and creator_id in (select creator_id from creators_s)),
+collaborations_s as ({_unique('cl0', 'collaboration_id')}),
+cps_s as (select distinct * from collaboration_platforms where collaboration_id is not null
+          and platform_id is not null
+          and collaboration_id in (select collaboration_id from collaborations_s)
+          and platform_id in (select platform_id from platforms_s)),
+m0 as (select * from performance_metrics where collaboration_id is not null and platform_id is not null
+       and metric_date is not null
+       and not coalesce(unique_reach > impressions, false) and not coalesce(clicks > impressions, false)
+       and not coalesce(likes > impressions, false)
+       and not coalesce(lead_quality_score < 0 or lead_quality_score > 100, false)),
+m1 as (select * exclude (rn) from (select *, row_number() over (
+         partition by collaboration_id, platform_id, metric_date
+         order by loaded_at, {', '.join(c + ' nulls first' for c in _KEY_ORDER)}) as rn from m0)
+       where rn = 1),
+metrics_s as (select * from m1 where collaboration_id in (select collaboration_id from collaborations_s)
+              and platform_id in (select platform_id from platforms_s))
+"""
+
+CLEANED = f"""
+cl_t as (select c.*, case when ca.budget < 10000 then 'small' when ca.budget <= 50000 then 'medium'
+         else 'large' end as tier from collaborations_s c left join campaigns_s ca using (campaign_id)),
+fills as (select tier, {AVG('payment_amount')} as fill from cl_t group by tier),
+collaborations_c as (select collaboration_id, campaign_id, creator_id, content_type,
+         cast(coalesce(payment_amount, fill) as decimal(10,2)) as payment_amount
+         from cl_t left join fills using (tier)),
+creators_c as (select creator_id, creator_name, {TC('niche')} as niche, follower_count, post_count
+               from creators_s),
+brands_c as (select brand_id, brand_name, company_id, {TC('industry')} as industry from brands_s),
+platforms_c as (select platform_id, {TC('platform_name')} as platform_name from platforms_s),
+campaigns_c as (select campaign_id, brand_id, product_id, campaign_name, {TC('campaign_type')} as campaign_type,
+                {TC('campaign_goal')} as campaign_goal, start_date, end_date, budget from campaigns_s)
+"""
+
+
+def _kpi_select(metrics: str = "metrics_s") -> str:
+    goal = "campaign_goal"
+    aware = f"{goal} in ('Awareness', 'Reach')"
+    inter = "(coalesce(likes, 0) + coalesce(comments, 0) + coalesce(shares, 0))"
+    return f"""
+kpi_base as (select cl.collaboration_id, cl.creator_id, cl.campaign_id, b.brand_id, co.company_id,
+    cr.creator_name, cr.niche, cr.follower_count, p.platform_name, b.brand_name, b.industry,
+    co.company_name, ca.campaign_name, ca.campaign_type, ca.campaign_goal, ca.start_date,
+    ca.end_date, ca.budget, cast(ca.end_date - ca.start_date as integer) as campaign_duration_days,
+    cl.content_type, cl.payment_amount, m.metric_date, m.impressions, m.unique_reach, m.clicks,
+    m.likes, m.shares, m.comments, m.leads, m.conversions, m.revenue_generated, m.is_verified,
+    m.lead_quality_score
+  from {metrics} m
+  join cps_s cp using (collaboration_id, platform_id)
+  join platforms_c p using (platform_id)
+  join collaborations_c cl using (collaboration_id)
+  join creators_c cr on cr.creator_id = cl.creator_id
+  join campaigns_c ca on ca.campaign_id = cl.campaign_id
+  join brands_c b on b.brand_id = ca.brand_id
+  join companies_s co on co.company_id = b.company_id
+  where cr.creator_name is not null and cr.niche is not null and m.is_verified),
+kpi as (select *,
+  case when impressions > 0 then {R(inter, 'impressions', factor=100)} end as engagement_rate,
+  case when impressions > 0 then {R('clicks', 'impressions', factor=100)} end as ctr,
+  case when {aware} and impressions > 0 then {R('unique_reach', 'impressions', factor=100)} end
+    as unique_reach_rate,
+  case when {aware} and impressions > 0 then {R('payment_amount', 'impressions', ns=2, factor=1000)} end
+    as cpm,
+  case when {goal} = 'Lead Generation' and leads > 0 then {R('payment_amount', 'leads', ns=2)} end as cpl,
+  case when {goal} = 'Conversion' and conversions > 0 then {R('payment_amount', 'conversions', ns=2)} end
+    as cpa,
+  case when {goal} = 'Conversion' and payment_amount > 0 and revenue_generated is not null
+    then {R('revenue_generated', 'payment_amount', ns=2, ds=2)} end as roas,
+  case when {goal} = 'Conversion' and clicks > 0 and conversions is not null
+    then {R('conversions', 'clicks', factor=100)} end as conversion_rate,
+  case when {goal} = 'Lead Generation' and clicks > 0 and leads is not null
+    then {R('leads', 'clicks', factor=100)} end as lead_conversion_rate,
+  case when campaign_duration_days > 0 then {R('impressions', 'campaign_duration_days')} end
+    as impressions_per_day,
+  case when budget > 0 then {R('payment_amount', 'budget', ns=2, ds=2, factor=100)} end
+    as budget_utilisation_pct
+  from kpi_base)
+"""
+
+
+def with_kpi(body: str) -> str:
+    return f"with {STORED}, {CLEANED}, {_kpi_select()} {body}"
+
+
+ER = AVG("engagement_rate") + " as avg_engagement_rate"
+CTR = AVG("ctr") + " as avg_ctr"
+IMP = "cast(sum(impressions) as bigint) as total_impressions"
+
+
+def _tier(col: str, branches: list[tuple[str, str]], other: str) -> str:
+    return "case " + " ".join(f"when {col} {cond} then '{label}'" for cond, label in branches) + \
+        f" else '{other}' end"
+
+
+DURATION_TIER = _tier("campaign_duration_days", [
+    ("<= 30", "1. Short (≤30 days)"), ("<= 90", "2. Medium (31-90 days)"),
+    ("<= 180", "3. Long (91-180 days)"), ("<= 365", "4. Extended (181-365 days)")],
+    "5. Multi-Year (365+ days)")
+BUDGET_TIER = _tier("budget", [("< 10000", "1. Small (<$10K)"), ("<= 50000", "2. Medium ($10K-$50K)")],
+                    "3. Large (>$50K)")
+ROAS_TIER = _tier("roas", [("< 1", "1. Loss (<1x)"), ("< 2", "2. Break Even (1x-2x)"),
+                           ("< 5", "3. Good (2x-5x)"), ("< 10", "4. Strong (5x-10x)")],
+                  "5. Exceptional (10x+)")
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    k = with_kpi
+    q = {
+        "build_kpi_summary": k("select * from kpi"),
+        "incremental_kpi_refresh": k("select * from kpi"),
+        "platform_engagement": k(f"""select platform_name,
+            count(distinct collaboration_id) as total_collaborations, {ER}, {CTR}, {IMP},
+            cast(sum(unique_reach) as bigint) as total_unique_reach,
+            {AVG('impressions_per_day')} as avg_impressions_per_day
+            from kpi group by platform_name"""),
+        "niche_effectiveness": k(f"""select industry, campaign_goal, niche,
+            count(distinct creator_id) as creator_count, {ER}, {CTR}, {IMP}
+            from kpi group by all having count(distinct creator_id) >= 3"""),
+        "creator_versatility": k(f"""select creator_name, niche,
+            count(distinct platform_name) as platforms_active_on, {ER}, {CTR},
+            cast(max(engagement_rate) - min(engagement_rate) as decimal(18,2)) as engagement_variance,
+            string_agg(distinct platform_name, ', ' order by platform_name) as platforms
+            from kpi group by all having count(distinct platform_name) > 1"""),
+        "red_flag_scores": k(f"""select creator_name, niche, brand_name, campaign_name,
+            max(budget_utilisation_pct) as budget_utilisation_pct, {ER}, {CTR}, {IMP}, payment_amount,
+            {R('max(budget_utilisation_pct) * count(engagement_rate)', 'sum(engagement_rate)', ns=2, ds=2)}
+              as red_flag_score
+            from kpi group by creator_name, niche, brand_name, campaign_name, payment_amount
+            having max(budget_utilisation_pct) > 20 and count(engagement_rate) > 0
+               and sum(engagement_rate) < 10 * count(engagement_rate)
+            order by red_flag_score desc nulls first, creator_name nulls last, niche nulls last,
+              brand_name nulls last, campaign_name nulls last, payment_amount nulls last limit 20"""),
+        "campaign_type_alignment": k(f"""select campaign_goal, campaign_type,
+            count(distinct campaign_id) as campaign_count, {ER}, {CTR}, {IMP},
+            {AVG('budget_utilisation_pct')} as avg_budget_utilisation from kpi group by all"""),
+        "duration_performance": k(f"""select {DURATION_TIER} as duration_tier,
+            count(distinct campaign_id) as campaign_count, {ER}, {CTR},
+            {AVG('impressions_per_day')} as avg_impressions_per_day, {IMP} from kpi group by 1"""),
+        "budget_efficiency": k(f"""select campaign_name, campaign_goal, brand_name, budget, {IMP}, {ER},
+            {R('sum(impressions)', 'budget', ds=2)} as impressions_per_dollar,
+            {R('sum(engagement_rate)', 'count(engagement_rate) * budget', 4, ns=2, ds=2, factor=1000)}
+              as engagement_per_1000_dollars
+            from kpi group by campaign_name, campaign_goal, brand_name, budget
+            order by impressions_per_dollar desc nulls first, campaign_name nulls last,
+              campaign_goal nulls last, brand_name nulls last, budget nulls last limit 20"""),
+        "industry_comparison": k(f"""select industry, count(distinct brand_id) as brand_count,
+            count(distinct campaign_id) as campaign_count, {ER}, {CTR}, {IMP},
+            {AVG('budget')} as avg_campaign_budget from kpi group by industry"""),
+        "company_portfolio": k(f"""select company_name, brand_name, industry,
+            count(distinct campaign_id) as campaign_count, {ER}, {CTR}, {IMP},
+            cast(sum(budget) as decimal(22,2)) as total_budget_spent from kpi group by all"""),
+        "budget_allocation": k(f"""select industry, {BUDGET_TIER} as budget_tier,
+            count(distinct campaign_id) as campaign_count, {AVG('budget')} as avg_budget,
+            {ER}, {CTR}, {IMP} from kpi group by 1, 2"""),
+        "platform_niche_fit": k(f"""select platform_name, niche,
+            count(distinct creator_id) as creator_count, {ER}, {CTR}, {IMP} from kpi group by all"""),
+        "platform_ctr": k(f"""select platform_name, {CTR}, min(ctr) as min_ctr, max(ctr) as max_ctr,
+            count(distinct collaboration_id) as total_collaborations,
+            cast(sum(clicks) as bigint) as total_clicks, {IMP} from kpi group by all"""),
+        "platform_cpm": k(f"""select platform_name, campaign_goal,
+            count(distinct collaboration_id) as collaborations, {AVG('cpm')} as avg_cpm,
+            min(cpm) as min_cpm, max(cpm) as max_cpm, {IMP}
+            from kpi where cpm is not null group by all"""),
+        "lead_quality_by_niche": k(f"""select niche, industry,
+            count(distinct collaboration_id) as collaborations,
+            {AVG('lead_quality_score', 0)} as avg_lead_quality, {AVG('cpl')} as avg_cpl,
+            {AVG('lead_conversion_rate')} as avg_lead_conversion_rate,
+            cast(sum(leads) as bigint) as total_leads
+            from kpi where campaign_goal = 'Lead Generation' and lead_quality_score is not null
+            group by all"""),
+        "roas_distribution": k(f"""select {ROAS_TIER} as roas_tier, count(*) as row_count,
+            {AVG('roas')} as avg_roas, min(roas) as min_roas, max(roas) as max_roas,
+            count(distinct creator_name) as creators_in_tier from kpi where roas is not null group by 1"""),
+        "cpl_benchmark": k(f"""select platform_name, niche,
+            count(distinct collaboration_id) as collaborations, {AVG('cpl')} as avg_cpl,
+            min(cpl) as min_cpl, max(cpl) as max_cpl,
+            {AVG('lead_quality_score', 0)} as avg_lead_quality
+            from kpi where campaign_goal = 'Lead Generation' and cpl is not null group by all"""),
+        "cpa_analysis": k(f"""select platform_name, niche, campaign_type,
+            count(distinct collaboration_id) as collaborations, {AVG('cpa')} as avg_cpa,
+            min(cpa) as min_cpa, max(cpa) as max_cpa, {AVG('roas')} as avg_roas,
+            {AVG('conversion_rate')} as avg_conversion_rate
+            from kpi where campaign_goal = 'Conversion' and cpa is not null group by all"""),
+        "campaign_phase_trend": k(f"""select campaign_goal,
+            case when p <= 0.33 then '1. Early (first third)' when p <= 0.66 then '2. Mid (second third)'
+                 else '3. Late (final third)' end as campaign_phase,
+            count(*) as metric_rows, {ER}, {CTR}, {AVG('impressions', 0)} as avg_impressions
+            from (select *, case when campaign_duration_days <> 0 then
+                    cast(metric_date - start_date as double) / campaign_duration_days end as p from kpi)
+            group by 1, 2"""),
+        "weekday_performance": k(f"""select rpad(dayname(metric_date), 9, ' ') as day_of_week,
+            cast(dayofweek(metric_date) as integer) as day_number, count(*) as metric_rows,
+            {ER}, {CTR}, {AVG('impressions', 0)} as avg_impressions from kpi group by 1, 2"""),
+        "yearly_performance": k(f"""select cast(year(metric_date) as integer) as year,
+            count(distinct campaign_id) as campaigns_active, count(distinct creator_id) as creators_active,
+            {ER}, {CTR}, {IMP}, {AVG('budget')} as avg_campaign_budget from kpi group by 1"""),
+        "top_creators": k(f"""select creator_name, niche, platform_name, {ER}, {CTR} from kpi
+            group by all order by avg_engagement_rate desc nulls first, creator_name, niche,
+            platform_name limit 10"""),
+        "red_flag_creators": k(f"""select creator_name, campaign_name,
+            {AVG('budget_utilisation_pct')} as avg_budget_utilisation, {ER}
+            from kpi where budget_utilisation_pct > 40 and engagement_rate < 9.75 group by all"""),
+        "kpi_row_counts": k("""select false as is_total, campaign_goal, count(*) as rows from kpi
+            group by campaign_goal union all select true, null, count(*) from kpi"""),
+        "red_flag_tiers": k(f"""select collaboration_id, creator_id, campaign_id,
+            max(budget_utilisation_pct) as max_budget_utilisation, {ER},
+            case when max(budget_utilisation_pct) > 40 and count(engagement_rate) > 0
+                   and sum(engagement_rate) < 9.75 * count(engagement_rate) then 'High Risk'
+                 when max(budget_utilisation_pct) > 28 and count(engagement_rate) > 0
+                   and sum(engagement_rate) < 9.75 * count(engagement_rate) then 'Medium Risk'
+                 when max(budget_utilisation_pct) > 28 and count(engagement_rate) > 0
+                   and sum(engagement_rate) < 14.59 * count(engagement_rate) then 'Low Risk'
+                 else 'No Flag' end as risk_tier
+            from kpi group by all"""),
+        "executive_overview": k(f"""select false as is_total, campaign_goal,
+            count(distinct campaign_id) as campaigns, count(distinct creator_id) as creators,
+            {IMP}, {ER}, {CTR} from kpi group by campaign_goal
+            union all select true, null, count(distinct campaign_id), count(distinct creator_id),
+            {IMP}, {ER}, {CTR} from kpi"""),
+        "creator_tier_performance": k(f"""select case when follower_count is null then '5. Unknown'
+              when follower_count < 10000 then '1. Nano (<10K)'
+              when follower_count < 100000 then '2. Micro (10K-100K)'
+              when follower_count < 1000000 then '3. Mid (100K-1M)' else '4. Mega (1M+)' end
+              as creator_tier, count(distinct creator_id) as creator_count, {ER}, {CTR}, {IMP}
+            from kpi group by 1"""),
+        "stream_red_flag_alerts": k("""select collaboration_id, creator_name, campaign_name,
+            platform_name, metric_date, budget_utilisation_pct, engagement_rate from kpi
+            where budget_utilisation_pct > 40 and engagement_rate < 9.75"""),
+    }
+    q["stream_platform_engagement"] = q["platform_engagement"]
+    q.update(_check_sql())
+    return q
+
+
+def _check_sql() -> dict[str, str]:
+    tables = ("platforms", "parent_companies", "brands", "products", "creators",
+              "creator_platforms", "campaigns", "collaborations", "collaboration_platforms",
+              "performance_metrics")
+    first_arrival = f"""select * exclude (rn) from (select *, row_number() over (
+        partition by collaboration_id, platform_id, metric_date
+        order by loaded_at, {', '.join(c + ' nulls first' for c in _KEY_ORDER)}) as rn
+        from performance_metrics) where rn = 1"""
+    inter = "(coalesce(likes, 0) + coalesce(comments, 0) + coalesce(shares, 0))"
+    return {
+        "table_row_counts": " union all ".join(
+            f"select '{t}' as table_name, count(*) as row_count from {t}" for t in tables),
+        "cross_column_checks": """select 'clicks_gt_impressions' as rule,
+              count(*) filter (where clicks > impressions) as violations from performance_metrics
+            union all select 'reach_gt_impressions', count(*) filter (where unique_reach > impressions)
+              from performance_metrics
+            union all select 'likes_gt_impressions', count(*) filter (where likes > impressions)
+              from performance_metrics""",
+        "verification_status": f"""select count(*) filter (where is_verified) as verified_rows,
+            count(*) filter (where not is_verified) as unverified_rows,
+            coalesce({R('count(*) filter (where not is_verified)', 'count(is_verified)', factor=100)},
+                     0.00) as unverified_pct from performance_metrics""",
+        "creator_completeness": """select
+            count(*) filter (where creator_name is null and niche is not null) as missing_name_only,
+            count(*) filter (where creator_name is not null and niche is null) as missing_niche_only,
+            count(*) filter (where creator_name is null and niche is null) as missing_both from creators""",
+        "creators_without_platform": """select count(*) as creators_without_platform from creators c
+            where not exists (select 1 from creator_platforms cp where cp.creator_id = c.creator_id)""",
+        "impute_payments": f"""with t as (select c.*, case when ca.budget < 10000 then 'small'
+              when ca.budget <= 50000 then 'medium' else 'large' end as tier
+              from collaborations c left join campaigns ca using (campaign_id)),
+            f as (select tier, {AVG('payment_amount')} as fill from t group by tier)
+            select collaboration_id, campaign_id, creator_id, content_type,
+              cast(coalesce(payment_amount, fill) as decimal(10,2)) as payment_amount
+            from t left join f using (tier)""",
+        "merge_metric_batch": first_arrival,
+        "stream_metric_ingest": first_arrival,
+        "stream_daily_platform_totals": f"""select platform_id, metric_date, count(*) as metric_rows,
+            cast(sum(impressions) as bigint) as total_impressions,
+            cast(sum(clicks) as bigint) as total_clicks,
+            cast(sum({inter}) as bigint) as total_interactions,
+            count(*) filter (where not is_verified) as unverified_rows
+            from ({first_arrival}) group by all""",
+        "late_metric_report": f"""select platform_id, count(*) as total_rows,
+            count(*) filter (where d > 7) as late_rows, cast(max(d) as integer) as max_delay_days,
+            {R('count(*) filter (where d > 7)', 'count(*)', factor=100)} as late_pct
+            from (select *, cast(cast(timezone('UTC', loaded_at) as date) - metric_date as integer) as d
+                  from performance_metrics) group by platform_id""",
+        "creator_collaboration_counts": """select c.creator_id, c.creator_name, c.niche, c.follower_count,
+            coalesce(n, 0) as collab_count from creators c left join
+            (select creator_id, count(*) as n from collaborations group by creator_id) x using (creator_id)""",
+        "duplicate_creator_rows": """select creator_id, creator_name, niche, follower_count, post_count
+            from creators where creator_name in (select creator_name from creators
+              where creator_name is not null group by 1 having count(*) > 1)""",
+        "lookup_rows": "select * from brands where company_id in (1, 2, 3)",
+    }
