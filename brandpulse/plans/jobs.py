@@ -69,22 +69,27 @@ def clean_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = None)
     return quality.summarize_checks(spark.read.parquet(f"{out}/check_report"))
 
 
-def build_kpi_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> str:
-    """Load, clean and build the KPI table; returns the KPI folder.
+def build_kpi_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
+                     quarantine: bool = True) -> str:
+    """Load, clean and build the KPI table; returns the build folder, which
+    holds ``stored``, ``cleaned`` and ``kpi_summary``.
 
     The KPI table is written partitioned by ``campaign_goal`` into a folder
     of its own; a rebuild writes a new folder, so readers of the previous
-    build are never exposed to a partial one.
+    build are never exposed to a partial one. ``quarantine=False`` skips the
+    rejected-row tables and load counts.
     """
     out = out_dir or new_location(spark, "build")
-    load_raw_tables(spark, raw_dir, out)
-    stored = read_stored(spark, f"{out}/stored")
-    cleaned = quality.cleaned_tables(stored)
-    for name, df in cleaned.items():
-        df.write.mode("errorifexists").parquet(table_path(f"{out}/cleaned", name))
+    if quarantine:
+        load_raw_tables(spark, raw_dir, out)
+        stored = read_stored(spark, f"{out}/stored")
+        for name, df in quality.cleaned_tables(stored).items():
+            df.write.mode("errorifexists").parquet(table_path(f"{out}/cleaned", name))
+    else:
+        build_dims(spark, raw_tables(spark, raw_dir), out)
     cleaned = {n: spark.read.parquet(table_path(f"{out}/cleaned", n)) for n in TABLES}
     write_kpi(kpi_summary(cleaned), f"{out}/kpi_summary")
-    return f"{out}/kpi_summary"
+    return out
 
 
 def write_kpi(kpi: DataFrame, path: str) -> None:
@@ -102,7 +107,7 @@ def read_kpi(spark: SparkSession, path: str) -> DataFrame:
 
 def build_kpi_summary(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and store the KPI table; return it as read back."""
-    return read_kpi(spark, build_kpi_tables(spark, raw_dir, out_dir))
+    return read_kpi(spark, f"{build_kpi_tables(spark, raw_dir, out_dir)}/kpi_summary")
 
 
 def export_tables_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -299,8 +304,7 @@ def nightly_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = Non
     summary = clean_tables(spark, raw_dir, f"{out}/clean")
     summary.write.parquet(f"{out}/cleaning_summary")
     counts.append(("cleaning_summary", 1))
-    kpi_path = build_kpi_tables(spark, raw_dir, f"{out}/build")
-    kpi = read_kpi(spark, kpi_path)
+    kpi = read_kpi(spark, f"{build_kpi_tables(spark, raw_dir, f'{out}/build')}/kpi_summary")
     counts.append(("kpi_summary", kpi.count()))
     dashboard.red_flag_tiers(kpi).write.parquet(f"{out}/dashboard/red_flag_tiers")
     tiers_df = spark.read.parquet(f"{out}/dashboard/red_flag_tiers")

@@ -14,11 +14,13 @@ back, which cuts the lineage between stages.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brandpulse.operators.kpi import kpi_summary
 from brandpulse.operators.loading import accepted_tables
 from brandpulse.operators.quality import cleaned_tables
-from brandpulse.sources.tables import raw_tables
+from brandpulse.schema import TABLES
+from brandpulse.sources.tables import raw_tables, table_path
 
 
 def stored_tables(spark: SparkSession, raw_dir: str, check_metric_references: bool = True
@@ -40,3 +42,48 @@ def kpi_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     reference check on metrics is skipped here.
     """
     return kpi_summary(clean_model(spark, raw_dir, check_metric_references=False))
+
+
+def input_fingerprint(spark: SparkSession, raw_dir: str) -> tuple:
+    """Number, total size, latest modification time and a hash of the files
+    of the ten raw tables.
+
+    One listing job with the ``binaryFile`` source; only file metadata
+    columns are selected, so no file content is read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(raw_dir, n) for n in TABLES])
+             .select("path", "length", "modificationTime"))
+    row = files.agg(F.count("*"), F.sum("length"), F.max("modificationTime"),
+                    F.sum(F.xxhash64("path", "length", "modificationTime"))).first()
+    return tuple(str(v) for v in row)
+
+
+_BUILDS: dict[tuple, str] = {}
+
+
+def built_model(spark: SparkSession, raw_dir: str) -> str:
+    """Folder of the stored, cleaned and KPI tables built from ``raw_dir``.
+
+    Built once per input snapshot and session, then reused: reports read the
+    stored KPI table instead of re-running the settle, clean and join chain.
+    A changed input (files, sizes or times) gets a fresh build.
+    """
+    from brandpulse.plans import jobs
+    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"),
+           input_fingerprint(spark, raw_dir))
+    if key not in _BUILDS:
+        _BUILDS[key] = jobs.build_kpi_tables(spark, raw_dir, quarantine=False)
+    return _BUILDS[key]
+
+
+def stored_kpi(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The stored KPI table for ``raw_dir`` (see :func:`built_model`)."""
+    from brandpulse.plans import jobs
+    return jobs.read_kpi(spark, f"{built_model(spark, raw_dir)}/kpi_summary")
+
+
+def stored_clean_model(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """The stored cleaned tables for ``raw_dir`` (see :func:`built_model`)."""
+    root = f"{built_model(spark, raw_dir)}/cleaned"
+    return {n: spark.read.parquet(table_path(root, n)) for n in TABLES}

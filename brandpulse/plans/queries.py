@@ -2,9 +2,10 @@
 
 ``tables_dir`` holds the ten raw tables, one Parquet file or folder each
 (``<table>.parquet``). Checks and investigations read the tables as given;
-reports read the KPI table built from them (settled, cleaned, joined). The
-functions return DataFrames; jobs that store tables write under the
-session's shared checkpoint folder and return their result rows.
+reports read the stored KPI table built from them (settled, cleaned,
+joined), which is built once per input snapshot under the session's shared
+checkpoint folder. Jobs that store tables write there too and return their
+result rows.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from brandpulse.operators import dashboard, investigate, quality, reports, rules, validation
 from brandpulse.plans import jobs
-from brandpulse.plans.model import clean_model, kpi_rows
+from brandpulse.plans.model import stored_clean_model, stored_kpi
 from brandpulse.sources.tables import raw_tables
 
 # Jobs that write tables.
@@ -139,7 +140,7 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lineage_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return investigate.lineage_sample(clean_model(spark, tables_dir))
+    return investigate.lineage_sample(stored_clean_model(spark, tables_dir))
 
 
 def duplicate_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +168,7 @@ def creator_collaboration_counts(spark: SparkSession, tables_dir: str) -> DataFr
 
 # Business rules.
 def score_lead_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.score_lead_quality(clean_model(spark, tables_dir))
+    return rules.score_lead_quality(stored_clean_model(spark, tables_dir))
 
 
 def check_goal_compatibility(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,7 +191,7 @@ def late_metric_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _report(fn):
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(kpi_rows(spark, tables_dir))
+        return fn(stored_kpi(spark, tables_dir))
     run.__name__ = fn.__name__
     run.__doc__ = fn.__doc__
     return run
@@ -233,9 +234,9 @@ approx_engagement_quantiles = _report(dashboard.approx_engagement_quantiles)
 
 
 def red_flag_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard.red_flag_thresholds(dashboard.red_flag_tiers(kpi_rows(spark, tables_dir)))
+    return dashboard.red_flag_thresholds(dashboard.red_flag_tiers(stored_kpi(spark, tables_dir)))
 
 
 def approx_red_flag_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.approx_red_flag_thresholds(
-        dashboard.red_flag_tiers(kpi_rows(spark, tables_dir)))
+        dashboard.red_flag_tiers(stored_kpi(spark, tables_dir)))

@@ -41,7 +41,8 @@ def _first_seen(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -
         for _ in frames:
             pass
         return
-    rows = pd.concat(list(frames), ignore_index=True)
+    parts = [f for f in frames if len(f)]
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
     best = rows.sort_values(ORDER, na_position="first", kind="mergesort").head(1)
     state.update((True,))
     yield best
