@@ -55,7 +55,7 @@ def input_fingerprint(spark: SparkSession, raw_dir: str) -> tuple:
              .load([table_path(raw_dir, n) for n in TABLES])
              .select("path", "length", "modificationTime"))
     row = files.agg(F.count("*"), F.sum("length"), F.max("modificationTime"),
-                    F.sum(F.xxhash64("path", "length", "modificationTime"))).first()
+                    F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return tuple(str(v) for v in row)
 
 
