@@ -137,3 +137,38 @@ def validate_constraints(t: dict[str, DataFrame]) -> DataFrame:
     """Every declared-constraint violation of the tables as given."""
     return (check_required(t).unionByName(check_keys(t))
             .unionByName(check_foreign_keys(t)).unionByName(check_row_constraints(t)))
+
+
+def violating_rows(t: dict[str, DataFrame], table: str) -> DataFrame:
+    """The rows of ``table`` that break any declared constraint, unchanged,
+    with ``rules``: the sorted names of the rules each row breaks.
+
+    Per-row rules are predicates; references and key clashes are left joins
+    against distinct parent keys and against the clashing key values, so
+    every row is tagged with its own violations.
+    """
+    from brandpulse.schema import SCHEMAS
+    cols = [f.name for f in SCHEMAS[table].fields]
+    df = t[table]
+    rules = required_rules(table) + row_rules(table)
+    n = 0
+    for fk in FOREIGN_KEYS:
+        if fk.child != table:
+            continue
+        n += 1
+        flag = f"_parent_{n}"
+        keys = (t[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct()
+                .withColumn(flag, F.lit(True)))
+        df = df.join(keys, fk.column, "left")
+        rules.append((f"foreign_key:{fk.column}", F.col(fk.column).isNotNull() & F.col(flag).isNull()))
+    for rule, key in key_rules(table):
+        n += 1
+        flag = f"_clash_{n}"
+        k = list(key)
+        nn = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in k])
+        clash = (t[table].filter(nn).groupBy(*k).count().filter(F.col("count") > 1)
+                 .select(*k, F.lit(True).alias(flag)))
+        df = df.join(clash, k, "left")
+        rules.append((rule, F.col(flag).isNotNull()))
+    tagged = df.withColumn("rules", F.array_sort(failed_rules(rules)))
+    return tagged.filter(F.size("rules") > 0).select(*cols, "rules")

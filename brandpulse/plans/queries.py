@@ -53,25 +53,17 @@ def check_row_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_constraints(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The violation list; the violating rows are written to a quarantine
-    folder per table, tagged with the rules broken under their key."""
-    from brandpulse.operators.loading import _raw_cols
-    from brandpulse.schema import PRIMARY_KEYS, TABLES
-    from brandpulse.functions import key_string
+    """The violation list of the tables as given. The violating rows
+    themselves, unchanged and tagged with their rules, are written to
+    ``<out>/quarantine/<table>.parquet``; the input is never modified."""
+    from brandpulse.schema import TABLES
     from brandpulse.sources.tables import new_location
     t = _raw(spark, tables_dir)
-    violations = validation.validate_constraints(t)
     out = out_dir or new_location(spark, "violations")
-    violations.write.parquet(f"{out}/violations")
-    listed = spark.read.parquet(f"{out}/violations")
+    validation.validate_constraints(t).write.parquet(f"{out}/violations")
     for name in TABLES:
-        tagged = (listed.filter(F.col("table_name") == name).groupBy("key")
-                  .agg(F.array_sort(F.collect_set("rule")).alias("rules")))
-        (t[name].withColumn("key", key_string(*PRIMARY_KEYS[name]))
-         .join(tagged, "key")
-         .select(*_raw_cols(name), "rules")
-         .write.parquet(f"{out}/quarantine/{name}.parquet"))
-    return listed
+        validation.violating_rows(t, name).write.parquet(f"{out}/quarantine/{name}.parquet")
+    return spark.read.parquet(f"{out}/violations")
 
 
 # Quality checks over the tables as given.

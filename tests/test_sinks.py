@@ -86,3 +86,16 @@ def test_imputation_is_idempotent(spark):
     assert once.exceptAll(twice).count() == 0 and once.count() == t["collaborations"].count()
     assert once.filter(F.col("payment_amount").isNull()).count() == 0
     assert Decimal("0") != once.agg(F.sum("payment_amount")).first()[0]
+
+
+def test_quarantine_tags_each_row_with_its_own_rules(spark):
+    from brandpulse.operators.validation import violating_rows
+    from tables import D
+    # Made-up campaigns: one reversed, one sharing its id with a clean row, one clean.
+    rows = [(1, 1, None, "A", "Giveaway", "Engagement", D(2024, 5, 2), D(2024, 5, 1), None),
+            (2, 1, None, "B", "Giveaway", "Engagement", D(2024, 5, 1), D(2024, 5, 9), None),
+            (2, 1, None, "C", "Giveaway", "Engagement", D(2024, 5, 1), D(2024, 5, 2), None),
+            (3, 1, None, "D", "Giveaway", "Engagement", D(2024, 5, 1), D(2024, 5, 9), None)]
+    t = build(spark, campaigns=rows, brands=[(1, "Brand", 1, "Tech")])
+    got = {r["campaign_name"]: r["rules"] for r in violating_rows(t, "campaigns").collect()}
+    assert got == {"A": ["check:end_after_start"], "B": ["primary_key"], "C": ["primary_key"]}
