@@ -242,13 +242,21 @@ def drop_raw_columns(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {n: df.drop(*RAW_ONLY_COLUMNS.get(n, ())) for n, df in t.items()}
 
 
+def clean_table(name: str, df: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
+    """One table repaired: payments imputed (collaborations, using
+    ``t["campaigns"]``), label columns title-cased, raw-only columns dropped."""
+    if name == "collaborations":
+        df = impute_payments(df, t["campaigns"])
+    for tbl, col in CASED_COLUMNS:
+        if tbl == name:
+            df = df.withColumn(col, title_case(F.col(col)))
+    return df.drop(*RAW_ONLY_COLUMNS.get(name, ()))
+
+
 def cleaned_tables(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Input tables with payments imputed, labels title-cased and raw-only
     columns dropped. No row is added or removed."""
-    out = dict(t)
-    out["collaborations"] = impute_payments(t["collaborations"], t["campaigns"])
-    out = normalize_casing_tables(out)
-    return drop_raw_columns(out)
+    return {n: clean_table(n, df, t) for n, df in t.items()}
 
 
 SUMMARY_COLUMNS = ("unexpected_nulls", "payments_imputed", "incomplete_creators",

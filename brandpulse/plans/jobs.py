@@ -94,10 +94,16 @@ def build_kpi_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = No
 
 def write_kpi(kpi: DataFrame, path: str) -> None:
     """Store the KPI table partitioned by goal, sorted within files by platform
-    and niche so that report filters on them skip row groups."""
-    (kpi.repartition("campaign_goal", "platform_name", "niche")
-     .sortWithinPartitions("platform_name", "niche")
-     .write.mode("errorifexists").partitionBy("campaign_goal").parquet(path))
+    and niche so that report filters on them skip row groups.
+
+    No shuffle is added for the layout: each task sorts its own rows and
+    writes at most one file per goal. Hash-partitioning on the layout columns
+    instead would leave only a few hundred distinct keys to spread the whole
+    table over, whatever its size.
+    """
+    (kpi.sortWithinPartitions("campaign_goal", "platform_name", "niche")
+     .write.mode("errorifexists").option("maxRecordsPerFile", 5_000_000)
+     .partitionBy("campaign_goal").parquet(path))
 
 
 def read_kpi(spark: SparkSession, path: str) -> DataFrame:
@@ -241,14 +247,18 @@ def incremental_kpi_refresh(spark: SparkSession, raw_dir: str,
 
 
 def build_dims(spark: SparkSession, raw: dict[str, DataFrame], out: str) -> None:
-    """Settle and clean ``raw`` into ``<out>/stored`` and ``<out>/cleaned``."""
-    stored: dict[str, DataFrame] = {}
+    """Settle and clean ``raw`` into ``<out>/cleaned``, one write per table.
+
+    Each table is settled against its parents as already written, repaired,
+    and written once; repairs never touch ids, so the written parents serve
+    the children's reference checks.
+    """
+    cleaned: dict[str, DataFrame] = {}
     for name in TABLES:
-        settle_table(name, raw[name], stored).accepted.write.parquet(
-            table_path(f"{out}/stored", name))
-        stored[name] = read_stored_table(spark, f"{out}/stored", name)
-    for name, df in quality.cleaned_tables(stored).items():
-        df.write.parquet(table_path(f"{out}/cleaned", name))
+        accepted = settle_table(name, raw[name], cleaned).accepted
+        quality.clean_table(name, accepted, cleaned).write.parquet(
+            table_path(f"{out}/cleaned", name))
+        cleaned[name] = spark.read.parquet(table_path(f"{out}/cleaned", name))
 
 
 DASHBOARD_TABLES = ("red_flag_tiers", "red_flag_thresholds", "goal_scorecard",
