@@ -56,7 +56,9 @@ def ratio(num: Column, den: Column, scale: int = 2, *, num_scale: int = 0,
     two = _int_lit(2, wide)
     q = F.call_function("div", two * F.abs(n) + F.abs(d), two * F.abs(d))
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
-    value = signed.cast("decimal(38,0)")
+    # The quotient fits in a long; decimal(20,0) keeps the product with the
+    # unit inside 38 digits, so Spark does not trim its scale to six places.
+    value = signed.cast("decimal(20,0)")
     if scale:
         value = value * F.lit(Decimal(1).scaleb(-scale))
     return F.when(d != 0, value.cast(f"decimal({precision},{scale})"))

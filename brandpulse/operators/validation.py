@@ -115,11 +115,18 @@ def check_keys(t: dict[str, DataFrame]) -> DataFrame:
 def dangling(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     """Child rows whose non-NULL ``column`` has no parent key; NULL passes.
 
-    A left anti join. On skewed foreign keys adaptive execution splits the
-    oversized partitions of the child side.
+    The distinct child values are found first (map-side partial aggregation,
+    so a value that repeats on millions of rows crosses the shuffle once per
+    task), anti-joined with the parent keys, and only then are the child rows
+    matched to the few dangling values. The full child table never takes part
+    in a shuffle keyed by a possibly skewed foreign key, unless the dangling
+    values are too many to broadcast, and then adaptive execution splits the
+    skewed partitions.
     """
-    return child.filter(F.col(column).isNotNull()).join(
-        parent_keys.select(F.col(parent_keys.columns[0]).alias(column)), column, "left_anti")
+    parents = parent_keys.select(F.col(parent_keys.columns[0]).alias(column))
+    values = child.select(column).filter(F.col(column).isNotNull()).distinct()
+    missing = values.join(parents, column, "left_anti")
+    return child.join(missing, column, "left_semi")
 
 
 def check_foreign_keys(t: dict[str, DataFrame]) -> DataFrame:

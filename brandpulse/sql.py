@@ -306,6 +306,26 @@ def reference_sql() -> dict[str, str]:
     }
     q["stream_platform_engagement"] = q["platform_engagement"]
     q.update(_check_sql())
+    q.update(_more_sql())
+    tiers = q["red_flag_tiers"]
+    q["red_flag_thresholds"] = f"""select
+          quantile_cont(cast(max_budget_utilisation as double), 0.9) as utilisation_p90,
+          quantile_cont(cast(max_budget_utilisation as double), 0.75) as utilisation_p75,
+          quantile_cont(cast(avg_engagement_rate as double), 0.25) as engagement_p25,
+          avg(cast(avg_engagement_rate as double)) as engagement_mean
+        from ({tiers})"""
+    q["export_tables_csv"] = q["table_row_counts"]
+    q["export_kpi_csv"] = with_kpi("select count(*) as row_count from kpi")
+    counts = {n: f"select '{n}' as table_name, count(*) as row_count from ({q[n]})"
+              for n in ("red_flag_tiers", "goal_scorecard", "executive_overview",
+                        "creator_tier_performance", "platform_engagement", "yearly_performance")}
+    counts["red_flag_thresholds"] = "select 'red_flag_thresholds' as table_name, 1 as row_count"
+    q["refresh_dashboard_tables"] = " union all ".join(counts.values())
+    q["register_new_entities"] = """select (select max(creator_id) from creators where creator_id <= 500)
+          + row_number() over (order by creator_name nulls first, niche nulls first,
+            follower_count nulls first, post_count nulls first, creator_handle nulls first) as creator_id,
+          creator_name, niche, follower_count, post_count, creator_handle
+        from creators where creator_id > 500"""
     return q
 
 
@@ -365,3 +385,212 @@ def _check_sql() -> dict[str, str]:
               where creator_name is not null group by 1 having count(*) > 1)""",
         "lookup_rows": "select * from brands where company_id in (1, 2, 3)",
     }
+
+
+def _keystr(cols) -> str:
+    return "concat_ws('|', " + ", ".join(f"coalesce(cast({c} as varchar), '')" for c in cols) + ")"
+
+
+def _more_sql() -> dict[str, str]:
+    from brandpulse.schema import (FOREIGN_KEYS, GOAL_RULES, MAX_LENGTHS, NICHE_INDUSTRIES,
+                                   NOT_NULL, PRIMARY_KEYS, TABLES, UNIQUE_KEYS)
+    from brandpulse.operators.quality import (CASED_COLUMNS, DUPLICATE_KEY_CHECKS,
+                                              EXPECTED_NULL_COLUMNS, UNEXPECTED_NULL_COLUMNS)
+
+    def key(t):
+        return _keystr(PRIMARY_KEYS[t])
+
+    req = []
+    for t in TABLES:
+        for c in dict.fromkeys(PRIMARY_KEYS[t] + NOT_NULL.get(t, ())):
+            req.append(f"select '{t}' as table_name, 'not_null:{c}' as rule, {key(t)} as key "
+                       f"from {t} where {c} is null")
+        for c, n in MAX_LENGTHS.get(t, ()):
+            req.append(f"select '{t}', 'length:{c}', {key(t)} from {t} where length({c}) > {n}")
+    rowc = [f"select 'campaigns' as table_name, 'check:end_after_start' as rule, {key('campaigns')} as key "
+            "from campaigns where end_date < start_date"]
+    for rule, cond in (("reach_le_impressions", "unique_reach > impressions"),
+                       ("clicks_le_impressions", "clicks > impressions"),
+                       ("likes_le_impressions", "likes > impressions"),
+                       ("lead_score_range", "lead_quality_score < 0 or lead_quality_score > 100")):
+        rowc.append(f"select 'performance_metrics', 'check:{rule}', {key('performance_metrics')} "
+                    f"from performance_metrics where {cond}")
+    keys = []
+    for t in TABLES:
+        for rule, cols in [("primary_key", PRIMARY_KEYS[t])] + [
+                ("unique:" + ",".join(u), u) for u in UNIQUE_KEYS.get(t, ())]:
+            nn = " and ".join(f"{c} is not null" for c in cols)
+            keys.append(f"select '{t}' as table_name, '{rule}' as rule, {_keystr(cols)} as key "
+                        f"from {t} where {nn} group by {', '.join(cols)} having count(*) > 1")
+    fks = [f"select '{fk.child}' as table_name, 'foreign_key:{fk.column}' as rule, {key(fk.child)} as key "
+           f"from {fk.child} c where c.{fk.column} is not null and not exists "
+           f"(select 1 from {fk.parent} p where p.{fk.parent_column} = c.{fk.column})"
+           for fk in FOREIGN_KEYS]
+
+    def nulls(spec):
+        return " union all ".join(
+            f"select '{t}' as table_name, '{c}' as column_name, count(*) filter (where {c} is null) "
+            f"as null_count from {t}" for t, cols in spec for c in cols)
+
+    imputed = _check_sql()["impute_payments"]
+    ranges = [("campaigns", "budget", "budget <= 0"),
+              ("collaborations", "payment_amount", "payment_amount <= 0"),
+              ("performance_metrics", "impressions", "impressions <= 0")]
+    ranges += [("performance_metrics", c, f"{c} < 0") for c in (
+        "unique_reach", "clicks", "likes", "shares", "comments", "leads", "conversions",
+        "revenue_generated")]
+    ranges += [("performance_metrics", "lead_quality_score",
+                "lead_quality_score < 0 or lead_quality_score > 100"),
+               ("creators", "follower_count", "follower_count < 0"),
+               ("creators", "post_count", "post_count < 0")]
+    numeric = " union all ".join(
+        f"select '{t}' as table_name, '{c}' as column_name, count(*) filter (where {cond}) as violations "
+        f"from {'imputed' if t == 'collaborations' else t}" for t, c, cond in ranges)
+    dates = """select 'end_before_start' as rule, count(*) filter (where end_date < start_date) as violations from campaigns
+        union all select 'start_before_lo', count(*) filter (where start_date < date '2022-01-01') from campaigns
+        union all select 'end_after_hi', count(*) filter (where end_date > date '2025-12-31') from campaigns
+        union all select 'metric_before_lo', count(*) filter (where metric_date < date '2022-01-01') from performance_metrics
+        union all select 'metric_after_hi', count(*) filter (where metric_date > date '2025-12-31') from performance_metrics"""
+    window = """select count(*) filter (where m.metric_date < c.start_date) as before_start,
+        count(*) filter (where m.metric_date > c.end_date) as after_end
+        from performance_metrics m
+        join (select distinct collaboration_id, campaign_id from collaborations) p using (collaboration_id)
+        join campaigns c using (campaign_id)"""
+    dupkeys = " union all ".join(
+        f"select '{t}' as table_name, {_keystr(cols)} as key, count(*) as occurrences from {t} "
+        f"where {' and '.join(c + ' is not null' for c in cols)} group by {', '.join(cols)} "
+        f"having count(*) > 1" for t, cols in DUPLICATE_KEY_CHECKS)
+    casing = " union all ".join(
+        f"select '{t}' as table_name, '{c}' as column_name, "
+        f"count(*) filter (where {c} is not null and {c} <> {TC(c)}) as values_fixed from {t}"
+        for t, c in CASED_COLUMNS)
+    comp = _check_sql()
+    cross = comp["cross_column_checks"]
+    summary = f"""select u.n as unexpected_nulls, p.n as payments_imputed, i.n + w.n as incomplete_creators,
+        d.n as duplicate_groups, r.n + x.n as range_issues, dt.n + o.n as date_issues, tf.n as text_fixes,
+        v.n as unverified_rows, cast(0 as bigint) as rows_discarded,
+        (u.n + d.n + r.n + x.n + dt.n + o.n) = 0 as is_clean
+        from (select sum(null_count) as n from ({nulls(UNEXPECTED_NULL_COLUMNS)})) u,
+             (select count(*) filter (where payment_amount is null) as n from collaborations) p,
+             (select count(*) filter (where creator_name is null or niche is null) as n from creators) i,
+             (select creators_without_platform as n from ({comp['creators_without_platform']})) w,
+             (select count(*) as n from ({dupkeys})) d,
+             (with imputed as ({imputed}) select sum(violations) as n from ({numeric})) r,
+             (select sum(violations) as n from ({cross})) x,
+             (select sum(violations) as n from ({dates})) dt,
+             (select before_start + after_end as n from ({window})) o,
+             (select sum(values_fixed) as n from ({casing})) tf,
+             (select count(*) filter (where not is_verified) as n from performance_metrics) v"""
+    rule_rows = ", ".join(f"('{g.lower()}', '{kind}', '{v.lower()}')"
+                          for g, (types, contents) in GOAL_RULES.items()
+                          for kind, vals in (("campaign_type", types), ("content_type", contents))
+                          for v in vals)
+    goal_compat = f"""with r(g, kind, v) as (values {rule_rows})
+        select 'campaign_type' as rule, campaign_id as id, campaign_goal, campaign_type as value
+        from campaigns c where campaign_type is not null and campaign_goal is not null
+          and not exists (select 1 from r where r.kind = 'campaign_type' and r.g = lower(c.campaign_goal)
+                          and r.v = lower(c.campaign_type))
+        union all
+        select 'content_type', cl.collaboration_id, c.campaign_goal, cl.content_type
+        from (select distinct * from collaborations) cl join campaigns c using (campaign_id)
+        where cl.content_type is not null and c.campaign_goal is not null
+          and not exists (select 1 from r where r.kind = 'content_type' and r.g = lower(c.campaign_goal)
+                          and r.v = lower(cl.content_type))"""
+    policy = """select 'bad_duration' as rule, campaign_id from campaigns
+        where case when lower(campaign_type) = 'brand ambassador'
+                   then (end_date - start_date) < 90 or (end_date - start_date) > 1095
+                   else (end_date - start_date) < 14 or (end_date - start_date) > 90 end
+        union all select 'overspent', c.campaign_id from campaigns c
+          join (select campaign_id, sum(payment_amount) as paid from (select distinct * from collaborations)
+                group by campaign_id) s using (campaign_id)
+          where c.budget is not null and s.paid > 0.85 * c.budget
+        union all select 'foreign_product', c.campaign_id from campaigns c join products p using (product_id)
+          where c.product_id is not null and p.brand_id is distinct from c.brand_id"""
+    fit = ", ".join(f"('{n}', '{i}')" for n, inds in NICHE_INDUSTRIES.items() for i in inds)
+    inter = "(coalesce(m.likes, 0) + coalesce(m.comments, 0) + coalesce(m.shares, 0))"
+    lead = f"""with {STORED}, {CLEANED}, fit(niche, industry) as (values {fit})
+        select m.collaboration_id, m.platform_id, m.metric_date,
+          cast(least(100, (case when f.niche is not null then 30 else 0 end)
+            + case when m.impressions > 0 then least(50, floor(200 * {inter} / m.impressions)) else 0 end)
+            as integer) as rule_score
+        from metrics_s m join collaborations_c cl using (collaboration_id)
+        join campaigns_c ca on ca.campaign_id = cl.campaign_id
+        join brands_c b on b.brand_id = ca.brand_id
+        join creators_c cr on cr.creator_id = cl.creator_id
+        left join fit f on f.niche = cr.niche and f.industry = b.industry
+        where ca.campaign_goal = 'Lead Generation'"""
+    lineage = f"""with {STORED}, {CLEANED}
+        select co.company_name, b.brand_name, ca.campaign_name, cr.creator_name, p.platform_name,
+          m.impressions, m.likes
+        from metrics_s m join collaborations_c cl using (collaboration_id)
+        join campaigns_c ca on ca.campaign_id = cl.campaign_id
+        join brands_c b on b.brand_id = ca.brand_id
+        join companies_s co on co.company_id = b.company_id
+        join creators_c cr on cr.creator_id = cl.creator_id
+        join platforms_c p on p.platform_id = m.platform_id
+        order by m.collaboration_id nulls first, m.platform_id nulls first, m.metric_date nulls first,
+          m.impressions nulls first, m.likes nulls first, co.company_name nulls first,
+          b.brand_name nulls first, ca.campaign_name nulls first, cr.creator_name nulls first
+        limit 10"""
+    kinter = "(coalesce(likes, 0) + coalesce(comments, 0) + coalesce(shares, 0))"
+    rollup = with_kpi(f"""select campaign_id, campaign_name, campaign_goal, budget,
+          cast(sum(i) as bigint) as total_impressions, cast(sum(c) as bigint) as total_clicks,
+          cast(sum(x) as bigint) as total_interactions, cast(sum(l) as bigint) as total_leads,
+          cast(sum(v) as bigint) as total_conversions, cast(sum(r) as decimal(22,2)) as total_revenue,
+          cast(sum(p) as decimal(20,2)) as total_payment,
+          case when sum(i) > 0 then {R('sum(x)', 'sum(i)', factor=100)} end as overall_engagement_rate,
+          case when sum(i) > 0 then {R('sum(c)', 'sum(i)', factor=100)} end as overall_ctr,
+          case when campaign_goal = 'Conversion' and sum(p) > 0 then {R('sum(r)', 'sum(p)', ns=2, ds=2)} end
+            as overall_roas,
+          case when campaign_goal = 'Lead Generation' and sum(l) > 0 then {R('sum(p)', 'sum(l)', ns=2)} end
+            as overall_cpl,
+          case when budget > 0 then {R('sum(p)', 'budget', ns=2, ds=2, factor=100)} end as spend_pct
+        from (select campaign_id, campaign_name, campaign_goal, budget, collaboration_id,
+                sum(impressions) as i, sum(clicks) as c, sum({kinter}) as x, sum(leads) as l,
+                sum(conversions) as v, sum(revenue_generated) as r, max(payment_amount) as p
+              from kpi group by all) group by campaign_id, campaign_name, campaign_goal, budget""")
+    from brandpulse.operators.dashboard import GOAL_KPIS
+    score_rows = " union all ".join(
+        f"select campaign_goal, '{k}' as kpi_name, {AVG(k)} as avg_value from kpi "
+        f"where campaign_goal = '{g}' group by campaign_goal" for g, ks in GOAL_KPIS.items() for k in ks)
+    return {
+        "check_required": " union all ".join(req),
+        "check_row_constraints": " union all ".join(rowc),
+        "check_keys": " union all ".join(keys),
+        "check_foreign_keys": " union all ".join(fks),
+        "validate_constraints": " union all ".join(req + keys + fks + rowc),
+        "unexpected_nulls": nulls(UNEXPECTED_NULL_COLUMNS),
+        "expected_nulls": nulls(EXPECTED_NULL_COLUMNS),
+        "numeric_ranges": f"with imputed as ({imputed}) {numeric}",
+        "date_ranges": dates,
+        "metrics_outside_window": window,
+        "duplicate_keys": dupkeys,
+        "normalize_casing": casing,
+        "cleaning_summary": summary,
+        "duplicate_names": """select 'creator' as entity, cast(null as bigint) as parent_id, creator_name as name,
+              count(*) as occurrences from creators group by creator_name having count(*) > 1
+            union all select 'company', null, company_name, count(*) from parent_companies
+              group by company_name having count(*) > 1
+            union all select 'brand', company_id, brand_name, count(*) from brands
+              group by company_id, brand_name having count(*) > 1
+            union all select 'campaign', brand_id, campaign_name, count(*) from campaigns
+              group by brand_id, campaign_name having count(*) > 1""",
+        "child_counts": """select 'parent_companies' as parent_table, company_id as parent_id,
+              count(*) as child_count from brands where company_id is not null group by company_id
+            union all select 'creators', creator_id, count(*) from collaborations
+              where creator_id is not null group by creator_id""",
+        "check_minimum_cardinality": """select distinct 'company_without_campaign' as rule, company_id as id
+              from parent_companies pc where not exists (select 1 from campaigns c join brands b
+                using (brand_id) where b.company_id = pc.company_id)
+            union all select distinct 'campaign_without_creator', campaign_id from campaigns c
+              where not exists (select 1 from collaborations cl where cl.campaign_id = c.campaign_id)
+            union all select distinct 'collaboration_without_platform', collaboration_id from collaborations cl
+              where not exists (select 1 from collaboration_platforms cp
+                                where cp.collaboration_id = cl.collaboration_id)""",
+        "check_goal_compatibility": goal_compat,
+        "check_campaign_policy": policy,
+        "score_lead_quality": lead,
+        "lineage_sample": lineage,
+        "campaign_performance_rollup": rollup,
+        "goal_scorecard": with_kpi(score_rows),
+    }

@@ -55,3 +55,8 @@ def test_key_string(spark):
     df = spark.createDataFrame([(12345678901, None, "2024-02-29")], "a bigint, b bigint, d string") \
         .withColumn("d", F.to_date("d"))
     assert df.select(key_string("a", "b", "d")).first()[0] == "12345678901||2024-02-29"
+
+
+def test_ratio_keeps_scales_above_six(spark):
+    x = one(spark, ratio(F.col("a"), F.col("b"), 12, precision=38), row=(1, 3))
+    assert x == Decimal("0.333333333333")
