@@ -55,12 +55,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the SparkContext checkpoint
-    folder). Jobs never fall back to a machine-local folder: on a cluster a
-    local path is not visible to every executor.
+    folder). Only a single-machine session (``local`` master) without one
+    gets a fresh scratch folder; on a cluster a machine-local path is not
+    visible to every executor, so the setting is required there.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d and sc.master.startswith("local"):
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="brandpulse-"))
+        d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder (for example on HDFS or S3) "
