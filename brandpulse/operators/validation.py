@@ -21,9 +21,6 @@ from brandpulse.functions import key_string
 from brandpulse.schema import (FOREIGN_KEYS, MAX_LENGTHS, NOT_NULL, PRIMARY_KEYS,
                                TABLES, UNIQUE_KEYS)
 
-VIOLATION_COLUMNS = ["table_name", "rule", "key"]
-
-
 def required_rules(table: str) -> list[tuple[str, Column]]:
     """(rule, failing predicate) for NOT NULL columns, key columns and lengths."""
     rules: list[tuple[str, Column]] = []
@@ -151,8 +148,9 @@ def violating_rows(t: dict[str, DataFrame], table: str) -> DataFrame:
     with ``rules``: the sorted names of the rules each row breaks.
 
     Per-row rules are predicates; references and key clashes are left joins
-    against distinct parent keys and against the clashing key values, so
-    every row is tagged with its own violations.
+    against the few dangling values and clashing keys (each found first by
+    a partially aggregated distinct or count), so every row is tagged with
+    its own violations without joining the full table to its parents.
     """
     from brandpulse.schema import SCHEMAS
     cols = [f.name for f in SCHEMAS[table].fields]
@@ -163,11 +161,12 @@ def violating_rows(t: dict[str, DataFrame], table: str) -> DataFrame:
         if fk.child != table:
             continue
         n += 1
-        flag = f"_parent_{n}"
-        keys = (t[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct()
-                .withColumn(flag, F.lit(True)))
-        df = df.join(keys, fk.column, "left")
-        rules.append((f"foreign_key:{fk.column}", F.col(fk.column).isNotNull() & F.col(flag).isNull()))
+        flag = f"_dangling_{n}"
+        parents = t[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
+        missing = (t[table].select(fk.column).filter(F.col(fk.column).isNotNull()).distinct()
+                   .join(parents, fk.column, "left_anti").withColumn(flag, F.lit(True)))
+        df = df.join(missing, fk.column, "left")
+        rules.append((f"foreign_key:{fk.column}", F.col(flag).isNotNull()))
     for rule, key in key_rules(table):
         n += 1
         flag = f"_clash_{n}"

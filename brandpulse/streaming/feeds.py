@@ -2,12 +2,14 @@
 
 The feed delivers metric rows in ``loaded_at`` order, restatements and late
 rows included. Every streaming job starts from :func:`first_arrivals`, a
-stateful operator keyed by the metric key (collaboration_id, platform_id,
-metric_date): the first time a key is seen it emits that micro-batch's
-earliest row for the key (ties broken by the other columns, NULLs first) and
-remembers the key; later rows for the key are dropped. State is one flag per
-key in the checkpointed state store, so restarts neither lose nor repeat a
-key, and the result does not depend on where micro-batches are cut.
+native streaming aggregate keyed by the metric key (collaboration_id,
+platform_id, metric_date). The first micro-batch that sees a key delivers
+that batch's earliest row for it (ties broken by the other columns, NULLs
+first). Later rows for the key are dropped. The state (one best row and two
+timestamps per key) lives in the checkpointed state store, so restarts
+neither lose nor repeat a key, and the result does not depend on where
+micro-batches are cut. No watermark evicts state, because late rows must
+count.
 
 Downstream, ``foreachBatch`` writes each micro-batch's output to a folder
 named by its batch id, replacing that folder if the batch is replayed after
@@ -17,12 +19,10 @@ exactly-once without a transactional table format.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.errors import AnalysisException
 
 from brandpulse.operators import reports
@@ -36,22 +36,27 @@ ORDER = ["loaded_at"] + [f.name for f in METRIC_SCHEMA.fields
                          if f.name not in KEY and f.name != "loaded_at"]
 
 
-def _first_seen(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    parts = [f for f in frames if len(f)]
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    best = rows.sort_values(ORDER, na_position="first", kind="mergesort").head(1)
-    state.update((True,))
-    yield best
+def first_arrivals(feed: DataFrame) -> DataFrame:
+    """Per metric key: the best row so far and when the key was first and
+    last seen, as a native streaming aggregate (run in update mode).
+
+    ``_best`` is ``min(struct(loaded_at, …))``: the earliest row, ties broken
+    by the other columns, NULLs first. ``_first`` and ``_last`` are the
+    earliest and latest micro-batch timestamps that brought rows for the
+    key. Update mode emits every key that got rows in the batch, so
+    :func:`new_keys` keeps only those seen for the first time.
+    """
+    best = F.min(F.struct(*[F.col(c) for c in ORDER])).alias("_best")
+    stamped = feed.withColumn("_batch_ts", F.current_timestamp())
+    return stamped.groupBy(*KEY).agg(best, F.min("_batch_ts").alias("_first"),
+                                     F.max("_batch_ts").alias("_last"))
 
 
-def first_arrivals(feed: DataFrame) -> DataFrame:
-    """The first arrival of each metric key in a streaming metric feed."""
-    return feed.groupBy(*KEY).applyInPandasWithState(
-        _first_seen, METRIC_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+def new_keys(batch: DataFrame) -> DataFrame:
+    """The first-arrival rows of keys that this micro-batch saw first."""
+    return (batch.filter(F.col("_first") == F.col("_last"))
+            .select(*KEY, *[F.col(f"_best.{c}").alias(c) for c in ORDER])
+            .select(*METRIC_SCHEMA.fieldNames()))
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -69,8 +74,15 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def run_stream(feed: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Run the first-arrival stream over everything available, then stop."""
-    q = (first_arrivals(feed).writeStream.foreachBatch(sink)
+    """Run the first-arrival stream over everything available, then stop.
+
+    ``sink`` receives each micro-batch's newly seen keys with their
+    first-arrival rows, and its batch id.
+    """
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        sink(new_keys(batch), batch_id)
+
+    q = (first_arrivals(feed).writeStream.outputMode("update").foreachBatch(deliver)
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
