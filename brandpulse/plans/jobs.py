@@ -18,7 +18,7 @@ from brandpulse.operators import dashboard, quality, reports
 from brandpulse.operators.kpi import KPI_COLUMNS, kpi_summary
 from brandpulse.operators.loading import first_arrival, settle_table
 from brandpulse.operators.validation import failed_rules, required_rules, row_rules
-from brandpulse.schema import PRIMARY_KEYS, SCHEMAS, TABLES, stored_columns
+from brandpulse.schema import PRIMARY_KEYS, SCHEMAS, TABLES
 from brandpulse.sources.csv_export import write_csv
 from brandpulse.sources.tables import (new_location, raw_tables, read_stored_table,
                                        table_path)
@@ -340,7 +340,3 @@ REPORT_NAMES = (
     "cpa_analysis", "campaign_phase_trend", "weekday_performance", "yearly_performance",
     "top_creators", "red_flag_creators", "kpi_preview", "kpi_row_counts",
 )
-
-
-def stored_metric_columns() -> list[str]:
-    return stored_columns("performance_metrics")

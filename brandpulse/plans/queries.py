@@ -11,7 +11,6 @@ result rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brandpulse.operators import dashboard, investigate, quality, reports, rules, validation
 from brandpulse.plans import jobs

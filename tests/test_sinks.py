@@ -58,8 +58,10 @@ def test_assign_ids_contiguous_and_ordered(spark):
     ids = sorted(r["id"] for r in out)
     assert ids == list(range(101, 101 + len(rows)))
     ordered = [(r["name"], r["v"]) for r in sorted(out, key=lambda r: r["id"])]
-    key = lambda t: (t[0] is not None, t[0] or "", t[1] is not None, t[1] or 0)
-    assert ordered == sorted(ordered, key=key)
+    def nulls_first(t):
+        return (t[0] is not None, t[0] or "", t[1] is not None, t[1] or 0)
+
+    assert ordered == sorted(ordered, key=nulls_first)
 
 
 def test_merge_is_idempotent_and_matches_first_arrival(spark, scratch):
