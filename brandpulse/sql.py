@@ -44,56 +44,87 @@ def _unique(src: str, key: str) -> str:
     return f"select * from {src} where ({key}) not in (select ({key}) from {src} group by {key} having count(*) > 1)"
 
 
+# Rows of each raw table that pass the per-row rules and references; the
+# parents named here are the settled CTEs defined before the table.
+PASS = {
+    "platforms": "platform_id is not null and platform_name is not null and length(platform_name) <= 50",
+    "parent_companies": "company_id is not null and company_name is not null and length(company_name) <= 100",
+    "brands": """brand_id is not null and brand_name is not null and company_id is not null
+        and length(brand_name) <= 100 and coalesce(length(industry), 0) <= 80
+        and company_id in (select company_id from companies_s)""",
+    "products": """product_id is not null and product_name is not null and brand_id is not null
+        and length(product_name) <= 100 and brand_id in (select brand_id from brands_s)""",
+    "creators": """creator_id is not null and coalesce(length(creator_name), 0) <= 100
+        and coalesce(length(niche), 0) <= 80""",
+    "creator_platforms": """creator_id is not null and platform_id is not null
+        and creator_id in (select creator_id from creators_s)
+        and platform_id in (select platform_id from platforms_s)""",
+    "campaigns": """campaign_id is not null and brand_id is not null and campaign_name is not null
+        and length(campaign_name) <= 150 and coalesce(length(campaign_type), 0) <= 80
+        and coalesce(length(campaign_goal), 0) <= 80 and not coalesce(end_date < start_date, false)
+        and brand_id in (select brand_id from brands_s)
+        and (product_id is null or product_id in (select product_id from products_s))""",
+    "collaborations": """collaboration_id is not null and campaign_id is not null and creator_id is not null
+        and coalesce(length(content_type), 0) <= 80
+        and campaign_id in (select campaign_id from campaigns_s)
+        and creator_id in (select creator_id from creators_s)""",
+    "collaboration_platforms": """collaboration_id is not null and platform_id is not null
+        and collaboration_id in (select collaboration_id from collaborations_s)
+        and platform_id in (select platform_id from platforms_s)""",
+    "performance_metrics": """collaboration_id is not null and platform_id is not null
+        and metric_date is not null
+        and not coalesce(unique_reach > impressions, false) and not coalesce(clicks > impressions, false)
+        and not coalesce(likes > impressions, false)
+        and not coalesce(lead_quality_score < 0 or lead_quality_score > 100, false)
+        and collaboration_id in (select collaboration_id from collaborations_s)
+        and platform_id in (select platform_id from platforms_s)""",
+}
+
 STORED = f"""
-p0 as (select distinct * from platforms where platform_id is not null and platform_name is not null
-       and length(platform_name) <= 50),
+p0 as (select distinct * from platforms where {PASS['platforms']}),
 platforms_s as ({_unique('p0', 'platform_id')} and platform_name not in
        (select platform_name from p0 group by 1 having count(*) > 1)),
-co0 as (select distinct * from parent_companies where company_id is not null and company_name is not null
-        and length(company_name) <= 100),
+co0 as (select distinct * from parent_companies where {PASS['parent_companies']}),
 companies_s as ({_unique('co0', 'company_id')}),
-b0 as (select distinct * from brands where brand_id is not null and brand_name is not null
-       and company_id is not null and length(brand_name) <= 100 and coalesce(length(industry), 0) <= 80
-       and company_id in (select company_id from companies_s)),
+b0 as (select distinct * from brands where {PASS['brands']}),
 brands_s as ({_unique('b0', 'brand_id')} and (brand_name, company_id) not in
        (select (brand_name, company_id) from b0 group by brand_name, company_id having count(*) > 1)),
-pr0 as (select distinct * from products where product_id is not null and product_name is not null
-        and brand_id is not null and length(product_name) <= 100
-        and brand_id in (select brand_id from brands_s)),
+pr0 as (select distinct * from products where {PASS['products']}),
 products_s as ({_unique('pr0', 'product_id')}),
-cr0 as (select distinct * from creators where creator_id is not null
-        and coalesce(length(creator_name), 0) <= 100 and coalesce(length(niche), 0) <= 80),
+cr0 as (select distinct * from creators where {PASS['creators']}),
 creators_s as ({_unique('cr0', 'creator_id')}),
-ca0 as (select distinct * from campaigns where campaign_id is not null and brand_id is not null
-        and campaign_name is not null and length(campaign_name) <= 150
-        and coalesce(length(campaign_type), 0) <= 80 and coalesce(length(campaign_goal), 0) <= 80
-        and not coalesce(end_date < start_date, false)
-        and brand_id in (select brand_id from brands_s)
-        and (product_id is null or product_id in (select product_id from products_s))),
+cpl_s as (select distinct * from creator_platforms where {PASS['creator_platforms']}),
+ca0 as (select distinct * from campaigns where {PASS['campaigns']}),
 campaigns_s as ({_unique('ca0', 'campaign_id')}),
-cl0 as (select distinct * from collaborations where collaboration_id is not null
-        and campaign_id is not null and creator_id is not null
-        and coalesce(length(content_type), 0) <= 80
-        and campaign_id in (select campaign_id from campaigns_s)
-        and creator_id in (select creator_id from creators_s)),
+cl0 as (select distinct * from collaborations where {PASS['collaborations']}),
 collaborations_s as ({_unique('cl0', 'collaboration_id')}),
-cps_s as (select distinct * from collaboration_platforms where collaboration_id is not null
-          and platform_id is not null
-          and collaboration_id in (select collaboration_id from collaborations_s)
-          and platform_id in (select platform_id from platforms_s)),
-m0 as (select * from performance_metrics where collaboration_id is not null and platform_id is not null
-       and metric_date is not null
-       and not coalesce(unique_reach > impressions, false) and not coalesce(clicks > impressions, false)
-       and not coalesce(likes > impressions, false)
-       and not coalesce(lead_quality_score < 0 or lead_quality_score > 100, false)),
-m1 as (select * exclude (rn) from (select *, row_number() over (
+cps_s as (select distinct * from collaboration_platforms where {PASS['collaboration_platforms']}),
+m0 as (select * from performance_metrics where {PASS['performance_metrics']}),
+metrics_s as (select * exclude (rn) from (select *, row_number() over (
          partition by collaboration_id, platform_id, metric_date
          order by loaded_at, {', '.join(c + ' nulls first' for c in _KEY_ORDER)}) as rn from m0)
-       where rn = 1),
-metrics_s as (select * from m1 where collaboration_id in (select collaboration_id from collaborations_s)
-              and platform_id in (select platform_id from platforms_s))
+       where rn = 1)
 """
 
+_STORED_NAMES = {"platforms": "platforms_s", "parent_companies": "companies_s", "brands": "brands_s",
+                 "products": "products_s", "creators": "creators_s", "creator_platforms": "cpl_s",
+                 "campaigns": "campaigns_s", "collaborations": "collaborations_s",
+                 "collaboration_platforms": "cps_s", "performance_metrics": "metrics_s"}
+
+
+def _load_counts() -> str:
+    """Rows read, stored and rejected per table; the rest are collapsed repeats."""
+    parts = []
+    for t, stored in _STORED_NAMES.items():
+        parts.append(f"""select '{t}' as table_name, (select count(*) from {t}) as rows_read,
+            (select count(*) from {stored}) as rows_loaded,
+            (select count(*) from {t}) - (select count(*) from {stored})
+              - ((select count(*) from {t} where {PASS[t]})
+                 - (select count(*) from (select distinct * from {t} where {PASS[t]})))
+              as rows_rejected""")
+    return f"with {STORED} " + " union all ".join(parts)
+
+
 CLEANED = f"""
 cl_t as (select c.*, case when ca.budget < 10000 then 'small' when ca.budget <= 50000 then 'medium'
          else 'large' end as tier from collaborations_s c left join campaigns_s ca using (campaign_id)),
@@ -321,6 +352,8 @@ def reference_sql() -> dict[str, str]:
                         "creator_tier_performance", "platform_engagement", "yearly_performance")}
     counts["red_flag_thresholds"] = "select 'red_flag_thresholds' as table_name, 1 as row_count"
     q["refresh_dashboard_tables"] = " union all ".join(counts.values())
+    q["load_raw_tables"] = _load_counts()
+    q["clean_tables"] = q["cleaning_summary"]
     q["register_new_entities"] = """select (select max(creator_id) from creators where creator_id <= 500)
           + row_number() over (order by creator_name nulls first, niche nulls first,
             follower_count nulls first, post_count nulls first, creator_handle nulls first) as creator_id,
