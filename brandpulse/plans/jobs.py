@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brandpulse.operators import dashboard, quality, reports
+from brandpulse.operators.investigate import table_row_counts
 from brandpulse.operators.kpi import KPI_COLUMNS, kpi_summary
 from brandpulse.operators.loading import first_arrival, settle_table
 from brandpulse.operators.validation import failed_rules, required_rules, row_rules
@@ -23,9 +24,6 @@ from brandpulse.sources.csv_export import write_csv
 from brandpulse.sources.tables import (new_location, raw_tables, read_stored_table,
                                        table_path)
 
-LOAD_COUNT_SCHEMA = "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint"
-
-
 def load_raw_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Settle the ten raw tables, parents first, and store the accepted rows.
 
@@ -42,12 +40,22 @@ def load_raw_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = Non
     counts = []
     for name in TABLES:
         settled = settle_table(name, raw[name], stored)
-        settled.accepted.write.mode("errorifexists").parquet(table_path(f"{out}/stored", name))
-        settled.rejected.write.mode("errorifexists").parquet(table_path(f"{out}/quarantine", name))
+        loaded = _write_counted(settled.accepted, table_path(f"{out}/stored", name))
+        rejected = _write_counted(settled.rejected, table_path(f"{out}/quarantine", name))
         stored[name] = read_stored_table(spark, f"{out}/stored", name)
-        rejected = spark.read.parquet(table_path(f"{out}/quarantine", name)).count()
-        counts.append((name, raw[name].count(), stored[name].count(), rejected))
-    return spark.createDataFrame(counts, LOAD_COUNT_SCHEMA)
+        counts.append((name, loaded, rejected))
+    read = table_row_counts(raw)
+    return (spark.createDataFrame(counts, "table_name string, rows_loaded bigint, rows_rejected bigint")
+            .join(read, "table_name")
+            .select("table_name", F.col("row_count").alias("rows_read"), "rows_loaded",
+                    "rows_rejected"))
+
+
+def _write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` to a new folder, counting its rows during the write."""
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return int(obs.get["rows"])
 
 
 def read_stored(spark: SparkSession, stored_dir: str) -> dict[str, DataFrame]:
