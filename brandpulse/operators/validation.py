@@ -178,3 +178,21 @@ def violating_rows(t: dict[str, DataFrame], table: str) -> DataFrame:
         rules.append((rule, F.col(flag).isNotNull()))
     tagged = df.withColumn("rules", F.array_sort(failed_rules(rules)))
     return tagged.filter(F.size("rules") > 0).select(*cols, "rules")
+
+
+def violations_of_rows(table: str, rows: DataFrame) -> DataFrame:
+    """The ``(table_name, rule, key)`` list from rows tagged by
+    :func:`violating_rows`, without rescanning the table.
+
+    Per-row rules give one line per row and rule; key rules give one line per
+    distinct repeated value, as :func:`check_keys` does.
+    """
+    keyed = dict(key_rules(table))
+    per_row = (rows.select(F.explode("rules").alias("rule"),
+                           key_string(*PRIMARY_KEYS[table]).alias("key"))
+               .filter(~F.col("rule").isin(*keyed)))
+    frames = [per_row]
+    for rule, cols in keyed.items():
+        frames.append(rows.filter(F.array_contains("rules", rule))
+                      .select(F.lit(rule).alias("rule"), key_string(*cols).alias("key")).distinct())
+    return _union(frames).select(F.lit(table).alias("table_name"), "rule", "key")
