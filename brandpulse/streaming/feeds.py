@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from brandpulse.operators import reports
 from brandpulse.operators.kpi import KPI_COLUMNS, kpi_expressions, link_dimension, \
     collaboration_dimension
 from brandpulse.schema import PRIMARY_KEYS, SCHEMAS
@@ -124,6 +123,15 @@ def daily_platform_totals(feed: DataFrame, out: str) -> DataFrame:
             .orderBy("platform_id", "metric_date"))
 
 
+def settled_feed(feed: DataFrame) -> DataFrame:
+    """The feed without rows that break a NOT NULL or CHECK rule; such rows
+    are rejected by loading before first arrival is decided, so streams that
+    must equal the KPI table drop them first."""
+    from brandpulse.operators.validation import failed_rules, required_rules, row_rules
+    rules = required_rules("performance_metrics") + row_rules("performance_metrics")
+    return feed.filter(F.size(failed_rules(rules)) == 0)
+
+
 def kpi_of_new_rows(batch: DataFrame, dims: DataFrame) -> DataFrame:
     """KPI rows for newly arrived metric rows joined to the static dimension
     (eligible collaborations × platform links)."""
@@ -142,22 +150,59 @@ def materialized_dimension(t: dict[str, DataFrame], out: str) -> DataFrame:
     return t["collaborations"].sparkSession.read.parquet(path)
 
 
+_PARTIALS = ("s_er", "n_er", "s_ctr", "n_ctr", "imp", "reach", "s_ipd", "n_ipd")
+
+
+def _engagement_partials(kpi: DataFrame) -> DataFrame:
+    """Additive partial sums per (platform_name, collaboration_id)."""
+    return kpi.groupBy("platform_name", "collaboration_id").agg(
+        F.sum("engagement_rate").alias("s_er"), F.count("engagement_rate").alias("n_er"),
+        F.sum("ctr").alias("s_ctr"), F.count("ctr").alias("n_ctr"),
+        F.sum("impressions").alias("imp"), F.sum("unique_reach").alias("reach"),
+        F.sum("impressions_per_day").alias("s_ipd"), F.count("impressions_per_day").alias("n_ipd"))
+
+
+def _merge_partials(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("platform_name", "collaboration_id").agg(
+        *[F.sum(c).alias(c) for c in _PARTIALS])
+
+
+def _engagement_report(state: DataFrame) -> DataFrame:
+    from brandpulse.functions import ratio
+    return (state.groupBy("platform_name")
+            .agg(F.count("*").alias("total_collaborations"),
+                 ratio(F.sum("s_er"), F.sum("n_er"), num_scale=2).alias("avg_engagement_rate"),
+                 ratio(F.sum("s_ctr"), F.sum("n_ctr"), num_scale=2).alias("avg_ctr"),
+                 F.sum("imp").cast("bigint").alias("total_impressions"),
+                 F.sum("reach").cast("bigint").alias("total_unique_reach"),
+                 ratio(F.sum("s_ipd"), F.sum("n_ipd"), num_scale=2)
+                 .alias("avg_impressions_per_day")))
+
+
 def platform_engagement_stream(feed: DataFrame, t: dict[str, DataFrame], out: str) -> DataFrame:
     """Keep the platform engagement report current as metric rows arrive.
 
-    Each micro-batch appends the KPI rows of its new keys, then rewrites the
-    report from all KPI rows so far into ``<out>/report/batch_id=N``; the
-    latest batch folder is the current report.
+    The state is one row of additive partial sums per (platform,
+    collaboration): each micro-batch folds the partials of its new KPI rows
+    into the previous batch's state (``<out>/state/batch_id=N``) and writes
+    the report from it (``<out>/report/batch_id=N``). Work per batch follows
+    the number of platform–collaboration pairs, not the history of rows. A
+    replayed batch rebuilds its folders from batch N − 1, so restarts do not
+    double count. The latest report folder is the current report.
     """
     spark = feed.sparkSession
     dims = materialized_dimension(t, out)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(kpi_of_new_rows(batch, dims), f"{out}/kpi", batch_id)
-        kpi = spark.read.parquet(f"{out}/kpi").filter(F.col("batch_id") <= batch_id)
-        _write_batch(reports.platform_engagement(kpi.drop("batch_id")), f"{out}/report", batch_id)
-
-    run_stream(feed, sink, f"{out}/_checkpoints/engagement")
+        parts = _engagement_partials(kpi_of_new_rows(batch, dims))
+        previous = read_batches(spark, f"{out}/state/batch_id={batch_id - 1}")
+        if previous is not None:
+            parts = parts.unionByName(previous.select(*parts.columns))
+        _write_batch(_merge_partials(parts), f"{out}/state", batch_id)
+        state = spark.read.parquet(f"{out}/state/batch_id={batch_id}")
+        _write_batch(_engagement_report(state), f"{out}/report", batch_id)
+
+    run_stream(settled_feed(feed), sink, f"{out}/_checkpoints/engagement")
     reports_df = spark.read.parquet(f"{out}/report")
     latest = reports_df.agg(F.max("batch_id")).first()[0]
     return reports_df.filter(F.col("batch_id") == latest).drop("batch_id") \
@@ -178,7 +223,7 @@ def red_flag_alerts_stream(feed: DataFrame, t: dict[str, DataFrame], out: str,
                           "metric_date", "budget_utilisation_pct", "engagement_rate"))
         _write_batch(alerts, f"{out}/alerts", batch_id)
 
-    run_stream(feed, sink, f"{out}/_checkpoints/alerts")
+    run_stream(settled_feed(feed), sink, f"{out}/_checkpoints/alerts")
     return read_batches(feed.sparkSession, f"{out}/alerts")
 
 

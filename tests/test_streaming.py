@@ -46,3 +46,21 @@ def test_daily_totals_count_each_key_once(spark, scratch):
     assert rows[(1, 5)]["total_impressions"] == 100
     assert rows[(2, 5)]["unverified_rows"] == 1
     assert rows[(1, 4)]["total_impressions"] == 70
+
+
+def test_engagement_stream_after_restart_equals_batch_report(spark, scratch):
+    from brandpulse.operators import reports
+    from brandpulse.operators.kpi import kpi_summary
+    from brandpulse.operators.loading import accepted_tables
+    from brandpulse.operators.quality import cleaned_tables
+    from tables import build, model
+    rows = FIRST + SECOND + [metric(1, 1, 9, impressions=400, reach=100, likes=37, loaded=ts(12))]
+    t = cleaned_tables(accepted_tables(build(spark, **model(metrics=rows))))
+    feed = f"{scratch}/feed"
+    _feed(spark, feed, FIRST, "a")
+    feeds.platform_engagement_stream(_stream(spark, feed), t, f"{scratch}/out")
+    _feed(spark, feed, rows[len(FIRST):], "b")
+    got = feeds.platform_engagement_stream(_stream(spark, feed), t, f"{scratch}/out")
+    want = reports.platform_engagement(kpi_summary(t))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert got.count() == 1
