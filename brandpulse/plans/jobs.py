@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brandpulse.operators import dashboard, quality, reports
+from brandpulse.operators import dashboard, quality, reports, validation
 from brandpulse.operators.investigate import table_row_counts
 from brandpulse.operators.kpi import KPI_COLUMNS, kpi_summary
 from brandpulse.operators.loading import first_arrival, settle_table
@@ -58,6 +58,27 @@ def _write_counted(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def validate_constraints(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The violation list of the tables as given. The violating rows
+    themselves, unchanged and tagged with their rules, are written first to
+    ``<out>/quarantine/<table>.parquet``; the list is derived from them, so
+    each table is scanned once. The input is never modified."""
+    out = out_dir or new_location(spark, "violations")
+    write_violations(spark, raw_tables(spark, tables_dir), out)
+    return spark.read.parquet(f"{out}/violations")
+
+
+def write_violations(spark: SparkSession, t: dict[str, DataFrame], out: str) -> None:
+    """Write ``<out>/quarantine/<table>.parquet`` and ``<out>/violations``."""
+    from functools import reduce
+    lists = []
+    for name in TABLES:
+        path = f"{out}/quarantine/{name}.parquet"
+        validation.violating_rows(t, name).write.parquet(path)
+        lists.append(validation.violations_of_rows(name, spark.read.parquet(path)))
+    reduce(lambda a, b: a.unionByName(b), lists).write.parquet(f"{out}/violations")
+
+
 def read_stored(spark: SparkSession, stored_dir: str) -> dict[str, DataFrame]:
     return {n: read_stored_table(spark, stored_dir, n) for n in TABLES}
 
@@ -314,11 +335,9 @@ def nightly_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = Non
     :mod:`brandpulse.operators.reports` and the CSV exports, each under
     ``<out>``. Returns one row per written output with its row count.
     """
-    from brandpulse.operators.validation import validate_constraints
     out = out_dir or new_location(spark, "nightly")
-    raw = raw_tables(spark, raw_dir)
-    validate_constraints(raw).write.parquet(f"{out}/violations")
-    counts = [("violations", spark.read.parquet(f"{out}/violations").count())]
+    write_violations(spark, raw_tables(spark, raw_dir), f"{out}/validation")
+    counts = [("violations", spark.read.parquet(f"{out}/validation/violations").count())]
     summary = clean_tables(spark, raw_dir, f"{out}/clean")
     summary.write.parquet(f"{out}/cleaning_summary")
     counts.append(("cleaning_summary", 1))

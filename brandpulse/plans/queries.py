@@ -28,6 +28,7 @@ register_new_entities = jobs.register_new_entities
 incremental_kpi_refresh = jobs.incremental_kpi_refresh
 nightly_refresh = jobs.nightly_refresh
 refresh_dashboard_tables = jobs.refresh_dashboard_tables
+validate_constraints = jobs.validate_constraints
 
 
 def _raw(spark: SparkSession, d: str) -> dict[str, DataFrame]:
@@ -51,25 +52,6 @@ def check_row_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.check_row_constraints(_raw(spark, tables_dir))
 
 
-def validate_constraints(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The violation list of the tables as given. The violating rows
-    themselves, unchanged and tagged with their rules, are written first to
-    ``<out>/quarantine/<table>.parquet``; the list is derived from them, so
-    each table is scanned once. The input is never modified."""
-    from brandpulse.schema import TABLES
-    from brandpulse.sources.tables import new_location
-    from functools import reduce
-    t = _raw(spark, tables_dir)
-    out = out_dir or new_location(spark, "violations")
-    lists = []
-    for name in TABLES:
-        path = f"{out}/quarantine/{name}.parquet"
-        validation.violating_rows(t, name).write.parquet(path)
-        lists.append(validation.violations_of_rows(name, spark.read.parquet(path)))
-    reduce(lambda a, b: a.unionByName(b), lists).write.parquet(f"{out}/violations")
-    return spark.read.parquet(f"{out}/violations")
-
-
 # Quality checks over the tables as given.
 def unexpected_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unexpected_nulls(_raw(spark, tables_dir))
