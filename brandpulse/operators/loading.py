@@ -50,17 +50,22 @@ def _raw_cols(table: str) -> list[str]:
 
 
 def _tag_references(table: str, df: DataFrame, parents: dict[str, DataFrame]) -> tuple[DataFrame, list[tuple[str, Column]]]:
-    """Left-join each referenced parent's accepted keys, returning the frame
-    and the failing predicate of each reference."""
+    """Tag rows whose non-NULL reference has no accepted parent.
+
+    The distinct referenced values are found first (a partial aggregate),
+    anti-joined with the parent keys, and only the few dangling values are
+    joined back, so a hot foreign key never drags its rows through a join
+    with the whole parent table. Returns the frame and the failing predicate
+    of each reference.
+    """
     rules = []
     for i, fk in enumerate(f for f in FOREIGN_KEYS if f.child == table):
-        flag = f"_has_parent_{i}"
-        keys = parents[fk.parent].select(F.col(fk.parent_column).alias(fk.column),
-                                         F.lit(True).alias(flag))
-        # Accepted parents have unique keys, so this join never multiplies rows.
-        df = df.join(keys, fk.column, "left")
-        rules.append((f"foreign_key:{fk.column}",
-                      F.col(fk.column).isNotNull() & F.col(flag).isNull()))
+        flag = f"_dangling_{i}"
+        keys = parents[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
+        missing = (df.select(fk.column).filter(F.col(fk.column).isNotNull()).distinct()
+                   .join(keys, fk.column, "left_anti").withColumn(flag, F.lit(True)))
+        df = df.join(missing, fk.column, "left")
+        rules.append((f"foreign_key:{fk.column}", F.col(flag).isNotNull()))
     return df, rules
 
 
