@@ -119,7 +119,8 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     first = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
     of_print = first.join(link(prints, radius), F.col("first") == F.col("id"), "left") \
         .select("fingerprint", F.coalesce("component", "first").alias("component_id"))
-    return prints.join(of_print, "fingerprint").select("id", "fingerprint", "component_id")
+    # stored, so that Spark can split the join where very many copies share a fingerprint
+    return prints.join(stored(of_print, "components"), "fingerprint").select("id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4, radius: int = 4) -> DataFrame:

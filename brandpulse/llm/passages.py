@@ -85,7 +85,8 @@ def drop_repeats(docs: DataFrame, keep: list[str], doc_id: str = "doc_id", text:
                 yield pa.RecordBatch.from_arrays([part["id"].take(pa.array(of)), flat.field("minimiser"), flat.field("at"), flat.field("buckets"),
                                                   pa.array(strings, pa.binary())], ["id", "minimiser", "at", "buckets", "words"])
 
-    packed = given.join(wanted, "id", "left").select("id", "text", "runs") \
+    # joined as below, with the same columns, so that texts are shuffled once
+    packed = given.join(wanted, "id", "left") \
         .mapInArrow(cut, "id long, minimiser long, at int, buckets int, words binary") \
         .withColumn("bucket", F.pmod(F.xxhash64("id"), F.col("buckets")).cast("int"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandpulse.llm import byte_pairs, contamination, lines, near_copies, passages
+from brandpulse.llm import byte_pairs, contamination, lines, near_copies, passages, vector_search
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,12 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's lines, without long ones that five documents or more have."""
     return lines.drop_shared_lines(read(spark, tables_dir, "documents"), ["doc_id"]) \
         .select("row.doc_id", "n_lines", "n_dropped", digest("kept_text").alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner products for every twentieth one, as integers of 1/64."""
+    x = F.transform("embedding", lambda v: v.cast("double"))
+    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    vectors = read(spark, tables_dir, "embeddings").where(F.col("embedding").isNotNull() & finite) \
+        .select("vec_id", F.transform(x, lambda v: F.floor(v * 64)).alias("vector"))
+    return vector_search.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"))
