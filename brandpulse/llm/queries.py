@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandpulse.llm import byte_pairs, contamination, lines, near_copies, passages, vector_search
+from brandpulse.llm import byte_pairs, contamination, language_model, lines, near_copies, passages, toxicity, vector_search
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,21 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read(spark, tables_dir, "embeddings").where(F.col("embedding").isNotNull() & finite) \
         .select("vec_id", F.transform(x, lambda v: F.floor(v * 64)).alias("vector"))
     return vector_search.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity. A third of the labels is held out, to measure how good the scores are."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    scored = toxicity.score_toxicity(docs, toxicity.learn(docs, labels.where(~held_out)), ["doc_id"])
+    return scored.select("row.doc_id", "score", "evidence").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log10 probability by a language model, learned from six in seven of them."""
+    docs = read(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    learned = language_model.learn(docs.where(~held_out))
+    return language_model.score_texts(docs, learned).withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(learned.vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score")
