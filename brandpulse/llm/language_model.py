@@ -39,12 +39,16 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.top, hashes), len(self.top) - 1)
         return np.where(self.top[at] == hashes, at, len(self.top) + stems) if len(self.top) else stems.copy()
 
+    def __post_init__(self):
+        self.keys = np.append(self.frequent, ~np.uint64(0))
+        self.begins = np.searchsorted(self.frequent, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44))
+
     def count(self, hashes: np.ndarray) -> np.ndarray:
         """Counts of words; 0 for those that are not among the frequent ones."""
-        if not len(self.frequent):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == hashes, self.counts[at], 0)
+        at = self.begins[(hashes >> np.uint64(44)).astype(np.int64)]
+        while (less := self.keys[at] < hashes).any():  # a few steps, as hashes are spread evenly
+            at += less
+        return np.where(self.keys[at] == hashes, np.append(self.counts, 0)[at], 0)
 
 
 def tokens(texts: list[bytes], stems: int) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -98,13 +102,20 @@ class Model:
     def log_probabilities(self, sequence: np.ndarray) -> np.ndarray:
         """The natural logarithm of each class's probability after those before it; they sum to one over all classes."""
         out = np.zeros(len(sequence), np.float32)
+        weights, ones = np.vstack([self.output.T, self.bias]), np.ones(self.classes, np.float32)
+        longest = np.sqrt((self.output ** 2).sum(1).max())
         for at in range(0, len(sequence) - REACH, ROWS):
             part = sequence[at:at + ROWS + REACH]
             wanted = np.flatnonzero(part[REACH:] < self.classes)
-            scores = self.predicted(part)[wanted] @ self.output.T + self.bias
-            scores -= scores.max(1, keepdims=True)
+            vectors = np.ones((len(wanted), self.size + 1), np.float32)
+            vectors[:, :-1] = self.predicted(part)[wanted]
+            scores = vectors @ weights
             own = scores[np.arange(len(wanted)), part[REACH:][wanted]]
-            out[at + REACH + wanted] = own - np.log(np.exp(scores, out=scores).sum(1))
+            if longest * np.sqrt((vectors ** 2).sum(1).max(initial=0)) + self.bias.max() > 60:  # else no sum can overflow
+                most = scores.max(1, initial=-np.inf)
+                scores -= most[:, None]
+                own -= most
+            out[at + REACH + wanted] = own - np.log(np.exp(scores, out=scores) @ ones)
         return out
 
     def learn(self, sequence: np.ndarray, noise: np.ndarray, state: np.ndarray, rng: np.random.Generator, samples: int = 64, rate: float = 0.1) -> None:
@@ -118,13 +129,18 @@ class Model:
                 continue
             own, drawn = part[REACH:][place], np.minimum(np.searchsorted(upto, rng.random(samples)), self.classes - 1)
             vectors = self.predicted(part)[place]
-            chance = lambda x: 1 / (1 + np.exp(np.clip(-x, -30, 30)))
-            of_own = 1 - chance((vectors * self.output[own]).sum(1) + self.bias[own] - log_noise[own])
-            of_drawn = -chance(vectors @ self.output[drawn].T + self.bias[drawn] - log_noise[drawn])
+            outputs = self.output[own]
+            with np.errstate(over="ignore"):  # exp may be infinite: a chance of 0
+                of_own = 1 / (1 + np.exp(np.einsum("ij,ij->i", vectors, outputs) + (self.bias - log_noise)[own]))
+                of_drawn = vectors @ -self.output[drawn].T
+                of_drawn -= (self.bias - log_noise)[drawn]
+                np.exp(of_drawn, out=of_drawn)
+            of_drawn += 1
+            np.divide(-1, of_drawn, out=of_drawn)
             step = np.zeros_like(self.values)
             context, output, reach, bias = Model.views(self, step)
             back = np.zeros((len(part) - REACH, self.size), np.float32)
-            back[place] = of_own[:, None] * self.output[own] + of_drawn @ self.output[drawn]
+            back[place] = of_own[:, None] * outputs + of_drawn @ self.output[drawn]
             to_own = of_own[:, None] * vectors
             to_context, gathered = np.zeros((len(part), self.size), np.float32), self.context[part]
             for j in range(REACH):
