@@ -98,6 +98,24 @@ def impute_payments(collaborations: DataFrame, campaigns: DataFrame) -> DataFram
             .select(*cols))
 
 
+def metric_restatements(metrics: DataFrame) -> DataFrame:
+    """Metric keys whose deliveries differ in more than their time of loading:
+    how many there were, and how far the latest figures are from the first,
+    which is the one that stays stored. Exact repeats count once."""
+    key = ["collaboration_id", "platform_id", "metric_date"]
+    rest = F.struct(*[c for c in metrics.columns if c not in (*key, "loaded_at")])
+    arrival = F.unix_micros("loaded_at")
+    found = (metrics.distinct().groupBy(*key)
+             .agg(F.count("*").alias("deliveries"), F.min(rest).alias("least"), F.max(rest).alias("most"),
+                  F.min(F.struct(arrival.alias("at"), rest.alias("row"))).row.alias("first"),
+                  F.min(F.struct((-arrival).alias("at"), rest.alias("row"))).row.alias("latest"))
+             .filter(~F.col("least").eqNullSafe(F.col("most"))))
+    columns = [c for m in ("impressions", "clicks") for c in (
+        F.col(f"first.{m}").alias(f"first_{m}"), F.col(f"latest.{m}").alias(f"latest_{m}"),
+        (F.col(f"latest.{m}").cast("bigint") - F.col(f"first.{m}")).alias(f"{m}_change"))]
+    return found.select(*key, "deliveries", *columns)
+
+
 def normalize_casing(t: dict[str, DataFrame]) -> DataFrame:
     """Per label column, the rows whose non-NULL value differs from its title case."""
     frames = []

@@ -108,10 +108,11 @@ def check_campaign_policy(campaigns: DataFrame, collaborations: DataFrame,
                           products: DataFrame, max_spend_share: str = "0.85") -> DataFrame:
     """Campaigns whose duration breaks their type's limits (Brand Ambassador
     90–1095 days, others 14–90), whose payments exceed 85% of the budget, or
-    whose product belongs to another brand."""
+    whose product belongs to another brand. Campaigns without a type have no
+    limits on their duration."""
     days = F.datediff("end_date", "start_date")
     ambassador = F.lower("campaign_type") == "brand ambassador"
-    bad_days = F.when(ambassador, (days < 90) | (days > 1095)).otherwise((days < 14) | (days > 90))
+    bad_days = F.when(ambassador, (days < 90) | (days > 1095)).when(~ambassador, (days < 14) | (days > 90))
     duration = (campaigns.filter(F.coalesce(bad_days, F.lit(False)))
                 .select(F.lit("bad_duration").alias("rule"), "campaign_id"))
     spend = (collaborations.distinct().groupBy("campaign_id")

@@ -94,10 +94,20 @@ def clean_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = None)
     t = raw_tables(spark, raw_dir)
     for name, df in quality.cleaned_tables(t).items():
         df.write.mode("errorifexists").parquet(table_path(f"{out}/cleaned", name))
-    quality.check_report(t).coalesce(1).write.mode("errorifexists").parquet(f"{out}/check_report")
+    quality.check_report(t).write.mode("errorifexists").parquet(f"{out}/check_report")
     return quality.summarize_checks(spark.read.parquet(f"{out}/check_report"))
 
 
+def normalize_casing(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the four tables that have labels with these in title case, to
+    ``<out>/<table>.parquet``; return how many values of each label changed."""
+    out = out_dir or new_location(spark, "casing")
+    t = raw_tables(spark, raw_dir, tuple(dict.fromkeys(name for name, _ in quality.CASED_COLUMNS)))
+    for name, df in quality.normalize_casing_tables(t).items():
+        df.write.mode("errorifexists").parquet(table_path(out, name))
+    return quality.normalize_casing(t)
+
+
 def build_kpi_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
                      quarantine: bool = True) -> str:
     """Load, clean and build the KPI table; returns the build folder, which
@@ -136,8 +146,9 @@ def write_kpi(kpi: DataFrame, path: str) -> None:
 
 
 def read_kpi(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored KPI table with its 44 columns in their defined order."""
-    return spark.read.parquet(path).select(*KPI_COLUMNS)
+    """Read a stored KPI table with its 44 columns in their defined order; it may hold no rows."""
+    empty = {n: spark.createDataFrame([], SCHEMAS[n]) for n in TABLES}
+    return spark.read.schema(kpi_summary(empty).schema).parquet(path).select(*KPI_COLUMNS)
 
 
 def build_kpi_summary(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -203,26 +214,32 @@ def assign_ids(batch: DataFrame, id_col: str, start_after: DataFrame | int,
     """Give ``batch`` rows increasing ids above ``start_after`` in sort order.
 
     No global sort in one task: the batch is range-partitioned on the sort
-    key, each range is numbered locally, and per-range row counts (one row
-    per range, so bounded by the partition count) give each range's offset.
-    Rows identical in every sort column get consecutive ids in any order.
+    key, sorted and written, and each written range numbers its own rows.
+    The ranges' row counts (one row per range) give their offsets. Rows equal
+    in every sort column are spread by the hash of their other columns and
+    their place in the batch, and get their ids in that order.
     """
     spark = batch.sparkSession
-    order = [F.col(c).asc_nulls_first() for c in order_by]
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = batch.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
-    ranged = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
+    order = [F.col(c).asc_nulls_first() for c in order_by] + [F.col("_hash"), F.col("_place")]
+    placed = (batch.withColumn("_hash", F.xxhash64(*batch.columns))
+              .withColumn("_place", F.monotonically_increasing_id()))
+    path = new_location(spark, "numbered")
+    (placed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+     .withColumn("_row", F.monotonically_increasing_id()).drop("_hash", "_place").write.parquet(path))
+    # the row number's upper bits are its range, the lower 33 its place there
+    numbered = (spark.read.parquet(path).withColumn("_part", F.shiftright("_row", 33))
+                .withColumn("_local", F.col("_row").bitwiseAND((1 << 33) - 1) + 1))
+    sizes = numbered.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = sizes.withColumn(
         "_offset", F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).drop("_n")
     if isinstance(start_after, DataFrame):
         base = start_after.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint")).first()[0]
     else:
         base = int(start_after)
-    return (ranged.join(F.broadcast(offsets), "_part")
+    return (numbered.join(F.broadcast(offsets), "_part")
             .withColumn(id_col, (F.lit(base) + F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_part", "_local", "_offset"))
+            .drop("_part", "_local", "_offset", "_row"))
 
 
 def register_new_entities(spark: SparkSession, raw_dir: str, max_stored_id: int = 500,

@@ -24,6 +24,7 @@ build_kpi_summary = jobs.build_kpi_summary
 export_tables_csv = jobs.export_tables_csv
 export_kpi_csv = jobs.export_kpi_csv
 merge_metric_batch = jobs.merge_metric_batch
+normalize_casing = jobs.normalize_casing
 register_new_entities = jobs.register_new_entities
 incremental_kpi_refresh = jobs.incremental_kpi_refresh
 nightly_refresh = jobs.nightly_refresh
@@ -66,16 +67,16 @@ def impute_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.impute_payments(t["collaborations"], t["campaigns"])
 
 
-def normalize_casing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.normalize_casing(_raw(spark, tables_dir))
-
-
 def numeric_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _raw(spark, tables_dir)
     t["collaborations"] = quality.impute_payments(t["collaborations"], t["campaigns"])
     return quality.numeric_ranges(t)
 
 
+def metric_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.metric_restatements(_raw(spark, tables_dir)["performance_metrics"])
+
+
 def cross_column_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.cross_column_checks(_raw(spark, tables_dir)["performance_metrics"])
 

@@ -532,7 +532,8 @@ def _more_sql() -> dict[str, str]:
     policy = """select 'bad_duration' as rule, campaign_id from campaigns
         where case when lower(campaign_type) = 'brand ambassador'
                    then (end_date - start_date) < 90 or (end_date - start_date) > 1095
-                   else (end_date - start_date) < 14 or (end_date - start_date) > 90 end
+                   when campaign_type is not null
+                   then (end_date - start_date) < 14 or (end_date - start_date) > 90 end
         union all select 'overspent', c.campaign_id from campaigns c
           join (select campaign_id, sum(payment_amount) as paid from (select distinct * from collaborations)
                 group by campaign_id) s using (campaign_id)

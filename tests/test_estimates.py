@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from brandpulse.operators import dashboard
 from brandpulse.plans.model import stored_kpi
-from conftest import data_dir
+from folders import data_dir
 
 
 @pytest.mark.parametrize("n", [1, 2, 7, 1000])

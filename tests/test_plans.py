@@ -3,7 +3,7 @@ plans, pruned scans, and a per-task limit before the preview's shuffle."""
 
 from brandpulse.operators import reports
 from brandpulse.plans.model import kpi_rows, stored_kpi
-from conftest import data_dir
+from folders import data_dir
 
 
 def plan(df) -> str:

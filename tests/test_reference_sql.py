@@ -5,7 +5,7 @@ import pytest
 from brandpulse.plans import queries
 from brandpulse.sql import reference_sql
 from compare import diff, duck, rows_of_spark, rows_of_sql
-from conftest import data_dir
+from folders import data_dir
 
 SQL = reference_sql()
 # Queries that run a stream or a multi-step job; covered at the smallest scale only.

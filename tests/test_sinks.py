@@ -9,7 +9,7 @@ from brandpulse.plans import jobs
 from brandpulse.schema import SCHEMAS, TABLES
 from brandpulse.sources.csv_export import read_csv, write_csv
 from brandpulse.sources.tables import raw_tables
-from conftest import data_dir
+from folders import data_dir
 from tables import build
 
 
