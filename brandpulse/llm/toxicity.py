@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 from brandpulse.llm.near_copies import fingerprint, near
 from brandpulse.llm.texts import OF_BYTES, WORD_LIKE, Words, column, map_texts
 
-STEM_BYTES = 5
+STEM_BYTES = (5, 7)
 BLOCK = 64
 
 
 def terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words and word beginnings of some texts, and the number of the text of each."""
+    """Hashes of the words of some texts and of the first bytes of longer words, and the number of the text of each."""
     words = Words([t.lower() for t in texts], WORD_LIKE)
     of = words.text_of()
-    long = words.ends - words.starts > STEM_BYTES
-    stems = OF_BYTES.spans(words.bytes, words.starts[long], words.starts[long] + STEM_BYTES) ^ np.uint64(1)
-    return np.concatenate([words.hashes(), stems]), np.concatenate([of, of[long]])
+    hashes, texts_of = [words.hashes()], [of]
+    for size in STEM_BYTES:
+        long = words.ends - words.starts > size
+        hashes.append(OF_BYTES.spans(words.bytes, words.starts[long], words.starts[long] + size) ^ np.uint64(1))
+        texts_of.append(of[long])
+    return np.concatenate(hashes), np.concatenate(texts_of)
 
 
 @dataclass
@@ -34,13 +37,13 @@ class Examples:
     ids: np.ndarray
     labels: np.ndarray
     weights: np.ndarray  # labelled rows that an example stands for
-    vectors: np.ndarray  # examples by terms, of length one or zero
+    vectors: np.ndarray  # examples by terms and, last, all other words; of length one or zero
     k: int
 
     def __post_init__(self):
-        order = np.lexsort((self.vectors.max(1, initial=0), self.vectors.argmax(1) if len(self.known) else self.labels))
+        order = np.lexsort((self.vectors.max(1, initial=0), self.vectors[:, :len(self.known)].argmax(1) if len(self.known) else self.labels))
         self.ids, self.labels, self.weights, self.vectors = (x[order] for x in (self.ids, self.labels, self.weights, self.vectors))
-        self.largest = np.array([self.vectors[at:at + BLOCK].max(0) for at in range(0, len(order), BLOCK)], np.float32).reshape(-(-len(order) // BLOCK), len(self.known))
+        self.largest = np.array([self.vectors[at:at + BLOCK].max(0) for at in range(0, len(order), BLOCK)], np.float32).reshape(-(-len(order) // BLOCK), self.vectors.shape[1])
         self.near = np.bincount((self.known >> np.uint64(44)).astype(np.int64), minlength=1 << 20) > 0
         plain = ~self.vectors.any(1)
         share = lambda chosen: float((self.weights * self.labels)[chosen].sum() / max(self.weights[chosen].sum(), 1e-9))
@@ -55,7 +58,7 @@ class Examples:
             place = np.minimum(np.searchsorted(self.known, hashes[at]), len(self.known) - 1)
             same = self.known[place] == hashes[at]
             np.add.at(counts, (of[at[same]], place[same]), 1)
-        return weighted(counts, self.idf)
+        return weighted(counts, self.idf, np.bincount(of, minlength=len(texts)))
 
     def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cosines and numbers of the ``k`` examples most like each vector.
@@ -91,8 +94,14 @@ class Examples:
         return np.where(vectors.any(1), scores, self.plain), cosines, at
 
 
-def weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    out = np.log1p(counts) * idf
+def weighted(counts: np.ndarray, idf: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """TF-IDF vectors of texts by how often they have each term, and how many words they have at all.
+
+    The words that are no terms count as one more term, which all texts have. So a term that a long text has
+    once by chance weighs less than in a text full of it. Texts without terms get zeros.
+    """
+    others = np.maximum(totals - counts.sum(1), 0) * counts.any(1)
+    out = np.log1p(np.column_stack([counts, others])) * np.append(idf, 1)
     return (out / np.maximum(np.sqrt((out ** 2).sum(1, keepdims=True)), 1e-9)).astype(np.float32)
 
 
@@ -122,7 +131,7 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     ids, y = rows["id"].to_numpy(), rows["label"].to_numpy().astype(np.float64)
     lists = rows["terms"].combine_chunks()
     of = np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy()))
-    flat, counts = lists.flatten().to_numpy().view(np.uint64), rows["counts"].combine_chunks().flatten().to_numpy()
+    flat, flat_counts = lists.flatten().to_numpy().view(np.uint64), rows["counts"].combine_chunks().flatten().to_numpy()
     every, place = np.unique(flat, return_inverse=True)
     with_term, toxic = np.bincount(place, minlength=len(every)), np.bincount(place, y[of], len(every))
     n, n_toxic = max(len(y), 1), y.sum()
@@ -137,9 +146,9 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     column_of = np.full(len(every), -1)
     column_of[kept] = np.arange(len(kept))
     inside = column_of[place] >= 0
-    matrix[of[inside], column_of[place[inside]]] = counts[inside]
+    matrix[of[inside], column_of[place[inside]]] = flat_counts[inside]
     weight = np.array([total.get(v, 0) / max((y == v).sum(), 1) for v in (0, 1)])
-    return Examples(every[kept], idf, ids, y, weight[y.astype(int)], weighted(matrix, idf), k)
+    return Examples(every[kept], idf, ids, y, weight[y.astype(int)], weighted(matrix, idf, np.bincount(of, flat_counts, len(ids))), k)
 
 
 def score_toxicity(docs: DataFrame, examples: Examples, keep: list[str], text: str = "text", evidence: int = 3) -> DataFrame:

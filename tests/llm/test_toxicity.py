@@ -34,9 +34,10 @@ def test_held_out_documents(spark):
 
 def test_nearest_is_exact(spark):
     rng = np.random.default_rng(4)
-    matrix = toxicity.weighted(rng.poisson(0.2, (700, 40)).astype(np.float32), np.ones(40))
+    vectors = lambda n: toxicity.weighted(rng.poisson(0.2, (n, 40)).astype(np.float32), np.ones(40), rng.integers(0, 90, n))
+    matrix = vectors(700)
     examples = toxicity.Examples(np.arange(40, dtype=np.uint64), np.ones(40), np.arange(700), np.zeros(700), np.ones(700), matrix, 9)
-    asked = toxicity.weighted(rng.poisson(0.2, (90, 40)).astype(np.float32), np.ones(40))
+    asked = vectors(90)
     cosines, at = examples.nearest(asked)
     assert np.allclose(cosines, -np.sort(-(asked @ matrix.T), axis=1)[:, :9], atol=1e-5)
     has = at >= 0
@@ -48,3 +49,8 @@ def test_without_examples(spark):
     examples = toxicity.learn(docs, labels.limit(0))
     assert {r.score for r in toxicity.score_toxicity(docs, examples, ["doc_id"]).collect()} == {0.0}
     assert toxicity.score_toxicity(docs.limit(0), examples, ["doc_id"]).count() == 0
+
+
+def test_terms_weigh_less_among_many_other_words():
+    few, many, none = toxicity.weighted(np.array([[2], [2], [0]], np.float32), np.array([3.0]), np.array([4, 4000, 4000]))
+    assert few[0] > many[0] > 0 and not none.any()
