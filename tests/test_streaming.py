@@ -64,3 +64,39 @@ def test_engagement_stream_after_restart_equals_batch_report(spark, scratch):
     want = reports.platform_engagement(kpi_summary(t))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.count() == 1
+
+
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_results_do_not_depend_on_where_batches_are_cut(spark, scratch):
+    from brandpulse.operators import reports
+    from brandpulse.operators.kpi import kpi_summary
+    from brandpulse.operators.loading import accepted_tables
+    from brandpulse.operators.quality import cleaned_tables
+    from tables import build, model
+    # the rows of one loaded_at stand in any order; the last one of day 5 is the first arrival
+    rows = [metric(1, 1, 5, impressions=300, likes=1, loaded=ts(6)), metric(1, 1, 5, impressions=200, likes=2, loaded=ts(6)),
+            metric(1, 1, 5, impressions=100, likes=3, loaded=ts(6)), metric(1, 1, 7, impressions=None, likes=0, loaded=ts(8)),
+            metric(1, 1, 8, impressions=50, likes=0, loaded=ts(9)), metric(1, 1, 8, impressions=40, verified=False, loaded=ts(9))]
+    t = cleaned_tables(accepted_tables(build(spark, **model(budget="1000.00", payment="900.00", metrics=rows))))
+    kpi = kpi_summary(t)
+    alerts = kpi.filter("budget_utilisation_pct > 40 and engagement_rate < 20").select(
+        "collaboration_id", "creator_name", "campaign_name", "platform_name", "metric_date", "budget_utilisation_pct", "engagement_rate")
+    first = first_arrival(spark.createDataFrame(rows, SCHEMA))
+    totals = []
+    for cut, parts in enumerate([[rows], [rows[:1], rows[1:2], rows[2:5], rows[5:]]]):
+        feed, out = f"{scratch}/feed{cut}", f"{scratch}/out{cut}"
+        for i, part in enumerate(parts):
+            _feed(spark, feed, part, str(i))
+        assert _same(feeds.ingest_metrics(_stream(spark, feed), f"{out}/ingest"), first)
+        assert _same(feeds.platform_engagement_stream(_stream(spark, feed), t, f"{out}/report"), reports.platform_engagement(kpi))
+        assert _same(feeds.red_flag_alerts_stream(_stream(spark, feed), t, f"{out}/alerts", max_engagement=20), alerts)
+        totals.append(feeds.daily_platform_totals(_stream(spark, feed), f"{out}/daily").collect())
+    assert totals[0] == totals[1] and [r.total_impressions for r in totals[0]] == [100, None, 40]
+
+
+def test_empty_feed(spark, scratch):
+    _feed(spark, f"{scratch}/feed", [], "a")
+    assert feeds.ingest_metrics(_stream(spark, f"{scratch}/feed"), f"{scratch}/out").count() == 0
