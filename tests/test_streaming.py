@@ -56,6 +56,7 @@ def test_engagement_stream_after_restart_equals_batch_report(spark, scratch):
     from tables import build, model
     rows = FIRST + SECOND + [metric(1, 1, 9, impressions=400, reach=100, likes=37, loaded=ts(12))]
     t = cleaned_tables(accepted_tables(build(spark, **model(metrics=rows))))
+    t = {name: _stored(spark, df, f"{scratch}/tables/{name}") for name, df in t.items()}
     feed = f"{scratch}/feed"
     _feed(spark, feed, FIRST, "a")
     feeds.platform_engagement_stream(_stream(spark, feed), t, f"{scratch}/out")
@@ -66,6 +67,11 @@ def test_engagement_stream_after_restart_equals_batch_report(spark, scratch):
     assert got.count() == 1
 
 
+def _stored(spark, df, path):
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -81,7 +87,8 @@ def test_results_do_not_depend_on_where_batches_are_cut(spark, scratch):
             metric(1, 1, 5, impressions=100, likes=3, loaded=ts(6)), metric(1, 1, 7, impressions=None, likes=0, loaded=ts(8)),
             metric(1, 1, 8, impressions=50, likes=0, loaded=ts(9)), metric(1, 1, 8, impressions=40, verified=False, loaded=ts(9))]
     t = cleaned_tables(accepted_tables(build(spark, **model(budget="1000.00", payment="900.00", metrics=rows))))
-    kpi = kpi_summary(t)
+    t = {name: _stored(spark, df, f"{scratch}/tables/{name}") for name, df in t.items()}
+    kpi = _stored(spark, kpi_summary(t), f"{scratch}/kpi")
     alerts = kpi.filter("budget_utilisation_pct > 40 and engagement_rate < 20").select(
         "collaboration_id", "creator_name", "campaign_name", "platform_name", "metric_date", "budget_utilisation_pct", "engagement_rate")
     first = first_arrival(spark.createDataFrame(rows, SCHEMA))
