@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandpulse.functions import mean
+from brandpulse.operators.kpi import kpi_expressions
 from brandpulse.schema import TABLES
 
 
@@ -93,3 +95,42 @@ def creator_collaboration_counts(creators: DataFrame, collaborations: DataFrame)
             .join(counts, "creator_id", "left")
             .withColumn("collab_count", F.coalesce("collab_count", F.lit(0)).cast("bigint"))
             .orderBy(F.col("creator_name").asc_nulls_last(), "creator_id"))
+
+
+def _shared_names(entity: str, rows: DataFrame, id_col: str, name: str, identifier: str,
+                  children: DataFrame) -> DataFrame:
+    """Rows whose name another row has too, with the number of their ``children``."""
+    rows = rows.select(F.col(id_col).alias("id"), F.col(name).alias("name"), F.col(identifier).alias("identifier"))
+    shared = rows.filter("name is not null").groupBy("name").count().filter("count > 1").select("name")
+    same = (rows.filter("name is not null and identifier is not null").groupBy("name", "identifier").count()
+            .filter("count > 1").select("name", "identifier", F.lit(True).alias("_same")))
+    counts = children.groupBy(F.col(id_col).alias("id")).agg(F.count("*").alias("_children"))
+    return (rows.join(shared, "name", "left_semi").join(same, ["name", "identifier"], "left").join(counts, "id", "left")
+            .select(F.lit(entity).alias("entity"), "id", "name", "identifier",
+                    F.coalesce("_same", F.lit(False)).alias("same_identifier"),
+                    F.coalesce("_children", F.lit(0)).cast("bigint").alias("child_count")))
+
+
+def duplicate_review(t: dict[str, DataFrame]) -> DataFrame:
+    """Creators and companies that share a name, with what tells them apart and how many
+    collaborations or brands hang on each, to decide which are true duplicates."""
+    return _shared_names("creator", t["creators"], "creator_id", "creator_name", "creator_handle", t["collaborations"]) \
+        .unionByName(_shared_names("company", t["parent_companies"], "company_id", "company_name",
+                                   "registration_number", t["brands"]))
+
+
+def creator_platform_mismatch(t: dict[str, DataFrame]) -> DataFrame:
+    """Links of collaborations to platforms that their creator is not active on, with the metric
+    rows behind them. Metric rows are added up only for these links."""
+    link = ["collaboration_id", "platform_id"]
+    links = (t["collaboration_platforms"].select(*link)
+             .join(t["collaborations"].select("collaboration_id", "creator_id"), "collaboration_id")
+             .join(t["creator_platforms"].select("creator_id", "platform_id"), ["creator_id", "platform_id"], "left_anti"))
+    verified = F.col("is_verified")
+    rate = F.when(verified, kpi_expressions()["engagement_rate"])
+    found = t["performance_metrics"].join(links.select(*link), link, "left_semi").groupBy(*link).agg(
+        F.count("*").alias("metric_rows"), F.count_if(verified).alias("verified_rows"),
+        mean(rate, scale_in=2).alias("avg_engagement_rate"))
+    return links.join(found, link, "left").select(
+        *link, "creator_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("metric_rows", "verified_rows")],
+        "avg_engagement_rate")

@@ -299,3 +299,56 @@ def kpi_row_counts(kpi: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("rows"), F.grouping("campaign_goal").alias("_g"))
             .select((F.col("_g") == 1).alias("is_total"), "campaign_goal", "rows")
             .orderBy(F.col("rows").desc()))
+
+
+def _rate_sums() -> list:
+    return [e for c in ("engagement_rate", "ctr")
+            for e in (F.sum(c).alias(f"sum_{c}"), F.count(c).alias(f"n_{c}"))]
+
+
+def competitor_benchmark(kpi: DataFrame) -> DataFrame:
+    """Each brand's engagement and click-through beside those of the other brands of its industry, per goal.
+
+    The competitors' figures are the industry's sums without the brand's own, so brands are never paired.
+    A competitor weighs by its rows. Brands without an industry have no competitors.
+    """
+    own = kpi.groupBy("brand_id", "campaign_goal").agg(
+        F.min("brand_name").alias("brand_name"), F.min("industry").alias("industry"), *_rate_sums())
+    sums = ["sum_engagement_rate", "n_engagement_rate", "sum_ctr", "n_ctr"]
+    every = (own.filter(F.col("industry").isNotNull())
+             .groupBy(F.col("industry").alias("_industry"), F.col("campaign_goal").alias("_goal"))
+             .agg(F.count("*").alias("_brands"), *[F.sum(c).alias(f"all_{c}") for c in sums]))
+    both = own.join(every, (F.col("industry") == F.col("_industry"))
+                    & F.col("campaign_goal").eqNullSafe(F.col("_goal")), "left")
+
+    def others(c: str):
+        return F.col(f"all_{c}") - F.coalesce(F.col(c), F.lit(0))
+
+    def pair(c: str, name: str) -> list:
+        mine = ratio(F.col(f"sum_{c}"), F.col(f"n_{c}"), num_scale=2)
+        theirs = ratio(others(f"sum_{c}"), others(f"n_{c}"), num_scale=2)
+        return [mine.alias(f"avg_{c}"), theirs.alias(f"competitor_{c}"),
+                (mine - theirs).cast("decimal(18,2)").alias(f"{name}_gap")]
+
+    return both.select("brand_id", "campaign_goal", "brand_name", "industry",
+                       F.coalesce(F.col("_brands") - 1, F.lit(0)).cast("bigint").alias("competitor_count"),
+                       *pair("engagement_rate", "engagement"), *pair("ctr", "ctr"))
+
+
+def product_performance(kpi: DataFrame, campaigns: DataFrame, products: DataFrame) -> DataFrame:
+    """Engagement, click-through, impressions and revenue of each product that a brand promotes.
+
+    A brand's campaigns without a product form one row with a NULL product. KPI rows are added up per
+    campaign before campaigns and products are joined.
+    """
+    per_campaign = kpi.groupBy("brand_id", "campaign_id").agg(
+        *_rate_sums(), F.sum("impressions").alias("impressions"), F.sum("revenue_generated").alias("revenue"))
+    rows = per_campaign.join(campaigns.select("campaign_id", "product_id"), "campaign_id")
+    found = rows.groupBy("brand_id", "product_id").agg(
+        F.count("*").alias("campaign_count"),
+        *[ratio(F.sum(f"sum_{c}"), F.sum(f"n_{c}"), num_scale=2).alias(f"avg_{c}") for c in ("engagement_rate", "ctr")],
+        F.sum("impressions").cast("bigint").alias("total_impressions"),
+        F.sum("revenue").cast("decimal(22,2)").alias("total_revenue"))
+    return found.join(products.select("product_id", "product_name"), "product_id", "left").select(
+        "brand_id", "product_id", "product_name", "campaign_count", "avg_engagement_rate", "avg_ctr",
+        "total_impressions", "total_revenue")

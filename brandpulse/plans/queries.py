@@ -145,6 +145,14 @@ def creator_collaboration_counts(spark: SparkSession, tables_dir: str) -> DataFr
     return investigate.creator_collaboration_counts(t["creators"], t["collaborations"])
 
 
+def duplicate_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return investigate.duplicate_review(_raw(spark, tables_dir))
+
+
+def creator_platform_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return investigate.creator_platform_mismatch(stored_clean_model(spark, tables_dir))
+
+
 # Business rules.
 def score_lead_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.score_lead_quality(stored_clean_model(spark, tables_dir))
@@ -202,6 +210,14 @@ red_flag_creators = _report(reports.red_flag_creators)
 kpi_preview = _report(reports.kpi_preview)
 kpi_row_counts = _report(reports.kpi_row_counts)
 
+competitor_benchmark = _report(reports.competitor_benchmark)
+
+
+def product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = stored_clean_model(spark, tables_dir)
+    return reports.product_performance(stored_kpi(spark, tables_dir), t["campaigns"], t["products"])
+
+
 # Dashboard tables and estimates over the KPI table.
 red_flag_tiers = _report(dashboard.red_flag_tiers)
 goal_scorecard = _report(dashboard.goal_scorecard)
