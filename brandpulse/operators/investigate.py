@@ -23,16 +23,20 @@ def table_row_counts(t: dict[str, DataFrame]) -> DataFrame:
 def lineage_sample(t: dict[str, DataFrame], n: int = 10) -> DataFrame:
     """The first ``n`` metric rows joined to collaboration, campaign, brand,
     company, creator and platform, by metric key (no bridge join, no
-    eligibility filter). A distributed top-k: each task keeps its first
-    ``n`` rows."""
-    rows = (t["performance_metrics"].select("collaboration_id", "platform_id", "metric_date",
-                                            "impressions", "likes")
-            .join(t["collaborations"].select("collaboration_id", "campaign_id", "creator_id"),
-                  "collaboration_id")
-            .join(t["campaigns"].select("campaign_id", "brand_id", "campaign_name"), "campaign_id")
-            .join(t["brands"].select("brand_id", "company_id", "brand_name"), "brand_id")
-            .join(t["parent_companies"].select("company_id", "company_name"), "company_id")
-            .join(t["creators"].select("creator_id", "creator_name"), "creator_id")
+    eligibility filter).
+
+    The first ``n`` rows belong to the first ``n`` collaborations that have
+    any, so only those collaborations' rows are joined.
+    """
+    metrics = t["performance_metrics"].select("collaboration_id", "platform_id", "metric_date", "impressions", "likes")
+    first = (metrics.select("collaboration_id").distinct()
+             .join(t["collaborations"].select("collaboration_id", "campaign_id", "creator_id"), "collaboration_id")
+             .join(t["campaigns"].select("campaign_id", "brand_id", "campaign_name"), "campaign_id")
+             .join(t["brands"].select("brand_id", "company_id", "brand_name"), "brand_id")
+             .join(t["parent_companies"].select("company_id", "company_name"), "company_id")
+             .join(t["creators"].select("creator_id", "creator_name"), "creator_id")
+             .orderBy("collaboration_id").limit(n))
+    rows = (metrics.join(F.broadcast(first), "collaboration_id")
             .join(t["platforms"].select("platform_id", "platform_name"), "platform_id"))
     order = ["collaboration_id", "platform_id", "metric_date", "impressions", "likes",
              "company_name", "brand_name", "campaign_name", "creator_name"]

@@ -2,8 +2,8 @@
 
 Join plan, chosen for a fact table far larger than every dimension:
 
-1. Enrich collaborations with creator, campaign, brand and company. The
-   eligibility rule on creators (name and niche present) is applied to the
+1. Join companies to brands and these to campaigns, then enrich collaborations
+   with the result and with creators, one shuffle for each. The eligibility rule on creators (name and niche present) is applied to the
    creators scan, so it filters before the joins.
 2. Attach each collaboration's platform links (bridge + platform name).
    This yields one row per (collaboration_id, platform_id): the dimension.
@@ -90,18 +90,16 @@ def collaboration_dimension(t: dict[str, DataFrame]) -> DataFrame:
     creators = (t["creators"]
                 .filter(F.col("creator_name").isNotNull() & F.col("niche").isNotNull())
                 .select("creator_id", "creator_name", "niche", "follower_count"))
+    companies = t["parent_companies"].select("company_id", "company_name")
+    brands = t["brands"].select("brand_id", "brand_name", "company_id", "industry").join(companies, "company_id")
     campaigns = t["campaigns"].select(
         "campaign_id", "brand_id", "campaign_name", "campaign_type", "campaign_goal",
-        "start_date", "end_date", "budget")
-    brands = t["brands"].select("brand_id", "brand_name", "company_id", "industry")
-    companies = t["parent_companies"].select("company_id", "company_name")
+        "start_date", "end_date", "budget").join(brands, "brand_id")
     return (t["collaborations"]
             .select("collaboration_id", "campaign_id", "creator_id", "content_type",
                     "payment_amount")
             .join(creators, "creator_id")
-            .join(campaigns, "campaign_id")
-            .join(brands, "brand_id")
-            .join(companies, "company_id"))
+            .join(campaigns, "campaign_id"))
 
 
 def link_dimension(t: dict[str, DataFrame]) -> DataFrame:

@@ -142,46 +142,43 @@ def _settle_metrics(raw: DataFrame, parents: dict[str, DataFrame], check_referen
     collaboration's keys repeat, it holds at most one row per platform and
     date when it reaches the join.
     """
-    cols = _raw_cols("performance_metrics")
     rules = required_rules("performance_metrics") + row_rules("performance_metrics")
-    tagged = raw.withColumn("_rules", failed_rules(rules))
-    passed = tagged.filter(F.size("_rules") == 0).select(*cols)
-    pre_rejected = (tagged.filter(F.size("_rules") > 0)
-                    .select(*cols, F.col("_rules").alias("rules")))
-    winners = first_arrival(passed)
-    accepted = winners
-    orphans = None
+    accepted = first_arrival(raw.filter(F.size(failed_rules(rules)) == 0))
     if check_references:
-        collabs = parents["collaborations"].select("collaboration_id")
-        platforms = parents["platforms"].select("platform_id")
-        accepted = (winners.join(collabs, "collaboration_id", "left_semi")
-                    .join(platforms, "platform_id", "left_semi").select(*cols))
-        # Distinct pairs without a parent: a small table that tags the
-        # rejected rows (all repeats included) without a full-fact outer join.
-        pairs = passed.select("collaboration_id", "platform_id").distinct()
-        no_collab = pairs.join(collabs, "collaboration_id", "left_anti") \
-            .select("collaboration_id", "platform_id",
-                    F.lit("foreign_key:collaboration_id").alias("rule"))
-        no_platform = pairs.join(platforms, "platform_id", "left_anti") \
-            .select("collaboration_id", "platform_id",
-                    F.lit("foreign_key:platform_id").alias("rule"))
-        bad_pairs = (no_collab.unionByName(no_platform)
-                     .groupBy("collaboration_id", "platform_id")
-                     .agg(F.array_sort(F.collect_list("rule")).alias("rules")))
-        orphans = passed.join(bad_pairs, ["collaboration_id", "platform_id"]).select(*cols, "rules")
-        valid = passed.join(bad_pairs, ["collaboration_id", "platform_id"], "left_anti")
-    else:
-        valid = passed
-    losers = (valid.join(winners.select(*METRIC_KEY, F.struct(*cols).alias("_win")),
-                         list(METRIC_KEY))
-              .filter(~F.struct(*cols).eqNullSafe(F.col("_win")))
-              .select(*cols).distinct()
-              .withColumn("rules", F.array(F.lit("first_arrival"))))
-    rejected = pre_rejected.unionByName(losers)
-    if orphans is not None:
-        rejected = rejected.unionByName(orphans)
-    rejected = rejected.withColumn("key", key_string(*METRIC_KEY))
-    return Settled(accepted.select(*stored_columns("performance_metrics")), rejected)
+        accepted = (accepted.join(parents["collaborations"].select("collaboration_id"), "collaboration_id", "left_semi")
+                    .join(parents["platforms"].select("platform_id"), "platform_id", "left_semi"))
+    accepted = accepted.select(*stored_columns("performance_metrics"))
+    return Settled(accepted, superseded_once(metrics_not_stored(raw, accepted, parents)))
+
+
+def metrics_not_stored(raw: DataFrame, stored: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Raw metric rows that differ from the row stored under their key, with
+    ``rules`` and ``key``: broken row rules, else missing parents, else
+    ``first_arrival``.
+
+    One pass over the raw rows and one join with the stored ones. Only the
+    rows left over meet the parent tables.
+    """
+    cols = _raw_cols("performance_metrics")
+    own = failed_rules(required_rules("performance_metrics") + row_rules("performance_metrics"))
+    winners = stored.select(*METRIC_KEY, F.struct(*cols).alias("_win"))
+    left = (raw.withColumn("_own", own).join(winners, list(METRIC_KEY), "left")
+            .filter((F.size("_own") > 0) | ~F.struct(*cols).eqNullSafe(F.col("_win"))))
+    missing = []
+    for column, parent in (("collaboration_id", "collaborations"), ("platform_id", "platforms")):
+        known = f"_known_{column}"
+        left = left.join(parents[parent].select(column, F.lit(True).alias(known)), column, "left")
+        missing.append((f"foreign_key:{column}", F.col(known).isNull()))
+    orphan = failed_rules(missing)
+    rules = (F.when(F.size("_own") > 0, F.col("_own")).when(F.size(orphan) > 0, orphan)
+             .otherwise(F.array(F.lit("first_arrival"))))
+    return left.select(*cols, rules.alias("rules"), key_string(*METRIC_KEY).alias("key"))
+
+
+def superseded_once(rejected: DataFrame) -> DataFrame:
+    """Identical rows that lost to an earlier arrival are rejected once; all others stay as they are."""
+    lost = F.array_contains("rules", "first_arrival")
+    return rejected.filter(~lost).unionByName(rejected.filter(lost).distinct())
 
 
 def accepted_tables(raw: dict[str, DataFrame], check_metric_references: bool = True) -> dict[str, DataFrame]:

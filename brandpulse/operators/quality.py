@@ -41,6 +41,9 @@ CASED_COLUMNS: tuple[tuple[str, str], ...] = (
 )
 
 
+Rules = dict[str, list[tuple[str, Column]]]  # per table: what is counted, and where it holds
+
+
 def _counts(table: str, df: DataFrame, rules: list[tuple[str, Column]],
             name_col: str, value_col: str, with_table: bool = True) -> DataFrame:
     """One aggregate pass computing ``count_if`` of each rule, unpivoted."""
@@ -55,10 +58,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _null_rules(spec) -> Rules:
+    return {tbl: [(c, F.col(c).isNull()) for c in cols] for tbl, cols in spec}
+
+
 def _null_counts(t: dict[str, DataFrame], spec) -> DataFrame:
-    return _union([_counts(tbl, t[tbl], [(c, F.col(c).isNull()) for c in cols],
-                           "column_name", "null_count")
-                   for tbl, cols in spec])
+    return _union([_counts(tbl, t[tbl], rules, "column_name", "null_count") for tbl, rules in _null_rules(spec).items()])
 
 
 def unexpected_nulls(t: dict[str, DataFrame]) -> DataFrame:
@@ -116,16 +121,16 @@ def metric_restatements(metrics: DataFrame) -> DataFrame:
     return found.select(*key, "deliveries", *columns)
 
 
+def _casing_rules() -> Rules:
+    rules: Rules = {}
+    for tbl, c in CASED_COLUMNS:
+        rules.setdefault(tbl, []).append((c, F.col(c).isNotNull() & (F.col(c) != title_case(F.col(c)))))
+    return rules
+
+
 def normalize_casing(t: dict[str, DataFrame]) -> DataFrame:
     """Per label column, the rows whose non-NULL value differs from its title case."""
-    frames = []
-    for tbl in dict.fromkeys(x for x, _ in CASED_COLUMNS):
-        cols = [c for x, c in CASED_COLUMNS if x == tbl]
-        frames.append(_counts(tbl, t[tbl],
-                              [(c, F.col(c).isNotNull() & (F.col(c) != title_case(F.col(c))))
-                               for c in cols],
-                              "column_name", "values_fixed"))
-    return _union(frames)
+    return _union([_counts(tbl, t[tbl], rules, "column_name", "values_fixed") for tbl, rules in _casing_rules().items()])
 
 
 def normalize_casing_tables(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -137,58 +142,66 @@ def normalize_casing_tables(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
-def numeric_ranges(t: dict[str, DataFrame]) -> DataFrame:
-    """Counts of out-of-range values for 14 measures (NULL is never bad).
-
-    Pass collaborations after :func:`impute_payments`.
-    """
+def _numeric_rules() -> Rules:
     def not_positive(c):
         return (c, F.col(c) <= 0)
 
     def negative(c):
         return (c, F.col(c) < 0)
 
-    pm = [not_positive("impressions")] + [negative(c) for c in (
-        "unique_reach", "clicks", "likes", "shares", "comments", "leads", "conversions",
-        "revenue_generated")] + [("lead_quality_score",
-                                  (F.col("lead_quality_score") < 0) | (F.col("lead_quality_score") > 100))]
-    specs = [
-        ("campaigns", [not_positive("budget")]),
-        ("collaborations", [not_positive("payment_amount")]),
-        ("performance_metrics", pm),
-        ("creators", [negative("follower_count"), negative("post_count")]),
-    ]
-    return _union([_counts(tbl, t[tbl], rules, "column_name", "violations")
-                   for tbl, rules in specs])
+    score = F.col("lead_quality_score")
+    return {
+        "campaigns": [not_positive("budget")],
+        "collaborations": [not_positive("payment_amount")],
+        "performance_metrics": [not_positive("impressions")] + [negative(c) for c in (
+            "unique_reach", "clicks", "likes", "shares", "comments", "leads", "conversions",
+            "revenue_generated")] + [("lead_quality_score", (score < 0) | (score > 100))],
+        "creators": [negative("follower_count"), negative("post_count")],
+    }
 
 
-def cross_column_checks(metrics: DataFrame) -> DataFrame:
-    """Metric rows where clicks, reach or likes exceed impressions."""
+def numeric_ranges(t: dict[str, DataFrame]) -> DataFrame:
+    """Counts of out-of-range values for 14 measures (NULL is never bad).
+
+    Pass collaborations after :func:`impute_payments`.
+    """
+    return _union([_counts(tbl, t[tbl], rules, "column_name", "violations") for tbl, rules in _numeric_rules().items()])
+
+
+def _cross_column_rules() -> Rules:
     imp = F.col("impressions")
-    return _counts("performance_metrics", metrics, [
+    return {"performance_metrics": [
         ("clicks_gt_impressions", F.col("clicks") > imp),
         ("reach_gt_impressions", F.col("unique_reach") > imp),
-        ("likes_gt_impressions", F.col("likes") > imp),
-    ], "rule", "violations", with_table=False)
+        ("likes_gt_impressions", F.col("likes") > imp)]}
+
+
+def cross_column_checks(metrics: DataFrame) -> DataFrame:
+    """Metric rows where clicks, reach or likes exceed impressions."""
+    [(table, rules)] = _cross_column_rules().items()
+    return _counts(table, metrics, rules, "rule", "violations", with_table=False)
 
 
 DEFAULT_LO = dt.date(2022, 1, 1)
 DEFAULT_HI = dt.date(2025, 12, 31)
 
 
+def _date_rules(lo: dt.date = DEFAULT_LO, hi: dt.date = DEFAULT_HI) -> Rules:
+    return {
+        "campaigns": [("end_before_start", F.col("end_date") < F.col("start_date")),
+                      ("start_before_lo", F.col("start_date") < F.lit(lo)),
+                      ("end_after_hi", F.col("end_date") > F.lit(hi))],
+        "performance_metrics": [("metric_before_lo", F.col("metric_date") < F.lit(lo)),
+                                ("metric_after_hi", F.col("metric_date") > F.lit(hi))],
+    }
+
+
 def date_ranges(campaigns: DataFrame, metrics: DataFrame,
                 lo: dt.date = DEFAULT_LO, hi: dt.date = DEFAULT_HI) -> DataFrame:
     """Reversed campaign dates and dates outside [lo, hi]; bounds are inside."""
-    c = _counts("campaigns", campaigns, [
-        ("end_before_start", F.col("end_date") < F.col("start_date")),
-        ("start_before_lo", F.col("start_date") < F.lit(lo)),
-        ("end_after_hi", F.col("end_date") > F.lit(hi)),
-    ], "rule", "violations", with_table=False)
-    m = _counts("performance_metrics", metrics, [
-        ("metric_before_lo", F.col("metric_date") < F.lit(lo)),
-        ("metric_after_hi", F.col("metric_date") > F.lit(hi)),
-    ], "rule", "violations", with_table=False)
-    return c.unionByName(m)
+    t = {"campaigns": campaigns, "performance_metrics": metrics}
+    return _union([_counts(tbl, t[tbl], rules, "rule", "violations", with_table=False)
+                   for tbl, rules in _date_rules(lo, hi).items()])
 
 
 def metrics_outside_window(metrics: DataFrame, collaborations: DataFrame,
@@ -255,11 +268,6 @@ def duplicate_keys(t: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def drop_raw_columns(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Remove raw-only columns (handles, registration numbers) if present."""
-    return {n: df.drop(*RAW_ONLY_COLUMNS.get(n, ())) for n, df in t.items()}
-
-
 def clean_table(name: str, df: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
     """One table repaired: payments imputed (collaborations, using
     ``t["campaigns"]``), label columns title-cased, raw-only columns dropped."""
@@ -284,48 +292,44 @@ SUMMARY_COLUMNS = ("unexpected_nulls", "payments_imputed", "incomplete_creators"
 
 def check_report(t: dict[str, DataFrame]) -> DataFrame:
     """Every check as ``(check, table_name, item, n)`` rows, the per-rule report
-    that the cleaning summary totals."""
-    imputed = dict(t)
-    imputed["collaborations"] = impute_payments(t["collaborations"], t["campaigns"])
+    that the cleaning summary totals. All of a table's counts come from one
+    aggregate over it; only checks that compare rows or tables add to that."""
+    name, niche = F.col("creator_name").isNull(), F.col("niche").isNull()
+    numeric = _numeric_rules()
+    payments = {"collaborations": numeric.pop("collaborations")}
+    counted: list[tuple[str, Rules]] = [
+        ("unexpected_nulls", _null_rules(UNEXPECTED_NULL_COLUMNS)),
+        ("expected_nulls", _null_rules(EXPECTED_NULL_COLUMNS)),
+        ("payments_imputed", {"collaborations": [("payment_amount", F.col("payment_amount").isNull())]}),
+        ("incomplete_creators", {"creators": [
+            ("missing_name_only", name & ~niche), ("missing_niche_only", ~name & niche), ("missing_both", name & niche)]}),
+        ("range_issues", numeric), ("range_issues", _cross_column_rules()), ("date_issues", _date_rules()),
+        ("text_fixes", _casing_rules()),
+        ("unverified_rows", {"performance_metrics": [("is_verified", ~F.col("is_verified"))]}),
+    ]
 
-    def rows(check: str, df: DataFrame, table: Column, item: Column, n: Column) -> DataFrame:
-        return df.select(F.lit(check).alias("check"), table.cast("string").alias("table_name"),
-                         item.cast("string").alias("item"), n.cast("bigint").alias("n"))
+    def count_all(df: DataFrame, table: str, checks: list[tuple[str, Rules]]) -> DataFrame:
+        rules = [(check, item, cond) for check, by_table in checks for item, cond in by_table.get(table, ())]
+        totals = df.agg(*[F.count_if(cond).alias(f"n{i}") for i, (_, _, cond) in enumerate(rules)])
+        return totals.select(F.inline(F.array(*[
+            F.struct(F.lit(check).alias("check"), F.lit(table).alias("table_name"), F.lit(item).alias("item"),
+                     F.col(f"n{i}").alias("n")) for i, (check, item, _) in enumerate(rules)])))
 
-    none = F.lit(None).cast("string")
-    comp = creator_completeness(t["creators"]).unpivot(
-        [], ["missing_name_only", "missing_niche_only", "missing_both"], "item", "n")
+    def rows(check: str, table: str | Column, df: DataFrame, item: str | Column, n: str | Column) -> DataFrame:
+        return df.select(F.lit(check).alias("check"), F.lit(table).alias("table_name"), F.lit(item).alias("item"),
+                         F.lit(n).cast("bigint").alias("n"))
+
+    tables = dict.fromkeys(tbl for _, by_table in counted for tbl in by_table)
     lone = creators_without_platform(t["creators"], t["creator_platforms"])
-    window = metrics_outside_window(t["performance_metrics"], t["collaborations"],
-                                    t["campaigns"]).unpivot([], ["before_start", "after_end"],
-                                                            "item", "n")
-    ver = verification_status(t["performance_metrics"])
-    payments = t["collaborations"].agg(F.count_if(F.col("payment_amount").isNull()).alias("n"))
-    dups = duplicate_keys(t)
-    parts = [
-        rows("unexpected_nulls", unexpected_nulls(t), F.col("table_name"), F.col("column_name"),
-             F.col("null_count")),
-        rows("expected_nulls", expected_nulls(t), F.col("table_name"), F.col("column_name"),
-             F.col("null_count")),
-        rows("payments_imputed", payments, F.lit("collaborations"), F.lit("payment_amount"),
-             F.col("n")),
-        rows("incomplete_creators", comp, F.lit("creators"), F.col("item"), F.col("n")),
-        rows("incomplete_creators", lone, F.lit("creators"), F.lit("creators_without_platform"),
-             F.col("creators_without_platform")),
-        rows("duplicate_groups", dups, F.col("table_name"), F.col("key"), F.lit(1)),
-        rows("range_issues", numeric_ranges(imputed), F.col("table_name"), F.col("column_name"),
-             F.col("violations")),
-        rows("range_issues", cross_column_checks(t["performance_metrics"]),
-             F.lit("performance_metrics"), F.col("rule"), F.col("violations")),
-        rows("date_issues", date_ranges(t["campaigns"], t["performance_metrics"]), none,
-             F.col("rule"), F.col("violations")),
-        rows("date_issues", window, F.lit("performance_metrics"), F.col("item"), F.col("n")),
-        rows("text_fixes", normalize_casing(t), F.col("table_name"), F.col("column_name"),
-             F.col("values_fixed")),
-        rows("unverified_rows", ver, F.lit("performance_metrics"), F.lit("is_verified"),
-             F.col("unverified_rows")),
-    ]
-    return _union(parts)
+    window = metrics_outside_window(t["performance_metrics"], t["collaborations"], t["campaigns"])
+    return _union([
+        *[count_all(t[tbl], tbl, counted) for tbl in tables],
+        count_all(impute_payments(t["collaborations"], t["campaigns"]), "collaborations", [("range_issues", payments)]),
+        rows("incomplete_creators", "creators", lone, "creators_without_platform", F.col("creators_without_platform")),
+        rows("duplicate_groups", F.col("table_name"), duplicate_keys(t), F.col("key"), 1),
+        rows("date_issues", "performance_metrics", window.unpivot([], ["before_start", "after_end"], "item", "n"),
+             F.col("item"), F.col("n")),
+    ])
 
 
 def summarize_checks(report: DataFrame) -> DataFrame:

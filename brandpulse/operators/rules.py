@@ -27,20 +27,21 @@ def score_lead_quality(t: dict[str, DataFrame], adjustment: int | Column = 0) ->
     ``min(100, match + engagement + adjustment)``: match is 30 when the
     brand's industry suits the creator's niche, engagement is
     ``min(50, floor(200 · interactions / impressions))`` (0 without positive
-    impressions).
+    impressions). The collaborations are scored first, so metric rows are
+    joined once.
     """
     spark = t["performance_metrics"].sparkSession
     fit = spark.createDataFrame(
         [(n, i) for n, inds in NICHE_INDUSTRIES.items() for i in inds],
         "niche string, industry string").withColumn("_match", F.lit(30))
-    m = (t["performance_metrics"]
-         .join(t["collaborations"].select("collaboration_id", "campaign_id", "creator_id"),
-               "collaboration_id")
-         .join(t["campaigns"].select("campaign_id", "brand_id", "campaign_goal"), "campaign_id")
-         .filter(F.col("campaign_goal") == "Lead Generation")
-         .join(t["brands"].select("brand_id", "industry"), "brand_id")
-         .join(t["creators"].select("creator_id", "niche"), "creator_id"))
-    m = m.join(F.broadcast(fit), ["niche", "industry"], "left")
+    campaigns = (t["campaigns"].filter(F.col("campaign_goal") == "Lead Generation").select("campaign_id", "brand_id")
+                 .join(t["brands"].select("brand_id", "industry"), "brand_id"))
+    collaborations = (t["collaborations"].select("collaboration_id", "campaign_id", "creator_id")
+                      .join(campaigns, "campaign_id")
+                      .join(t["creators"].select("creator_id", "niche"), "creator_id")
+                      .join(F.broadcast(fit), ["niche", "industry"], "left")
+                      .select("collaboration_id", "_match"))
+    m = t["performance_metrics"].join(collaborations, "collaboration_id")
     inter = (F.coalesce(F.col("likes").cast("bigint"), F.lit(0))
              + F.coalesce(F.col("comments").cast("bigint"), F.lit(0))
              + F.coalesce(F.col("shares").cast("bigint"), F.lit(0)))

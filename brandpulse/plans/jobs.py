@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.operators import dashboard, quality, reports, validation
 from brandpulse.operators.investigate import table_row_counts
 from brandpulse.operators.kpi import KPI_COLUMNS, kpi_summary
-from brandpulse.operators.loading import first_arrival, settle_table
+from brandpulse.operators.loading import (first_arrival, metrics_not_stored, settle_table,
+                                          superseded_once)
+from brandpulse.operators.ranks import number_rows
 from brandpulse.operators.validation import failed_rules, required_rules, row_rules
 from brandpulse.schema import PRIMARY_KEYS, SCHEMAS, TABLES
 from brandpulse.sources.csv_export import write_csv
@@ -41,8 +43,13 @@ def load_raw_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = Non
     for name in TABLES:
         settled = settle_table(name, raw[name], stored)
         loaded = _write_counted(settled.accepted, table_path(f"{out}/stored", name))
-        rejected = _write_counted(settled.rejected, table_path(f"{out}/quarantine", name))
         stored[name] = read_stored_table(spark, f"{out}/stored", name)
+        refused = settled.rejected
+        if name == "performance_metrics":
+            # told apart from what was stored, so that the winners are not sought twice
+            metrics_not_stored(raw[name], stored[name], stored).write.parquet(f"{out}/refused_metrics")
+            refused = superseded_once(spark.read.parquet(f"{out}/refused_metrics"))
+        rejected = _write_counted(refused, table_path(f"{out}/quarantine", name))
         counts.append((name, loaded, rejected))
     read = table_row_counts(raw)
     return (spark.createDataFrame(counts, "table_name string, rows_loaded bigint, rows_rejected bigint")
@@ -211,35 +218,13 @@ def merge_first_arrival(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def assign_ids(batch: DataFrame, id_col: str, start_after: DataFrame | int,
                order_by: list[str]) -> DataFrame:
-    """Give ``batch`` rows increasing ids above ``start_after`` in sort order.
-
-    No global sort in one task: the batch is range-partitioned on the sort
-    key, sorted and written, and each written range numbers its own rows.
-    The ranges' row counts (one row per range) give their offsets. Rows equal
-    in every sort column are spread by the hash of their other columns and
-    their place in the batch, and get their ids in that order.
-    """
-    spark = batch.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    order = [F.col(c).asc_nulls_first() for c in order_by] + [F.col("_hash"), F.col("_place")]
-    placed = (batch.withColumn("_hash", F.xxhash64(*batch.columns))
-              .withColumn("_place", F.monotonically_increasing_id()))
-    path = new_location(spark, "numbered")
-    (placed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-     .withColumn("_row", F.monotonically_increasing_id()).drop("_hash", "_place").write.parquet(path))
-    # the row number's upper bits are its range, the lower 33 its place there
-    numbered = (spark.read.parquet(path).withColumn("_part", F.shiftright("_row", 33))
-                .withColumn("_local", F.col("_row").bitwiseAND((1 << 33) - 1) + 1))
-    sizes = numbered.groupBy("_part").agg(F.count("*").alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).drop("_n")
+    """Give ``batch`` rows increasing ids above ``start_after`` in sort order
+    (see :func:`brandpulse.operators.ranks.number_rows`)."""
     if isinstance(start_after, DataFrame):
         base = start_after.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint")).first()[0]
     else:
         base = int(start_after)
-    return (numbered.join(F.broadcast(offsets), "_part")
-            .withColumn(id_col, (F.lit(base) + F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_part", "_local", "_offset", "_row"))
+    return number_rows(batch, order_by, id_col).withColumn(id_col, (F.col(id_col) + base).cast("bigint"))
 
 
 def register_new_entities(spark: SparkSession, raw_dir: str, max_stored_id: int = 500,

@@ -75,11 +75,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder under the shared folder."""
     return f"{shared_dir(spark)}/brandpulse/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to a new folder. The folder must not exist yet."""
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)

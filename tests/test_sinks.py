@@ -1,4 +1,6 @@
+import csv
 import datetime as dt
+import glob
 from collections import Counter
 from decimal import Decimal
 
@@ -22,10 +24,27 @@ def test_csv_round_trip_with_awkward_text(spark, scratch):
     back = read_csv(spark, f"{scratch}/c", SCHEMAS["parent_companies"])
     want = Counter(rows[:2] + [(3, None, dt.date(1999, 12, 31), "é")])
     assert Counter(tuple(r) for r in back.collect()) == want
-    raw = b"".join(open(p, "rb").read() for p in sorted(__import__("glob").glob(f"{scratch}/c/part-*")))
+    raw = b"".join(open(p, "rb").read() for p in sorted(glob.glob(f"{scratch}/c/part-*")))
     assert b"\r\n" in raw and b'"Smith, Jones & ""Co"""' in raw
 
 
+def test_csv_keeps_line_breaks_for_other_readers(spark, scratch):
+    # Made-up names with every kind of line break.
+    names = ["line\nbreak", "line\r\nbreak", "line\rbreak", 'a "b"\n', "plain"]
+    df = spark.createDataFrame([(i, n, None, None) for i, n in enumerate(names)], SCHEMAS["parent_companies"])
+    write_csv(df, f"{scratch}/c")
+    write_csv(df.limit(0), f"{scratch}/empty")
+    header = ["company_id", "company_name", "founding_date", "registration_number"]
+    got = []
+    for part in glob.glob(f"{scratch}/c/part-*"):
+        with open(part, newline="", encoding="utf-8") as f:
+            lines = list(csv.reader(f))
+        assert lines[:1] in ([], [header])  # a task without rows leaves an empty file
+        got += lines[1:]
+    assert sorted(got) == [[str(i), n, "", ""] for i, n in enumerate(names)]
+    assert "".join(open(p).read() for p in glob.glob(f"{scratch}/empty/part-*")).strip() == ",".join(header)
+
+
 def test_metric_csv_round_trip(spark, scratch):
     m = raw_tables(spark, data_dir("odd"), ("performance_metrics",))["performance_metrics"]
     n = write_csv(m, f"{scratch}/m")
