@@ -292,6 +292,16 @@ def build_dims(spark: SparkSession, raw: dict[str, DataFrame], out: str) -> None
         cleaned[name] = spark.read.parquet(table_path(f"{out}/cleaned", name))
 
 
+def recalibrate_red_flags(spark: SparkSession, kpi: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Every collaboration's red-flag tier by cut-offs taken from the KPI table, beside its
+    published tier. The four cut-offs are written to ``<out>/cut_offs``."""
+    out = out_dir or new_location(spark, "red-flags")
+    dashboard.collaboration_risk(kpi).write.parquet(f"{out}/risk")
+    rows, cut_offs = dashboard.recalibrated_tiers(spark.read.parquet(f"{out}/risk"))
+    cut_offs.write.parquet(f"{out}/cut_offs")
+    return rows
+
+
 DASHBOARD_TABLES = ("red_flag_tiers", "red_flag_thresholds", "goal_scorecard",
                     "executive_overview", "creator_tier_performance", "platform_engagement",
                     "yearly_performance")

@@ -232,6 +232,10 @@ def red_flag_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.red_flag_thresholds(dashboard.red_flag_tiers(stored_kpi(spark, tables_dir)))
 
 
+def recalibrate_red_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.recalibrate_red_flags(spark, stored_kpi(spark, tables_dir))
+
+
 def approx_red_flag_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.approx_red_flag_thresholds(
         dashboard.red_flag_tiers(stored_kpi(spark, tables_dir)))

@@ -1,3 +1,5 @@
+from decimal import Decimal
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -50,3 +52,14 @@ def test_engagement_quantiles_within_two_percent(spark):
         for q, col in ((0.5, "engagement_p50"), (0.9, "engagement_p90")):
             exact = vals[int(np.ceil(q * len(vals))) - 1]
             assert abs(r[col] - exact) <= 0.02 * abs(exact)
+
+
+def test_tiers_by_cut_offs_from_the_data(spark):
+    rows = [(i, 1, 1, Decimal(10 * i), Decimal(6 - i), 1, Decimal(6 - i)) for i in range(1, 6)]
+    risk = spark.createDataFrame(rows, """collaboration_id long, creator_id long, campaign_id long,
+        max_budget_utilisation decimal(18,2), engagement_sum decimal(28,2), engagement_n long, avg_engagement_rate decimal(18,2)""")
+    tiers, cut_offs = dashboard.recalibrated_tiers(risk)
+    assert [float(v) for v in cut_offs.first()] == [46, 40, 2, 3]
+    got = {r.collaboration_id: (r.data_tier, r.published_tier) for r in tiers.collect()}
+    assert got == {1: ("No Flag", "No Flag"), 2: ("No Flag", "No Flag"), 3: ("No Flag", "Medium Risk"),
+                   4: ("No Flag", "Medium Risk"), 5: ("High Risk", "High Risk")}
