@@ -24,3 +24,19 @@ def test_empty_tables(spark):
     templates = spark.createDataFrame(TEMPLATES, "licence string, text string")
     assert [tuple(r) for r in licences.find_licences(files, templates.limit(0)).collect()] == [("a", None, None, None)]
     assert licences.find_licences(files.limit(0), templates).count() == 0
+
+
+def test_headers_and_whole_texts(spark):
+    grant = "Permission to copy, change and sell this program is granted to everyone\nwho keeps this notice. There is no warranty\nof any kind, and its authors are not liable for damages."
+    templates = spark.createDataFrame([("Open", grant), ("Apache", "Licensed under the Apache License, Version 2.0."), ("None given", "All rights reserved.")], "licence string, text string")
+    filler = "\n".join(f"value{i} = compute{i}(input{i})" for i in range(200))
+    comment = "\n".join(f"# {line}" for line in grant.replace(". ", ", ").split("\n"))
+    files = {
+        "a/LICENSE": f"Example licence\n\n{grant.replace('. ', ', ')}\n\nAll rights reserved.\n", "a/b.py": filler, "c.py": f"#!/bin/sh\n{comment}\n{filler}", "d.c": f"/* {grant.replace('. ', ', ')} */\n{filler}",
+        "e.py": f'{filler}\nLicensed under the Apache License, Version 2.0 (the "License");', "f.py": f"{filler}\nThe end. Licensed under the Apache\nLicense, Version 2.0.\nmore", "g.py": filler,
+    }
+    out = licences.find_licences(spark.createDataFrame(list(files.items()), "path string, text string"), templates).collect()
+    assert {r.path: (r.licence, r.found_in) for r in out} == {
+        "a/LICENSE": ("Open", "a/LICENSE"), "a/b.py": ("Open", "a"), "c.py": ("Open", "c.py"), "d.c": ("Open", "d.c"),
+        "e.py": ("Apache", "e.py"), "f.py": ("Apache", "f.py"), "g.py": (None, None),
+    }
