@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandpulse.llm import byte_pairs, contamination, language_model, lines, near_copies, passages, toxicity, vector_search
+from brandpulse.llm import (byte_pairs, contamination, filter_audit, language_model, lines, manifest, near_copies, passages, toxicity,
+                            vector_search)
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +73,27 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     learned = language_model.learn(docs.where(~held_out))
     return language_model.score_texts(docs, learned).withColumnRenamed("id", "doc_id").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(learned.vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def audited_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source, step by step in all their orders."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    failures = filter_audit.text_failures(F.coalesce("text", F.lit("")))
+    marks = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("id")) \
+        .agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    profiled = filter_audit.profiles(docs, failures).join(marks, "id", "left")
+    return filter_audit.audit(profiled, "ABCDE", copies="E", marks=["good", "toxic"]) \
+        .select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+
+
+def sealed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in the dataset's hash tree. A fifth of them are changed after sealing, to show that their proofs then fail."""
+    docs = read(spark, tables_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = [F.translate("text", capitals, capitals.lower()) if f == "text" else F.col(f) for f in fields]
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, manifest.leaf(*changed))
+    sealed = manifest.seal(docs, fields, {"doc_id": F.col("doc_id"), "tampered": tampered})
+    folded = manifest.fold(F.col("path"), F.coalesce("row.tampered", "leaf"))
+    return sealed.select("row.doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")).cast("binary"), 256).alias("proof_sha256"), folded.alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
