@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandpulse.llm import (byte_pairs, contamination, filter_audit, language_model, lines, manifest, near_copies, passages, toxicity,
-                            vector_search)
+from brandpulse.llm import (byte_pairs, contamination, copied_bytes, filter_audit, language_model, lines, manifest, near_copies, passages,
+                            toxicity, vector_search)
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,6 +86,12 @@ def audited_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
 
 
+def copied_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's bytes, without those in strings of 400 bytes that occur anywhere else."""
+    return copied_bytes.drop_copied_bytes(read(spark, tables_dir, "documents"), ["doc_id"]) \
+        .select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def sealed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's place in the dataset's hash tree. A fifth of them are changed after sealing, to show that their proofs then fail."""
     docs = read(spark, tables_dir, "documents")
