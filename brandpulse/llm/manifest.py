@@ -16,6 +16,7 @@ from brandpulse.operators.ranks import number_rows
 RUN = 16
 BLOCK = RUN * RUN
 DIGITS = 64
+SHARES = 64
 PATH = "array<struct<left: string, right: string>>"
 
 
@@ -97,8 +98,11 @@ def seal(docs: DataFrame, fields: list[str], keep: dict[str, Column], group: str
     leaves = docs.select(F.coalesce(F.concat(F.lit("="), column(group).cast("string")), F.lit("")).alias("tree"), column(doc_id).alias("id"),
                          leaf(*[column(f) for f in fields]).alias("digest"), F.struct(*[c.alias(n) for n, c in keep.items()]).alias("row"))
     numbered = number_rows(stored(leaves, "leaves"), ["tree", "id", "digest"], "number")
-    trees = numbered.groupBy("tree").agg(F.min("number").alias("first"), F.count("*").alias("n"))
-    layers = grow(numbered.join(trees, "tree").select("tree", (F.col("number") - F.col("first")).alias("place"), "n", "digest", "row"))
+    # a group may hold most rows, so each group's line is repeated for as many shares of them
+    share = F.sequence(F.lit(0), F.lit(SHARES - 1))
+    trees = numbered.groupBy("tree").agg(F.min("number").alias("first"), F.count("*").alias("n")).withColumn("share", F.explode(share))
+    dealt = numbered.withColumn("share", F.pmod("number", F.lit(SHARES)).cast("int"))
+    layers = grow(dealt.join(trees, ["tree", "share"]).select("tree", (F.col("number") - F.col("first")).alias("place"), "n", "digest", "row"))
 
     tops = number_rows(layers[-1].select("tree", F.col("top").alias("digest")), ["tree"], "number")
     n = tops.count()
