@@ -115,7 +115,8 @@ def drop_copied_bytes(docs: DataFrame, keep: list[str], doc_id: str = "doc_id",
 
     def compare(batches):
         for table in whole_groups(batches, ["minimiser", "bucket"]):
-            yield from compared(table.combine_chunks(), width)
+            for part in portions(table.combine_chunks()):
+                yield from compared(part, width)
 
     keys = ["minimiser", "bucket"]
     judged = stored(packed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "id long, copy int, lo int, hi int, open boolean, a long, b long"), "compared")
@@ -143,6 +144,15 @@ def drop_copied_bytes(docs: DataFrame, keep: list[str], doc_id: str = "doc_id",
     return out.withColumn("row", F.col("row.row"))
 
 
+def portions(table: pa.Table, size: int = 1 << 19):
+    """Parts of a table with about ``size`` bytes of strings, each of whole buckets."""
+    buckets = breaks(table["minimiser"].to_numpy(), table["bucket"].to_numpy())
+    upto = np.cumsum(pc.binary_length(table["string"]).to_numpy())[np.append(buckets[1:], table.num_rows) - 1]
+    at = np.append(buckets[np.concatenate(([0], np.flatnonzero(np.diff(upto // size)) + 1))], table.num_rows)
+    for lo, hi in zip(at[:-1].tolist(), at[1:].tolist()):
+        yield table.slice(lo, hi - lo).combine_chunks()
+
+
 def compared(table: pa.Table, width: int):
     """Spans whose windows occur more than once in their bucket, for pieces that are alone of their kind.
 
