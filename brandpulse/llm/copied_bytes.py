@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandpulse.llm.passages import least_of, runs
@@ -13,6 +15,7 @@ from brandpulse.llm.suffixes import breaks, common_with_previous, ranges, suffix
 from brandpulse.llm.texts import OF_BYTES, OF_WORDS, OF_WORDS_TOO, column, groups, map_texts, stored, whole_groups
 
 KEY = ["id", "copy"]
+TASK_STRINGS = 8192
 
 
 class Joined:
@@ -55,6 +58,22 @@ def pieces(texts: list[bytes], width: int, seed: int) -> tuple[np.ndarray, ...]:
     return of, starts - t.first[of], ends - starts + 1, least[starts], OF_WORDS.spans(t.values, starts, ends + width), times > 1
 
 
+def repeated(marks: DataFrame) -> DataFrame:
+    """Pieces that may hold repeated windows: those with a minimiser that is found elsewhere too.
+
+    Of each: ``alone`` if no other piece equals it, ``stands`` for one of each kind, and ``kinds``, the number of different pieces
+    with its minimiser; 0 if they need no comparison.
+    """
+    place = F.xxhash64(*KEY, "at")
+    kinds = marks.groupBy("minimiser", "hashed").agg(F.sum("copies").alias("of_kind"), F.max("again").alias("again"), F.min(place).alias("first"))
+    shared = kinds.groupBy("minimiser").agg(F.count("*").alias("kinds"), F.min("of_kind").alias("fewest"), F.max("again").alias("again"), F.sum("of_kind").alias("total")) \
+        .where("total > 1 or again") \
+        .select("minimiser", F.when((F.col("fewest") == 1) & ((F.col("kinds") > 1) | F.col("again")), F.col("kinds")).otherwise(0).alias("kinds"))
+    return stored(marks.drop("again", "copies").join(kinds.drop("again").join(shared, "minimiser"), ["minimiser", "hashed"])
+                  .withColumn("alone", F.col("of_kind") == 1).withColumn("stands", place == F.col("first")).drop("hashed", "of_kind", "first")
+                  .where("not alone or kinds > 0"), "repeated-pieces")
+
+
 def drop_copied_bytes(docs: DataFrame, keep: list[str], doc_id: str = "doc_id", text: str = "text", width: int = 400,
                       seed: int = 200, bucket_strings: int = 256) -> DataFrame:
     """Remove each byte covered by a string of ``width`` bytes that also starts anywhere else in the corpus.
@@ -62,10 +81,10 @@ def drop_copied_bytes(docs: DataFrame, keep: list[str], doc_id: str = "doc_id",
     Texts are taken as UTF-8, and strings lie within one document. They are all judged on the input;
     other places in the same document count, overlapping ones too.
 
-    Consecutive windows with one minimiser travel as one piece. Equal pieces are counted first: those with several
-    copies are removed as a whole, and one of them stands for all. The pieces of a minimiser then meet in a bucket,
-    whose suffix array brings equal windows together. A minimiser with more than ``bucket_strings``
-    different pieces is dealt over several buckets; there, one window of each kind meets those of the other buckets.
+    Consecutive windows with one minimiser, a string of ``seed`` bytes, travel as one piece. Equal pieces are counted first:
+    those with several copies are removed as a whole, and one of them stands for all. The pieces of a minimiser then meet in a
+    bucket, whose suffix array brings equal windows together. Where more than ``bucket_strings`` different pieces have
+    one minimiser, they are cut anew by longer minimisers, which fewer of them share, until none are left.
 
     Returns the struct ``row`` with the columns of ``keep``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and
     ``kept`` (the other bytes; cuts may fall inside a character). A null text is empty. ``doc_id`` is an integer;
@@ -75,28 +94,26 @@ def drop_copied_bytes(docs: DataFrame, keep: list[str], doc_id: str = "doc_id",
     given = docs.select(F.struct(*[column(c) for c in keep]).alias("row"), F.coalesce(column(doc_id).cast("long"), F.lit(0)).alias("id"),
                         F.hash(whole).alias("copy"), whole.cast("binary").alias("text"))
 
-    def mark(batches):
-        for batch in batches:
-            for part in groups(batch, lambda b: pc.binary_length(b["text"])):
-                of, at, n, least, hashed, again = pieces(part["text"].to_pylist(), width, seed)
-                if len(of):
-                    own = pa.array(of)
-                    yield pa.RecordBatch.from_arrays(
-                        [part["id"].take(own), part["copy"].take(own), pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32)),
-                         pa.array(least.view(np.int64)), pa.array(hashed.view(np.int64)), pa.array(again)],
-                        [*KEY, "at", "n", "minimiser", "hashed", "again"])
-
-    marks = stored(given.select(*KEY, "text").mapInArrow(mark, "id long, copy int, at int, n int, minimiser long, hashed long, again boolean"), "pieces")
-    kinds = marks.groupBy("minimiser", "hashed").agg(F.count("*").alias("copies"), F.max("again").alias("again"), F.min(F.xxhash64(*KEY, "at")).alias("stands"))
-    alone = F.col("copies") == 1
-    shared = kinds.groupBy("minimiser").agg(F.count("*").alias("kinds"), F.max(alone).alias("open"), F.max("again").alias("again"), F.sum("copies").alias("total")) \
-        .where("total > 1 or again") \
-        .select("minimiser", F.when(F.col("open") & ((F.col("kinds") > 1) | F.col("again")), F.ceil(F.col("kinds") / bucket_strings)).otherwise(0).cast("int").alias("buckets"))
-    found = stored(marks.drop("again").join(kinds.drop("again").join(shared, "minimiser"), ["minimiser", "hashed"])
-                   .select(*KEY, "at", "n", "minimiser", "buckets", alone.alias("alone"), (F.xxhash64(*KEY, "at") == F.col("stands")).alias("stands"))
-                   .where("not alone or buckets > 0"), "repeated-pieces")
-
-    wanted = found.where("stands and buckets > 0").groupBy(*KEY).agg(F.collect_list(F.struct("at", "n", "minimiser", "buckets", "alone")).alias("runs"))
+    def marked(strings: DataFrame, seed: int, cut: bool) -> DataFrame:
+        """The pieces of strings that start ``at`` a place of their document; with ``cut`` also their bytes."""
+        def mark(batches):
+            for batch in batches:
+                for part in groups(batch, lambda b: pc.binary_length(b["string"])):
+                    texts = part["string"].to_pylist()
+                    of, at, n, least, hashed, again = pieces(texts, width, seed)
+                    if len(of):
+                        own = pa.array(of)
+                        made = {"id": part["id"].take(own), "copy": part["copy"].take(own), "copies": part["copies"].take(own),
+                                "at": pa.array((at + part["at"].to_numpy()[of]).astype(np.int32)), "n": pa.array(n.astype(np.int32)),
+                                "minimiser": pa.array(least.view(np.int64)), "hashed": pa.array(hashed.view(np.int64)), "again": pa.array(again)}
+                        if cut:
+                            made["string"] = pa.array([texts[i][a:b] for i, a, b in zip(of.tolist(), at.tolist(), (at + n + width - 1).tolist())], pa.binary())
+                        yield pa.RecordBatch.from_pydict(made)
+
+        return stored(strings.mapInArrow(mark, "id long, copy int, copies int, at int, n int, minimiser long, hashed long, again boolean" + ", string binary" * cut), "pieces")
+
+    found = repeated(marked(given.select(*KEY, F.lit(1).alias("copies"), F.lit(0).alias("at"), F.col("text").alias("string")), seed, cut=False))
+    wanted = found.where("stands and kinds > 0").groupBy(*KEY).agg(F.collect_list(F.struct("at", "n", "minimiser", "kinds", "alone")).alias("runs"))
 
     def cut(batches):
         for batch in batches:
@@ -106,24 +123,29 @@ def drop_copied_bytes(docs: DataFrame, keep: list[str], doc_id: str = "doc_id",
                 lo, n = flat.field("at").to_numpy(), flat.field("n").to_numpy()
                 texts = part["text"].to_pylist()
                 strings = [texts[i][s:e] for i, s, e in zip(of.to_pylist(), lo.tolist(), (lo + n + width - 1).tolist())]
-                yield pa.RecordBatch.from_arrays([part["id"].take(of), part["copy"].take(of), *[flat.field(c) for c in ("at", "minimiser", "buckets", "alone")],
-                                                  pa.array(strings, pa.binary())], [*KEY, "at", "minimiser", "buckets", "alone", "string"])
-
-    # joined as below, with the same columns, so that texts are shuffled once
-    packed = given.join(wanted, KEY, "left").mapInArrow(cut, "id long, copy int, at int, minimiser long, buckets int, alone boolean, string binary") \
-        .withColumn("bucket", F.pmod(F.xxhash64(*KEY, "at"), F.col("buckets")).cast("int"))
+                yield pa.RecordBatch.from_arrays([part["id"].take(of), part["copy"].take(of), *[flat.field(c) for c in ("at", "minimiser", "kinds", "alone")],
+                                                  pa.array(strings, pa.binary())], [*KEY, "at", "minimiser", "kinds", "alone", "string"])
 
     def compare(batches):
-        for table in whole_groups(batches, ["minimiser", "bucket"]):
+        for table in whole_groups(batches, ["minimiser"]):
             for part in portions(table.combine_chunks()):
                 yield from compared(part, width)
 
-    keys = ["minimiser", "bucket"]
-    judged = stored(packed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "id long, copy int, lo int, hi int, open boolean, a long, b long"), "compared")
-    elsewhere = judged.where("a is not null").withColumn("n", F.count("*").over(Window.partitionBy("a", "b"))).where("open and n > 1")
-    spans = found.where("not alone").select(*KEY, F.col("at").alias("lo"), (F.col("at") + F.col("n") + width - 1).alias("hi")) \
-        .union(judged.where("a is null").select(*KEY, "lo", "hi")).union(elsewhere.select(*KEY, "lo", "hi")) \
-        .groupBy(*KEY).agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
+    # joined as below, with the same columns, so that texts are shuffled once
+    strings = stored(given.join(wanted, KEY, "left").mapInArrow(cut, "id long, copy int, at int, minimiser long, kinds long, alone boolean, string binary"), "strings")
+    spans = []
+    while True:
+        spans.append(found.where("not alone").select(*KEY, F.col("at").alias("lo"), (F.col("at") + F.col("n") + width - 1).alias("hi")))
+        few = strings.where(F.col("kinds") <= bucket_strings)
+        tasks = few.count() // TASK_STRINGS + 1
+        spans.append(stored(few.repartition(tasks, "minimiser").sortWithinPartitions("minimiser").mapInArrow(compare, "id long, copy int, lo int, hi int"), "compared"))
+        many = strings.where(F.col("kinds") > bucket_strings)
+        if many.isEmpty():
+            break
+        seed = (seed + width + 1) // 2
+        found = repeated(marked(many.select(*KEY, F.when(F.col("alone"), 1).otherwise(2).alias("copies"), "at", "string"), seed, cut=True))
+        strings = found.where("stands and kinds > 0").select(*strings.columns)
+    spans = reduce(DataFrame.union, spans).groupBy(*KEY).agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
 
     def work(texts, batch):
         removed, count, kept = [], [], []
@@ -145,8 +167,8 @@ def drop_copied_bytes(docs: DataFrame, keep: list[str], doc_id: str = "doc_id",
 
 
 def portions(table: pa.Table, size: int = 1 << 19):
-    """Parts of a table with about ``size`` bytes of strings, each of whole buckets."""
-    buckets = breaks(table["minimiser"].to_numpy(), table["bucket"].to_numpy())
+    """Parts of a table with about ``size`` bytes of strings, each with all strings of its minimisers."""
+    buckets = breaks(table["minimiser"].to_numpy())
     upto = np.cumsum(pc.binary_length(table["string"]).to_numpy())[np.append(buckets[1:], table.num_rows) - 1]
     at = np.append(buckets[np.concatenate(([0], np.flatnonzero(np.diff(upto // size)) + 1))], table.num_rows)
     for lo, hi in zip(at[:-1].tolist(), at[1:].tolist()):
@@ -154,17 +176,12 @@ def portions(table: pa.Table, size: int = 1 << 19):
 
 
 def compared(table: pa.Table, width: int):
-    """Spans whose windows occur more than once in their bucket, for pieces that are alone of their kind.
-
-    Where a minimiser has several buckets, also one window of each kind with two hashes, ``open`` if nothing equal
-    is known yet.
-    """
+    """Spans whose windows occur more than once under their minimiser, for pieces that are alone of their kind."""
     strings = table["string"].to_pylist()
-    n = len(strings)
-    buckets = breaks(table["minimiser"].to_numpy(), table["bucket"].to_numpy())
+    buckets = breaks(table["minimiser"].to_numpy())
     t = Joined(strings)
     # every string ends with a symbol of its own, the last of a bucket with the least
-    in_bucket = np.diff(np.append(buckets, n))
+    in_bucket = np.diff(np.append(buckets, len(strings)))
     ends = np.cumsum([len(s) + 1 for s in strings]) - 1
     symbols = t.values.astype(np.int64) + int(in_bucket.max())
     symbols[ends] = np.repeat(in_bucket, in_bucket) - 1 - ranges(np.zeros(len(buckets), np.int64), in_bucket)
@@ -172,25 +189,14 @@ def compared(table: pa.Table, width: int):
     order = suffix_array(symbols, first)
     shared = common_with_previous(symbols, order)[order]
     shared[first[:-1]] = 0
-    starts = np.flatnonzero(shared < width)
-    sizes = np.diff(np.append(starts, len(order)))
+    sizes = np.diff(np.append(np.flatnonzero(shared < width), len(order)))
     repeated = np.empty(len(order), bool)
     repeated[order] = np.repeat(sizes > 1, sizes)
-    alone = table["alone"].to_numpy()[t.text_of]
-
-    def rows(lo, hi, more):
-        of = pa.array(t.text_of[lo])
-        place = table["at"].to_numpy()[t.text_of[lo]] - t.first[t.text_of[lo]]
-        return pa.RecordBatch.from_arrays([table["id"].take(of).combine_chunks(), table["copy"].take(of).combine_chunks(), pa.array((lo + place).astype(np.int32)),
-                                           pa.array((hi + place + width).astype(np.int32)), *more], [*KEY, "lo", "hi", "open", "a", "b"])
-
-    hit = np.flatnonzero(repeated & alone)
+    hit = np.flatnonzero(repeated & table["alone"].to_numpy()[t.text_of])
     if len(hit):
-        lo, hi = runs(hit, np.concatenate(([True], t.text_of[hit[1:]] != t.text_of[hit[:-1]])))
-        yield rows(lo, hi, [pa.nulls(len(lo), pa.bool_()), pa.nulls(len(lo), pa.int64()), pa.nulls(len(lo), pa.int64())])
-    one = np.zeros(len(order), bool)
-    one[order[starts]] = True
-    one = np.flatnonzero(one & (t.room >= width) & (table["buckets"].to_numpy() > 1)[t.text_of])
-    if len(one):
-        hashes = [pa.array(h.spans(t.values, one, one + width).view(np.int64)) for h in (OF_WORDS, OF_WORDS_TOO)]
-        yield rows(one, one, [pa.array((alone & ~repeated)[one]), *hashes])
+        of = t.text_of[hit]
+        lo, hi = runs(hit, np.concatenate(([True], of[1:] != of[:-1])))
+        of = t.text_of[lo]
+        place = table["at"].to_numpy()[of] - t.first[of]
+        yield pa.RecordBatch.from_pydict({**{k: pa.array(table[k].to_numpy()[of]) for k in KEY}, "lo": pa.array((lo + place).astype(np.int32)),
+                                          "hi": pa.array((hi + place + width).astype(np.int32))})
