@@ -26,8 +26,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brandpulse.functions import ratio
+from brandpulse.schema import SCHEMAS
 
 KPI_COLUMNS: tuple[str, ...] = (
     "collaboration_id", "creator_id", "campaign_id", "brand_id", "company_id",
@@ -43,6 +45,10 @@ KPI_COLUMNS: tuple[str, ...] = (
 
 KPI_NAMES: tuple[str, ...] = KPI_COLUMNS[33:]
 
+_TYPES = {f.name: f.dataType for schema in SCHEMAS.values() for f in schema.fields} \
+    | {"campaign_duration_days": T.IntegerType()} | dict.fromkeys(KPI_NAMES, T.DecimalType(18, 2))
+KPI_SCHEMA = T.StructType([T.StructField(c, _TYPES[c]) for c in KPI_COLUMNS])
+
 
 def _r(num: Column, den: Column, **kw) -> Column:
     # Per-row operands are bounded by their column types, so bigint suffices.

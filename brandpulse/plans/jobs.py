@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from brandpulse.operators import dashboard, quality, reports, validation
 from brandpulse.operators.investigate import table_row_counts
-from brandpulse.operators.kpi import KPI_COLUMNS, kpi_summary
+from brandpulse.operators.kpi import KPI_COLUMNS, KPI_SCHEMA, kpi_summary
 from brandpulse.operators.loading import (first_arrival, metrics_not_stored, settle_table,
                                           superseded_once)
 from brandpulse.operators.ranks import number_rows
-from brandpulse.operators.validation import failed_rules, required_rules, row_rules
+from brandpulse.plans import published
 from brandpulse.schema import PRIMARY_KEYS, SCHEMAS, TABLES
 from brandpulse.sources.csv_export import write_csv
 from brandpulse.sources.tables import (new_location, raw_tables, read_stored_table,
@@ -36,8 +36,11 @@ def load_raw_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = Non
     table; the remainder of the rows read are collapsed identical repeats.
     Rerunning into a new folder gives the same stored tables.
     """
-    out = out_dir or new_location(spark, "load")
-    raw = raw_tables(spark, raw_dir)
+    return load_tables(spark, raw_tables(spark, raw_dir), out_dir or new_location(spark, "load"))
+
+
+def load_tables(spark: SparkSession, raw: dict[str, DataFrame], out: str) -> DataFrame:
+    """:func:`load_raw_tables` for ten given tables."""
     stored: dict[str, DataFrame] = {}
     counts = []
     for name in TABLES:
@@ -126,6 +129,12 @@ def build_kpi_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = No
     rejected-row tables and load counts.
     """
     out = out_dir or new_location(spark, "build")
+    write_kpi(kpi_summary(build_cleaned_tables(spark, raw_dir, out, quarantine)), f"{out}/kpi_summary")
+    return out
+
+
+def build_cleaned_tables(spark: SparkSession, raw_dir: str, out: str, quarantine: bool = True) -> dict[str, DataFrame]:
+    """Load and clean the raw tables into ``<out>/cleaned``."""
     if quarantine:
         load_raw_tables(spark, raw_dir, out)
         stored = read_stored(spark, f"{out}/stored")
@@ -133,9 +142,7 @@ def build_kpi_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = No
             df.write.mode("errorifexists").parquet(table_path(f"{out}/cleaned", name))
     else:
         build_dims(spark, raw_tables(spark, raw_dir), out)
-    cleaned = {n: spark.read.parquet(table_path(f"{out}/cleaned", n)) for n in TABLES}
-    write_kpi(kpi_summary(cleaned), f"{out}/kpi_summary")
-    return out
+    return {n: spark.read.parquet(table_path(f"{out}/cleaned", n)) for n in TABLES}
 
 
 def write_kpi(kpi: DataFrame, path: str) -> None:
@@ -145,22 +152,22 @@ def write_kpi(kpi: DataFrame, path: str) -> None:
     No shuffle is added for the layout: each task sorts its own rows and
     writes at most one file per goal. Hash-partitioning on the layout columns
     instead would leave only a few hundred distinct keys to spread the whole
-    table over, whatever its size.
+    table over, whatever its size. The partitions are a copy of the goal, because a
+    partition cannot tell an empty name from none.
     """
-    (kpi.sortWithinPartitions("campaign_goal", "platform_name", "niche")
+    (kpi.withColumn("goal", F.col("campaign_goal")).sortWithinPartitions("goal", "platform_name", "niche")
      .write.mode("errorifexists").option("maxRecordsPerFile", 5_000_000)
-     .partitionBy("campaign_goal").parquet(path))
+     .partitionBy("goal").parquet(path))
 
 
 def read_kpi(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored KPI table with its 44 columns in their defined order; it may hold no rows."""
-    empty = {n: spark.createDataFrame([], SCHEMAS[n]) for n in TABLES}
-    return spark.read.schema(kpi_summary(empty).schema).parquet(path).select(*KPI_COLUMNS)
+    return spark.read.schema(KPI_SCHEMA).parquet(path).select(*KPI_COLUMNS)
 
 
-def build_kpi_summary(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and store the KPI table; return it as read back."""
-    return read_kpi(spark, f"{build_kpi_tables(spark, raw_dir, out_dir)}/kpi_summary")
+def build_kpi_summary(spark: SparkSession, raw_dir: str, out_dir: str | None = None, name: str = "kpi_summary") -> DataFrame:
+    """Build the KPI table and publish it under a fixed name, in place of the build before; return it as read back."""
+    return published.publish_kpi(spark, build_cleaned_tables(spark, raw_dir, out_dir or new_location(spark, "build")), name)
 
 
 def export_tables_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -174,7 +181,7 @@ def export_tables_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
 def export_kpi_csv(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the KPI table and export its 44 columns, in order, as CSV."""
     out = out_dir or new_location(spark, "kpi-csv")
-    kpi = build_kpi_summary(spark, raw_dir, f"{out}/build")
+    kpi = read_kpi(spark, f"{build_kpi_tables(spark, raw_dir, f'{out}/build')}/kpi_summary")
     n = write_csv(kpi, f"{out}/kpi_summary_csv")
     return spark.createDataFrame([(n,)], "row_count bigint")
 
@@ -243,38 +250,45 @@ def register_new_entities(spark: SparkSession, raw_dir: str, max_stored_id: int
     return new
 
 
-def incremental_kpi_refresh(spark: SparkSession, raw_dir: str,
-                            cutoff: dt.datetime = DEFAULT_CUTOFF,
-                            out_dir: str | None = None) -> DataFrame:
-    """Bring a stored KPI table up to date with the metric rows loaded at or
-    after ``cutoff``, without rebuilding it.
-
-    Setup: the stored metric and KPI tables are built from rows loaded
-    before the cutoff. Refresh: the batch is settled on its own (row rules,
-    first arrival), keys already in the stored *metric* table are dropped
-    (their first arrival is stored, whether or not it made the KPI table),
-    and only the remaining rows are joined to the dimensions and appended.
-    The new rows go to a folder of their own, and the refreshed table is the
-    stored folder plus that delta, so readers see the old table or the whole
-    new one.
+def model_before(spark: SparkSession, raw: dict[str, DataFrame], cutoff: dt.datetime, out: str) -> dict[str, DataFrame]:
+    """The cleaned tables as they were before the metric rows loaded at or after ``cutoff``."""
+    metrics = raw["performance_metrics"].filter(F.col("loaded_at") < F.lit(cutoff).cast("timestamp"))
+    build_dims(spark, raw | {"performance_metrics": metrics}, out)
+    return {n: spark.read.parquet(table_path(f"{out}/cleaned", n)) for n in TABLES}
+
+
+def publish_kpi_table(spark: SparkSession, raw_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF, name: str = "kpi_summary") -> DataFrame:
+    """Replace the published KPI table by a build over all metric rows, and report what its readers see change.
+
+    The build that it replaces is first made from the metric rows loaded before ``cutoff``. Returns the rows
+    and impressions of each goal before and after; NULL is a goal of its own.
     """
-    out = out_dir or new_location(spark, "incremental")
-    cut = F.lit(cutoff).cast("timestamp")
+    out = new_location(spark, "publish")
     raw = raw_tables(spark, raw_dir)
-    before = dict(raw)
-    before["performance_metrics"] = raw["performance_metrics"].filter(F.col("loaded_at") < cut)
-    build_dims(spark, before, f"{out}/base")
-    dims = {n: spark.read.parquet(table_path(f"{out}/base/cleaned", n)) for n in TABLES}
-    write_kpi(kpi_summary(dims), f"{out}/kpi/base")
-    key = list(PRIMARY_KEYS["performance_metrics"])
-    batch = raw["performance_metrics"].filter(F.col("loaded_at") >= cut)
-    rules = required_rules("performance_metrics") + row_rules("performance_metrics")
-    batch = first_arrival(batch.filter(F.size(failed_rules(rules)) == 0))
-    fresh = batch.join(dims["performance_metrics"].select(*key), key, "left_anti")
-    delta_tables = dict(dims)
-    delta_tables["performance_metrics"] = fresh
-    write_kpi(kpi_summary(delta_tables), f"{out}/kpi/delta-1")
-    return read_kpi(spark, f"{out}/kpi/base").unionByName(read_kpi(spark, f"{out}/kpi/delta-1"))
+    tables = model_before(spark, raw, cutoff, out)
+
+    def seen(kpi: DataFrame, when: str) -> DataFrame:
+        totals = kpi.groupBy("campaign_goal").agg(F.count("*").alias(f"rows_{when}"), F.sum("impressions").alias(f"impressions_{when}"))
+        totals.write.parquet(f"{out}/{when}")
+        return spark.read.schema(totals.schema).parquet(f"{out}/{when}")
+
+    before = seen(published.publish_kpi(spark, tables, name), "before")
+    metrics = settle_table("performance_metrics", raw["performance_metrics"], tables).accepted
+    metrics.write.parquet(f"{out}/all_metrics")
+    after = seen(published.publish_kpi(spark, tables | {"performance_metrics": spark.read.parquet(f"{out}/all_metrics")}, name), "after")
+    columns = ("rows_before", "rows_after", "impressions_before", "impressions_after")
+    return before.unionByName(after, allowMissingColumns=True).groupBy("campaign_goal").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns])
+
+
+def incremental_kpi_refresh(spark: SparkSession, raw_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
+                            out_dir: str | None = None, name: str = "kpi_summary") -> DataFrame:
+    """Publish the KPI table as it was before ``cutoff``, then bring it up to date with the
+    metric rows loaded since (:func:`brandpulse.plans.published.refresh_kpi`)."""
+    raw = raw_tables(spark, raw_dir)
+    tables = model_before(spark, raw, cutoff, out_dir or new_location(spark, "incremental"))
+    published.publish_kpi(spark, tables, name)
+    batch = raw["performance_metrics"].filter(F.col("loaded_at") >= F.lit(cutoff).cast("timestamp"))
+    return published.refresh_kpi(spark, tables, batch, name)
 
 
 def build_dims(spark: SparkSession, raw: dict[str, DataFrame], out: str) -> None:
@@ -323,19 +337,18 @@ def refresh_dashboard_tables(spark: SparkSession, raw_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Write the seven dashboard tables from one KPI build; report row counts.
 
-    The red-flag tiers are written first and the thresholds derived from
-    the written table. Each table goes to a new folder, replacing the
-    previous refresh as a whole.
+    Each table is published under its name, in place of the one from the refresh before
+    (:func:`brandpulse.plans.published.publish`). The red-flag tiers come first, and the thresholds are
+    derived from them as published.
     """
     out = out_dir or new_location(spark, "dashboard")
-    kpi = build_kpi_summary(spark, raw_dir, f"{out}/build")
-    dashboard.red_flag_tiers(kpi).write.parquet(f"{out}/tables/red_flag_tiers")
-    tiers_df = spark.read.parquet(f"{out}/tables/red_flag_tiers")
+    kpi = read_kpi(spark, f"{build_kpi_tables(spark, raw_dir, f'{out}/build')}/kpi_summary")
+    published.publish(dashboard.red_flag_tiers(kpi), "red_flag_tiers")
     counts = []
-    for name, df in dashboard_tables(kpi, tiers_df).items():
+    for name, df in dashboard_tables(kpi, spark.table("red_flag_tiers")).items():
         if name != "red_flag_tiers":
-            df.write.parquet(f"{out}/tables/{name}")
-        counts.append((name, spark.read.parquet(f"{out}/tables/{name}").count()))
+            published.publish(df, name)
+        counts.append((name, spark.table(name).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

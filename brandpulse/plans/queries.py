@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brandpulse.operators import dashboard, investigate, quality, reports, rules, validation
+from brandpulse.operators import dashboard, investigate, pacing, quality, recommend, reports, rules, validation
 from brandpulse.plans import jobs
 from brandpulse.plans.model import stored_clean_model, stored_kpi
-from brandpulse.sources.tables import raw_tables
+from brandpulse.sources.tables import raw_tables, table_path
 
 # Jobs that write tables.
 load_raw_tables = jobs.load_raw_tables
@@ -27,6 +27,7 @@ merge_metric_batch = jobs.merge_metric_batch
 normalize_casing = jobs.normalize_casing
 register_new_entities = jobs.register_new_entities
 incremental_kpi_refresh = jobs.incremental_kpi_refresh
+publish_kpi_table = jobs.publish_kpi_table
 nightly_refresh = jobs.nightly_refresh
 refresh_dashboard_tables = jobs.refresh_dashboard_tables
 validate_constraints = jobs.validate_constraints
@@ -218,6 +219,15 @@ def product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.product_performance(stored_kpi(spark, tables_dir), t["campaigns"], t["products"])
 
 
+def recommend_creators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recommend.recommend_creators(stored_kpi(spark, tables_dir), stored_clean_model(spark, tables_dir))
+
+
+def campaign_pacing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    targets, payments = (spark.read.parquet(table_path(tables_dir, n)) for n in ("campaign_targets", "payments"))
+    return pacing.campaign_pacing(stored_clean_model(spark, tables_dir), targets, payments)
+
+
 # Dashboard tables and estimates over the KPI table.
 red_flag_tiers = _report(dashboard.red_flag_tiers)
 goal_scorecard = _report(dashboard.goal_scorecard)

@@ -93,6 +93,9 @@ NOT_NULL: dict[str, tuple[str, ...]] = {
     "performance_metrics": ("metric_date",),
 }
 
+# Values of columns that a delivery may leave out.
+DEFAULTS: dict[str, dict[str, object]] = {"performance_metrics": {"is_verified": True}}
+
 # Declared VARCHAR lengths, in characters.
 MAX_LENGTHS: dict[str, tuple[tuple[str, int], ...]] = {
     "platforms": (("platform_name", 50),),

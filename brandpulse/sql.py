@@ -211,6 +211,14 @@ ROAS_TIER = _tier("roas", [("< 1", "1. Loss (<1x)"), ("< 2", "2. Break Even (1x-
                   "5. Exceptional (10x+)")
 
 
+# Industries that suit a creator's niche.
+FITTING = {
+    "Beauty": ("Beauty", "Health", "Fashion"), "Fitness": ("Fitness", "Health", "Food & Beverage"), "Gaming": ("Gaming", "Tech"),
+    "Food": ("Food & Beverage", "Health"), "Travel": ("Travel", "Fashion", "Food & Beverage"), "Fashion": ("Fashion", "Beauty"),
+    "Tech": ("Tech", "Gaming"), "Lifestyle": ("Beauty", "Fashion", "Health", "Food & Beverage"),
+}
+
+
 def reference_sql() -> dict[str, str]:
     k = with_kpi
     q = {
@@ -335,6 +343,38 @@ def reference_sql() -> dict[str, str]:
             platform_name, metric_date, budget_utilisation_pct, engagement_rate from kpi
             where budget_utilisation_pct > 40 and engagement_rate < 9.75"""),
     }
+    q["publish_kpi_table"] = f"""with {STORED}, {CLEANED},
+        early as (select * exclude (rn) from (select *, row_number() over (
+          partition by collaboration_id, platform_id, metric_date
+          order by loaded_at, {', '.join(c + ' nulls first' for c in _KEY_ORDER)}) as rn
+          from m0 where loaded_at < timestamptz '2024-07-01 00:00:00+00') where rn = 1),
+        {_kpi_select('metrics_s')}, {_kpi_select('early').replace('kpi_base', 'early_base').replace('kpi as', 'early_kpi as')}
+        select campaign_goal, sum(b) as rows_before, sum(a) as rows_after, coalesce(sum(b * impressions), 0) as impressions_before,
+          coalesce(sum(a * impressions), 0) as impressions_after
+        from (select campaign_goal, impressions, 1 as b, 0 as a from early_kpi
+              union all select campaign_goal, impressions, 0, 1 from kpi) group by campaign_goal"""
+    q["campaign_pacing"] = f"""with {STORED},
+        days as (select campaign_id, unnest(generate_series(start_date, end_date, interval 1 day))::date as day, start_date, end_date,
+          budget, target_impressions as target from campaigns_s left join campaign_targets using (campaign_id)
+          where start_date is not null and end_date is not null),
+        paid as (select campaign_id, paid_on, sum(amount) as amount from (select distinct * from payments)
+          join collaborations_s using (collaboration_id) group by all),
+        seen as (select campaign_id, metric_date, sum(impressions) as impressions from metrics_s
+          join collaborations_s using (collaboration_id) where is_verified group by all),
+        totals as (select *, coalesce((select sum(amount) from paid p where p.campaign_id = d.campaign_id and paid_on <= day), 0) as p,
+          coalesce((select sum(impressions) from seen s where s.campaign_id = d.campaign_id and metric_date <= day), 0) as i from days d),
+        shares as (select *, {R('day - start_date', 'end_date - start_date', factor=100)} as elapsed_pct,
+          case when budget > 0 then {R('p', 'budget', ns=2, ds=2, factor=100)} end as spend_pct,
+          case when target > 0 then {R('i', 'target', factor=100)} end as delivery_pct from totals)
+        select campaign_id, day, elapsed_pct, p, spend_pct, spend_pct - elapsed_pct, i, delivery_pct, delivery_pct - elapsed_pct from shares"""
+    fits = ", ".join(f"('{n}', '{i}')" for n, industries in FITTING.items() for i in industries)
+    q["recommend_creators"] = k(f"""select brand_id, position, creator_id, avg_engagement_rate from (
+          select brand_id, creator_id, avg_engagement_rate,
+            row_number() over (partition by brand_id order by avg_engagement_rate desc, creator_id) as position
+          from (select creator_id, niche, {ER} from kpi group by all having count(engagement_rate) > 0)
+          join (values {fits}) f(niche, industry) using (niche) join brands_c using (industry)
+          where (brand_id, creator_id) not in (select (brand_id, creator_id) from collaborations_s join campaigns_s using (campaign_id)))
+        where position <= 10""")
     q["stream_platform_engagement"] = q["platform_engagement"]
     q.update(_check_sql())
     q.update(_more_sql())

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ("platforms", "parent_companies", "brands", "products", "creators",
           "creator_platforms", "campaigns", "collaborations", "collaboration_platforms",
-          "performance_metrics")
+          "performance_metrics", "campaign_targets", "payments")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -16,6 +16,7 @@ def spark():
          .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.driver.memory", "8g")
+         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():

@@ -95,7 +95,7 @@ def test_merge_is_idempotent_and_matches_first_arrival(spark, scratch):
 def test_incremental_refresh_equals_full_build(spark, scratch):
     cut = dt.datetime(2023, 6, 1, tzinfo=dt.timezone.utc)
     inc = jobs.incremental_kpi_refresh(spark, data_dir("sf0.001"), cut, f"{scratch}/i")
-    full = jobs.build_kpi_summary(spark, data_dir("sf0.001"), f"{scratch}/f")
+    full = jobs.build_kpi_summary(spark, data_dir("sf0.001"), f"{scratch}/f", name="kpi_in_full")
     assert inc.exceptAll(full).count() == 0 and full.exceptAll(inc).count() == 0
 
 
