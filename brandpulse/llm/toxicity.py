@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandpulse.llm.near_copies import fingerprint, near
-from brandpulse.llm.texts import OF_BYTES, WORD_LIKE, Words, column, map_texts
+from brandpulse.llm.suffixes import ranges
+from brandpulse.llm.texts import OF_BYTES, WORD_LIKE, Words, column, groups, map_texts
 
 STEM_BYTES = (5, 7)
 BLOCK = 64
+TEXTS = 256  # scored at once
+
+#: Least effect of a term, examples that draw a term towards no effect, and the vote for the usual share of toxic texts.
+FLOOR, DRAWN, DOUBT = 0.3, 10, 0.3
 
 
 def terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -28,46 +32,68 @@ def terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(texts_of)
 
 
-@dataclass
+def counted(texts: list[bytes], known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of some texts that are known: number of the text, place of the term, and how often it is there."""
+    hashes, of = terms(texts)
+    if not len(known) or not len(hashes):
+        return (np.zeros(0, np.int64),) * 3
+    place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    same = known[place] == hashes
+    pairs, times = np.unique(of[same] * len(known) + place[same], return_counts=True)
+    return pairs // len(known), pairs % len(known), times
+
+
+def unit(rows: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+    """Weights divided by the length of the vector that their row is."""
+    length = np.sqrt(np.bincount(rows, weights ** 2, n))
+    return (weights / np.maximum(length[rows], 1e-9)).astype(np.float32)
+
+
 class Examples:
-    """Labelled texts as TF-IDF vectors, in blocks that each know their largest weight of every term."""
-
-    known: np.ndarray  # hashes of the terms, in order
-    idf: np.ndarray
-    ids: np.ndarray
-    labels: np.ndarray
-    weights: np.ndarray  # labelled rows that an example stands for
-    vectors: np.ndarray  # examples by terms and, last, all other words; of length one or zero
-    k: int
-
-    def __post_init__(self):
-        order = np.lexsort((self.vectors.max(1, initial=0), self.vectors[:, :len(self.known)].argmax(1) if len(self.known) else self.labels))
-        self.ids, self.labels, self.weights, self.vectors = (x[order] for x in (self.ids, self.labels, self.weights, self.vectors))
-        self.largest = np.array([self.vectors[at:at + BLOCK].max(0) for at in range(0, len(order), BLOCK)], np.float32).reshape(-(-len(order) // BLOCK), self.vectors.shape[1])
-        self.near = np.bincount((self.known >> np.uint64(44)).astype(np.int64), minlength=1 << 20) > 0
-        plain = ~self.vectors.any(1)
-        share = lambda chosen: float((self.weights * self.labels)[chosen].sum() / max(self.weights[chosen].sum(), 1e-9))
-        self.base = share(slice(None))
-        self.plain = share(plain) if plain.any() else self.base
-
-    def vectors_of(self, texts: list[bytes]) -> np.ndarray:
-        hashes, of = terms(texts)
-        counts = np.zeros((len(texts), len(self.known)), np.float32)
-        if len(self.known):
-            at = np.flatnonzero(self.near[(hashes >> np.uint64(44)).astype(np.int64)])
-            place = np.minimum(np.searchsorted(self.known, hashes[at]), len(self.known) - 1)
-            same = self.known[place] == hashes[at]
-            np.add.at(counts, (of[at[same]], place[same]), 1)
-        return weighted(counts, self.idf, np.bincount(of, minlength=len(texts)))
-
-    def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Cosines and numbers of the ``k`` examples most like each vector.
-
-        No example of a block is closer than the block's largest weights allow. Blocks are taken from the best
-        bound down, and each only for vectors that it could still give a closer example.
+    """Labelled texts as TF-IDF vectors of all their terms, in an inverted index.
+
+    A term that few examples have has a list of them. The terms that many have are kept in blocks of examples, each with
+    the largest weight of every term, which bounds how close an example of the block can be.
+    """
+
+    def __init__(self, known: np.ndarray, value: np.ndarray, rows: np.ndarray, places: np.ndarray, times: np.ndarray,
+                 ids: np.ndarray, labels: np.ndarray, stands_for: np.ndarray, k: int = 15):
+        self.known, self.value, self.ids, self.labels, self.stands_for, self.k = known, value, ids, labels, stands_for, k
+        n = len(ids)
+        weights = unit(rows, np.log1p(times) * value[places], n)
+        holders = np.bincount(places, minlength=len(known))
+        common = np.flatnonzero(holders > max(n // 32, BLOCK))
+        self.column = np.full(len(known), -1)
+        self.column[common] = np.arange(len(common))
+        self.blocks = np.zeros((n, len(common)), np.float32)
+        dense = self.column[places] >= 0
+        self.blocks[rows[dense], self.column[places[dense]]] = weights[dense]
+        self.largest = np.array([self.blocks[at:at + BLOCK].max(0) for at in range(0, n, BLOCK)], np.float32).reshape(-(-n // BLOCK), len(common))
+        by = np.argsort(places[~dense], kind="stable")
+        self.listed, self.weight = rows[~dense][by].astype(np.int32), weights[~dense][by]
+        self.starts = np.concatenate(([0], np.cumsum(np.where(self.column < 0, holders, 0))))
+        self.share = float((stands_for * labels).sum() / max(stands_for.sum(), 1e-9))
+
+    def nearest(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Cosines and numbers of the ``k`` examples most like each text.
+
+        The lists give exact sums for rarer terms. With these, the blocks' bounds tell which blocks could still hold a
+        closer example; they are taken from the best bound down.
         """
-        cosines, at = np.zeros((len(vectors), self.k), np.float32), np.full((len(vectors), self.k), -1)
-        bounds = vectors @ self.largest.T
+        n, examples = len(texts), len(self.ids)
+        rows, places, times = counted(texts, self.known)
+        weights = unit(rows, np.log1p(times) * self.value[places], n)
+        dense = self.column[places] >= 0
+        vectors = np.zeros((n, self.blocks.shape[1]), np.float32)
+        vectors[rows[dense], self.column[places[dense]]] = weights[dense]
+        rows, places, weights = rows[~dense], places[~dense], weights[~dense]
+        sizes = self.starts[places + 1] - self.starts[places]
+        entries = ranges(self.starts[places], sizes)
+        sums = np.bincount(np.repeat(rows * examples, sizes) + self.listed[entries], np.repeat(weights, sizes) * self.weight[entries], n * examples) \
+            .reshape(n, examples).astype(np.float32)
+
+        cosines, at = np.zeros((n, self.k), np.float32), np.full((n, self.k), -1)
+        bounds = vectors @ self.largest.T + np.maximum.reduceat(sums, np.arange(0, examples, BLOCK), axis=1)
         ranked = np.argsort(-bounds, axis=1)
         for turn in range(bounds.shape[1]):
             blocks = ranked[:, turn]
@@ -76,9 +102,10 @@ class Examples:
                 break
             for b in np.unique(blocks[open_]):
                 rows = np.flatnonzero(open_ & (blocks == b))
-                own = vectors[rows] @ self.vectors[b * BLOCK:(b + 1) * BLOCK].T
+                members = np.arange(b * BLOCK, min((b + 1) * BLOCK, examples))
+                own = vectors[rows] @ self.blocks[members].T + sums[np.ix_(rows, members)]
                 both = np.concatenate([cosines[rows], own], 1)
-                numbers = np.concatenate([at[rows], np.broadcast_to(b * BLOCK + np.arange(own.shape[1]), own.shape)], 1)
+                numbers = np.concatenate([at[rows], np.broadcast_to(members, own.shape)], 1)
                 best = np.argsort(-both, axis=1, kind="stable")[:, :self.k]
                 cosines[rows], at[rows] = np.take_along_axis(both, best, 1), np.take_along_axis(numbers, best, 1)
         return cosines, at
@@ -87,32 +114,37 @@ class Examples:
         """Scores from 0 to 1, and the cosines and numbers of the examples behind them."""
         if not len(self.ids):
             return np.zeros(len(texts)), np.zeros((len(texts), 0)), np.zeros((len(texts), 0), np.int64)
-        vectors = self.vectors_of(texts)
-        cosines, at = self.nearest(vectors)
-        votes = cosines.astype(np.float64) ** 2 * self.weights[at]
-        scores = ((votes * self.labels[at]).sum(1) + 0.1 * self.base) / (votes.sum(1) + 0.1)
-        return np.where(vectors.any(1), scores, self.plain), cosines, at
+        found = [self.nearest(texts[lo:lo + TEXTS]) for lo in range(0, len(texts), TEXTS)]
+        cosines, at = (np.concatenate(parts) for parts in zip(*found))
+        votes = cosines.astype(np.float64) ** 2 * self.stands_for[at]
+        doubt = DOUBT * self.stands_for.mean()
+        scores = ((votes * self.labels[at]).sum(1) + doubt * self.share) / (votes.sum(1) + doubt)
+        return np.where(cosines.any(1), scores, 0), cosines, at
 
 
-def weighted(counts: np.ndarray, idf: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """TF-IDF vectors of texts by how often they have each term, and how many words they have at all.
+def term_values(places: np.ndarray, labels: np.ndarray, stands_for: np.ndarray, holders: np.ndarray, documents: int) -> np.ndarray:
+    """What each term counts for: its rarity in the corpus, times how much likelier it makes the label.
 
-    The words that are no terms count as one more term, which all texts have. So a term that a long text has
-    once by chance weighs less than in a text full of it. Texts without terms get zeros.
+    ``places`` and the next two have one entry for each term of each example. The second factor is never less than
+    ``FLOOR``, so all terms count; for terms of few examples it is drawn towards one of no effect.
     """
-    others = np.maximum(totals - counts.sum(1), 0) * counts.any(1)
-    out = np.log1p(np.column_stack([counts, others])) * np.append(idf, 1)
-    return (out / np.maximum(np.sqrt((out ** 2).sum(1, keepdims=True)), 1e-9)).astype(np.float32)
+    n = len(holders)
+    weight = stands_for / max(stands_for.mean(), 1e-9) if len(stands_for) else stands_for
+    toxic, all_ = np.bincount(places, weight * labels, n), np.bincount(places, weight, n)
+    share = max(float((weight * labels).sum() / max(weight.sum(), 1e-9)), 1e-9)
+    surplus = np.log((toxic + DRAWN * share) / (all_ + DRAWN) / share)
+    return (np.log((1 + documents) / (1 + holders)) + 1) * np.maximum(surplus, FLOOR)
 
 
 def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
-          per_label: int = 2000, max_terms: int = 1024, k: int = 15) -> Examples:
-    """Take examples of both labels and the terms that tell them apart.
+          per_label: int = 2000, k: int = 15) -> Examples:
+    """Take examples of both labels, with all their terms.
 
     At most ``per_label`` rows of each label are taken, by a hash of their ids; their whole texts are
-    read, and one of each group of near copies stays. Terms are words and the first bytes of longer ones. Those found in
-    clearly more toxic than other examples are kept, ``max_terms`` at most. Rows without id or label don't count.
+    read, and one of each group of near copies stays. Terms are words and the first bytes of longer ones. How rare they are is
+    counted over all documents. Rows without id or label don't count.
     """
+    spark = docs.sparkSession
     rows = labels.select(column(doc_id).cast("long").alias("id"), column(label).cast("int").alias("label")).where("id is not null and label in (0, 1)")
     total = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     taken = [rows.where(F.col("label") == y).orderBy(F.xxhash64("id"), "id").limit(per_label) for y in (0, 1)]
@@ -131,24 +163,27 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     ids, y = rows["id"].to_numpy(), rows["label"].to_numpy().astype(np.float64)
     lists = rows["terms"].combine_chunks()
     of = np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy()))
-    flat, flat_counts = lists.flatten().to_numpy().view(np.uint64), rows["counts"].combine_chunks().flatten().to_numpy()
-    every, place = np.unique(flat, return_inverse=True)
-    with_term, toxic = np.bincount(place, minlength=len(every)), np.bincount(place, y[of], len(every))
-    n, n_toxic = max(len(y), 1), y.sum()
-    share = with_term / n
-    surplus = (toxic - with_term * n_toxic / n) / np.sqrt(np.maximum(with_term * (1 - share) * (n_toxic / n) * (1 - n_toxic / n), 1e-9))
-    kept = np.sort(np.argsort(-surplus, kind="stable")[:max_terms])
-    # so clear that chance would hardly give it to one of so many terms
-    chance = 2 * np.log(max(len(every), 2))
-    kept = kept[(surplus[kept] ** 2 >= chance) & (surplus[kept] > 0) & (toxic[kept] * np.log(n / max(n_toxic, 1)) * 2 >= chance)]
-    idf = np.log((1 + n) / (1 + with_term[kept])) + 1
-    matrix = np.zeros((len(ids), len(kept)), np.float32)
-    column_of = np.full(len(every), -1)
-    column_of[kept] = np.arange(len(kept))
-    inside = column_of[place] >= 0
-    matrix[of[inside], column_of[place[inside]]] = flat_counts[inside]
-    weight = np.array([total.get(v, 0) / max((y == v).sum(), 1) for v in (0, 1)])
-    return Examples(every[kept], idf, ids, y, weight[y.astype(int)], weighted(matrix, idf, np.bincount(of, flat_counts, len(ids))), k)
+    times = rows["counts"].combine_chunks().flatten().to_numpy()
+    known, places = np.unique(lists.flatten().to_numpy().view(np.uint64), return_inverse=True)
+    held = spark.sparkContext.broadcast(known)
+
+    def spread(batches):
+        """Of each task, how many texts have each known term; the last place is for the texts themselves."""
+        found = np.zeros(len(held.value) + 1, np.int64)
+        for batch in batches:
+            for part in groups(batch, lambda b: pc.binary_length(b["text"])):
+                found[:-1] += np.bincount(counted(part["text"].to_pylist(), held.value)[1], minlength=len(held.value))
+                found[-1] += part.num_rows
+        some = np.flatnonzero(found)
+        yield pa.RecordBatch.from_pydict({"place": pa.array(some.astype(np.int32)), "n": pa.array(found[some])})
+
+    counts = docs.select(F.coalesce(column(text).cast("string"), F.lit("")).cast("binary").alias("text")).mapInArrow(spread, "place int, n long") \
+        .groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    holders = np.zeros(len(known) + 1, np.int64)
+    holders[counts["place"].to_numpy()] = counts["n"].to_numpy()
+    weight = np.array([total.get(v, 0) / max((y == v).sum(), 1) for v in (0, 1)])[y.astype(int)]
+    value = term_values(places, y[of], weight[of], holders[:-1], int(holders[-1]))
+    return Examples(known, value, of, places, times, ids, y, weight, k)
 
 
 def score_toxicity(docs: DataFrame, examples: Examples, keep: list[str], text: str = "text", evidence: int = 3) -> DataFrame:
@@ -156,8 +191,8 @@ def score_toxicity(docs: DataFrame, examples: Examples, keep: list[str], text: s
 
     The score is the toxic share of the votes of the nearest examples by TF-IDF cosine; a vote weighs
     as the square of the cosine, and as the labelled rows that the example stands for. ``evidence`` has id, label and cosine of the
-    nearest ones. A text with none of the known terms, as a null or empty one, scores as the examples without them do. Without
-    examples all scores are 0.
+    nearest ones. A text with none of the known terms, as a null or empty one, scores 0, as all do without
+    examples.
     """
     held = docs.sparkSession.sparkContext.broadcast(examples)
 

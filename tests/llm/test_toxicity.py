@@ -1,6 +1,8 @@
 """Toxicity scores on texts made up for the tests, whose labels follow from a few words."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 from texts_made import documents
@@ -33,15 +35,29 @@ def test_held_out_documents(spark):
 
 
 def test_nearest_is_exact(spark):
-    rng = np.random.default_rng(4)
-    vectors = lambda n: toxicity.weighted(rng.poisson(0.2, (n, 40)).astype(np.float32), np.ones(40), rng.integers(0, 90, n))
-    matrix = vectors(700)
-    examples = toxicity.Examples(np.arange(40, dtype=np.uint64), np.ones(40), np.arange(700), np.zeros(700), np.ones(700), matrix, 9)
-    asked = vectors(90)
-    cosines, at = examples.nearest(asked)
-    assert np.allclose(cosines, -np.sort(-(asked @ matrix.T), axis=1)[:, :9], atol=1e-5)
-    has = at >= 0
-    assert np.allclose(np.einsum("ijk,ik->ij", examples.vectors[at], asked)[has], cosines[has], atol=1e-5)
+    """Cosines of whole texts, computed term by term."""
+    docs, labels, _ = labelled(spark, 300)
+    examples = toxicity.learn(docs, labels, k=9)
+    texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
+    has = {i: Counter(toxicity.terms([t])[0].tolist()) for i, t in texts.items()}
+    rarity = lambda term: math.log((1 + len(texts)) / (1 + sum(term in h for h in has.values()))) + 1
+    value = dict(zip(examples.known.tolist(), examples.value.tolist()))
+    assert set(value) == {term for i in examples.ids.tolist() for term in has[i]}
+    assert all(v >= 0.3 * rarity(term) - 1e-9 for term, v in list(value.items())[::25])
+
+    def vector(i):
+        made = {term: math.log1p(n) * value[term] for term, n in has[i].items() if term in value}
+        length = math.sqrt(sum(w * w for w in made.values())) or 1
+        return {term: w / length for term, w in made.items()}
+
+    known = [vector(i) for i in examples.ids.tolist()]
+    asked = list(texts)[::7] + [300, 301, 302]
+    cosines, at = examples.nearest([texts[i] for i in asked])
+    for i, own, places in zip(asked, cosines, at):
+        mine = vector(i)
+        every = [sum(w * other.get(term, 0) for term, w in mine.items()) for other in known]
+        assert np.allclose(own, sorted(every, reverse=True)[:9], atol=1e-5)
+        assert all(abs(every[p] - c) < 1e-5 for p, c in zip(places, own) if p >= 0)
 
 
 def test_without_examples(spark):
@@ -49,8 +65,3 @@ def test_without_examples(spark):
     examples = toxicity.learn(docs, labels.limit(0))
     assert {r.score for r in toxicity.score_toxicity(docs, examples, ["doc_id"]).collect()} == {0.0}
     assert toxicity.score_toxicity(docs.limit(0), examples, ["doc_id"]).count() == 0
-
-
-def test_terms_weigh_less_among_many_other_words():
-    few, many, none = toxicity.weighted(np.array([[2], [2], [0]], np.float32), np.array([3.0]), np.array([4, 4000, 4000]))
-    assert few[0] > many[0] > 0 and not none.any()
