@@ -13,7 +13,7 @@ from brandpulse.llm.suffixes import ranges
 from brandpulse.llm.texts import OF_BYTES, WORD_LIKE, Words, column, groups, map_texts
 
 STEM_BYTES = (5, 7)
-BLOCK = 64
+BLOCK = 256
 TEXTS = 256  # scored at once
 
 #: Least effect of a term, examples that draw a term towards no effect, and the vote for the usual share of toxic texts.
@@ -62,7 +62,7 @@ class Examples:
         n = len(ids)
         weights = unit(rows, np.log1p(times) * value[places], n)
         holders = np.bincount(places, minlength=len(known))
-        common = np.flatnonzero(holders > max(n // 32, BLOCK))
+        common = np.flatnonzero(holders > max(n // 32, 16))
         self.column = np.full(len(known), -1)
         self.column[common] = np.arange(len(common))
         self.blocks = np.zeros((n, len(common)), np.float32)
@@ -77,8 +77,8 @@ class Examples:
     def nearest(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Cosines and numbers of the ``k`` examples most like each text.
 
-        The lists give exact sums for rarer terms. With these, the blocks' bounds tell which blocks could still hold a
-        closer example; they are taken from the best bound down.
+        The lists give exact sums for rarer terms. With these, the blocks' bounds tell for which texts a block could
+        still hold a closer example; the most promising block comes first.
         """
         n, examples = len(texts), len(self.ids)
         rows, places, times = counted(texts, self.known)
@@ -94,20 +94,16 @@ class Examples:
 
         cosines, at = np.zeros((n, self.k), np.float32), np.full((n, self.k), -1)
         bounds = vectors @ self.largest.T + np.maximum.reduceat(sums, np.arange(0, examples, BLOCK), axis=1)
-        ranked = np.argsort(-bounds, axis=1)
-        for turn in range(bounds.shape[1]):
-            blocks = ranked[:, turn]
-            open_ = np.take_along_axis(bounds, blocks[:, None], 1)[:, 0] * (1 + 1e-5) > cosines[:, -1]
-            if not open_.any():
-                break
-            for b in np.unique(blocks[open_]):
-                rows = np.flatnonzero(open_ & (blocks == b))
-                members = np.arange(b * BLOCK, min((b + 1) * BLOCK, examples))
-                own = vectors[rows] @ self.blocks[members].T + sums[np.ix_(rows, members)]
-                both = np.concatenate([cosines[rows], own], 1)
-                numbers = np.concatenate([at[rows], np.broadcast_to(members, own.shape)], 1)
-                best = np.argsort(-both, axis=1, kind="stable")[:, :self.k]
-                cosines[rows], at[rows] = np.take_along_axis(both, best, 1), np.take_along_axis(numbers, best, 1)
+        for b in np.argsort(-bounds.sum(0)).tolist():
+            rows = np.flatnonzero(bounds[:, b] * (1 + 1e-5) > cosines.min(1))
+            members = slice(b * BLOCK, min((b + 1) * BLOCK, examples))
+            own = vectors[rows] @ self.blocks[members].T + sums[rows, members]
+            both = np.concatenate([cosines[rows], own], 1)
+            numbers = np.concatenate([at[rows], np.broadcast_to(np.arange(members.start, members.stop), own.shape)], 1)
+            best = np.argpartition(-both, self.k - 1, axis=1)[:, :self.k]
+            cosines[rows], at[rows] = np.take_along_axis(both, best, 1), np.take_along_axis(numbers, best, 1)
+        order = np.lexsort((at, -cosines), axis=1)
+        cosines, at = np.take_along_axis(cosines, order, 1), np.take_along_axis(at, order, 1)
         return cosines, at
 
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
