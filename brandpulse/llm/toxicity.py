@@ -17,7 +17,7 @@ BLOCK = 256
 TEXTS = 256  # scored at once
 
 #: Least effect of a term, examples that draw a term towards no effect, and the vote for the usual share of toxic texts.
-FLOOR, DRAWN, DOUBT = 0.3, 10, 0.3
+FLOOR, DRAWN, DOUBT = 0.25, 5, 0.5
 
 
 def terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -112,8 +112,8 @@ class Examples:
             return np.zeros(len(texts)), np.zeros((len(texts), 0)), np.zeros((len(texts), 0), np.int64)
         found = [self.nearest(texts[lo:lo + TEXTS]) for lo in range(0, len(texts), TEXTS)]
         cosines, at = (np.concatenate(parts) for parts in zip(*found))
-        votes = cosines.astype(np.float64) ** 2 * self.stands_for[at]
-        doubt = DOUBT * self.stands_for.mean()
+        votes = (cosines / np.maximum(cosines[:, :1], 1e-9)).astype(np.float64) ** 2 * self.stands_for[at]
+        doubt = DOUBT * self.stands_for.min()
         scores = ((votes * self.labels[at]).sum(1) + doubt * self.share) / (votes.sum(1) + doubt)
         return np.where(cosines.any(1), scores, 0), cosines, at
 
@@ -186,7 +186,7 @@ def score_toxicity(docs: DataFrame, examples: Examples, keep: list[str], text: s
     """The struct ``row`` with the columns of ``keep``, ``score`` and ``evidence``.
 
     The score is the toxic share of the votes of the nearest examples by TF-IDF cosine; a vote weighs
-    as the square of the cosine, and as the labelled rows that the example stands for. ``evidence`` has id, label and cosine of the
+    as the square of the cosine, set against the nearest one's, and as the labelled rows that the example stands for. ``evidence`` has id, label and cosine of the
     nearest ones. A text with none of the known terms, as a null or empty one, scores 0, as all do without
     examples.
     """

@@ -43,7 +43,7 @@ def test_nearest_is_exact(spark):
     rarity = lambda term: math.log((1 + len(texts)) / (1 + sum(term in h for h in has.values()))) + 1
     value = dict(zip(examples.known.tolist(), examples.value.tolist()))
     assert set(value) == {term for i in examples.ids.tolist() for term in has[i]}
-    assert all(v >= 0.3 * rarity(term) - 1e-9 for term, v in list(value.items())[::25])
+    assert all(v >= toxicity.FLOOR * rarity(term) - 1e-9 for term, v in list(value.items())[::25])
 
     def vector(i):
         made = {term: math.log1p(n) * value[term] for term, n in has[i].items() if term in value}
