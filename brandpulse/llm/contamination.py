@@ -9,51 +9,75 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandpulse.llm.texts import WORD_LIKE, Words, map_texts, windows
+from brandpulse.llm.texts import OF_WORDS, OF_WORDS_TOO, WORD_LIKE, Words, map_texts, windows
+
+
+#: About what a word of an item takes in a set: its window's hash and place, its item and its own span.
+WORD_BYTES = 48
 
 
 class Grams:
-    """The word windows of test items, by hash and by text."""
+    """The word windows of test items, in arrays.
+
+    For each length, ``sets`` holds the windows' hashes in order, a place in ``joined`` where each
+    stands, and the numbers of the items that have it. Windows of two items are taken as equal by
+    128 bits of hash; those of documents are compared with the text.
+    """
 
     def __init__(self, items: list[tuple[str, bytes]], width: int):
-        self.items: dict[bytes, set[str]] = defaultdict(set)
-        by_length = defaultdict(set)
-        for item, text in items:
-            words = Words([text.lower()], WORD_LIKE)
-            n = len(words.starts)
-            long = min(width, n)
-            for at in range(n - long + 1 if n else 0):
-                phrase = words.phrase(at, at + long)
-                self.items[phrase].add(item)
-                by_length[long].add(phrase)
-        self.hashes = {n: np.unique(np.concatenate([windows((w := Words([p], WORD_LIKE)).hashes(), n) for p in found]))
-                       for n, found in by_length.items()}
-        self.near = {n: np.bincount((h >> np.uint64(44)).astype(np.int64), minlength=1 << 20) > 0 for n, h in self.hashes.items()}
+        self.ids = sorted({item for item, _ in items})
+        number = {item: i for i, item in enumerate(self.ids)}
+        words = Words([text.lower() for _, text in items], WORD_LIKE)
+        self.joined, self.starts, self.ends, self.sets = words.joined, words.starts, words.ends, {}
+        of, room = words.text_of(), words.room()
+        length = np.minimum(width, np.diff(words.first))[of]
+        at = np.flatnonzero(room >= length)
+        length, item = length[at], np.array([number[item] for item, _ in items], np.int32)[of[at]]
+        hashes = words.hashes()
+        a, b = (rolling.spans(hashes, at, at + length) for rolling in (OF_WORDS, OF_WORDS_TOO))
+        for n in np.unique(length).tolist():
+            order = np.flatnonzero(length == n)
+            order = order[np.lexsort((item[order], b[order], a[order]))]
+            other = np.ones(len(order), bool)
+            other[1:] = (a[order][1:] != a[order][:-1]) | (b[order][1:] != b[order][:-1])
+            listed = other.copy()
+            listed[1:] |= item[order][1:] != item[order][:-1]
+            known = a[order][other]
+            near = np.zeros(1 << 20, bool)
+            near[(known >> np.uint64(44)).astype(np.int64)] = True
+            self.sets[n] = near, known, at[order][other], np.append(np.flatnonzero(other[listed]), listed.sum()), item[order][listed]
+
+    def phrase(self, lo: int, n: int) -> bytes:
+        return b" ".join([self.joined[s:e] for s, e in zip(self.starts[lo:lo + n].tolist(), self.ends[lo:lo + n].tolist())])
 
     def find(self, words: Words) -> tuple[np.ndarray, list[set[str]]]:
         """Which words lie in a window of an item, and the items found in each text."""
         delta, found = np.zeros(len(words.starts) + 1, np.int64), [set() for _ in words.first[1:]]
         hashes, room, text_of = words.hashes(), words.room(), words.text_of()
-        for n, known in self.hashes.items():
+        for n, (near, known, place, begins, members) in self.sets.items():
             of_windows = windows(hashes, n)
-            at = np.flatnonzero(self.near[n][(of_windows >> np.uint64(44)).astype(np.int64)])
-            at = at[(room[at] >= n) & np.isin(of_windows[at], known)]
-            for i in at.tolist():
-                if items := self.items.get(words.phrase(i, i + n)):
-                    delta[i] += 1
-                    delta[i + n] -= 1
-                    found[text_of[i]] |= items
+            at = np.flatnonzero(near[(of_windows >> np.uint64(44)).astype(np.int64)])
+            at = at[room[at] >= n]
+            first, last = (np.searchsorted(known, of_windows[at], side) for side in ("left", "right"))
+            for i in np.flatnonzero(first < last).tolist():
+                lo = int(at[i])
+                phrase = words.phrase(lo, lo + n)
+                for k in range(first[i], last[i]):
+                    if self.phrase(int(place[k]), n) == phrase:
+                        delta[lo] += 1
+                        delta[lo + n] -= 1
+                        found[text_of[lo]].update(self.ids[m] for m in members[begins[k]:begins[k + 1]].tolist())
         return np.cumsum(delta[:-1]) > 0, found
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, keep: list[str], text: str = "text", item_id: str = "item_id",
-               item_text: str = "text", width: int = 13, share: int = 20, max_set_bytes: int = 32 << 20) -> DataFrame:
+               item_text: str = "text", width: int = 13, share: int = 20, max_set_bytes: int = 128 << 20) -> DataFrame:
     """Scan every document for word windows of test items.
 
     A window is ``width`` consecutive words of an item; a shorter item is one window. Words are
     runs of digits, letters and non-ASCII characters; A-Z count as a-z. The items' windows are a
-    hash set that every task holds; a hit is verified against the window's text. Items of more
-    than ``max_set_bytes`` of text are held in several sets, scanned for one after the other.
+    hash set that every task holds; a hit is verified against the window's text. If a set would take
+    more than ``max_set_bytes``, the items are dealt over several, scanned for one after the other.
 
     Returns the struct ``row`` with the columns of ``keep``, and ``n_words``, ``n_hit`` (words in
     some window), ``items`` (sorted ids), ``contaminated`` (one word in ``share`` or more is hit)
@@ -63,7 +87,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, keep: list[str], text: str = "
     """
     listed = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("id"),
                           F.coalesce(F.col(item_text).cast("string"), F.lit("")).cast("binary").alias("text"))
-    size = listed.agg(F.sum(F.length("text") + 20)).first()[0] or 0
+    n_words = F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    size = listed.agg(F.sum(F.length("text") + 20 + WORD_BYTES * n_words)).first()[0] or 0
     parts = size // max_set_bytes + 1
     schema = "n_words long, n_hit long, items array<string>, contaminated boolean, clean_text string, hit binary"
     out = None
