@@ -32,7 +32,7 @@ def runs(at: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def drop_repeats(docs: DataFrame, keep: list[str], doc_id: str = "doc_id", text: str = "text", width: int = 50,
-                 seed: int = 12, bucket_rows: int = 4096) -> DataFrame:
+                 seed: int = 12, bucket_bytes: int = 1 << 21, longest: int = 4096) -> DataFrame:
     """Remove each word covered by a window that also starts in a document with a smaller id.
 
     A window is ``width`` consecutive words of one document; words are runs without blanks. All
@@ -41,14 +41,16 @@ def drop_repeats(docs: DataFrame, keep: list[str], doc_id: str = "doc_id", text:
     A window's minimiser is the least hash of its runs of ``seed`` words; equal windows have equal
     ones. Consecutive windows that share theirs travel as one string to the bucket of that
     minimiser, where sorting brings equal windows together. Only minimisers that occur in
-    several documents have a bucket. Those that occur more than ``bucket_rows`` times are dealt over
-    several buckets by document; there, the first documents of each window meet once more.
-
-    ``doc_id`` is an integer, and each document one row. Returns the struct ``row`` with the
-    columns of ``keep``, ``n_words``, ``n_removed`` and ``kept_text`` (the other words, joined by
-    one space). A null or empty text has no words. A document without an id is left as it is.
+    several documents have a bucket. Those with more than ``bucket_bytes`` of strings are dealt over
+    several buckets; from these, the first documents of each window meet once more. A string has
+    ``longest`` windows at most, so texts that repeat one word are spread as well.
+
+    ``doc_id`` is an integer. Returns the struct ``row`` with the columns of ``keep``, ``n_words``,
+    ``n_removed`` and ``kept_text`` (the other words, joined by one space). A null or empty text has
+    no words. A document without an id is left as it is. Rows with the same id are judged each by
+    its own text, and take nothing from one another.
     """
-    given = docs.select(F.struct(*[column(c) for c in keep]).alias("row"), column(doc_id).cast("long").alias("id"),
+    given = docs.select(F.struct(*[column(c) for c in keep]).alias("row"), column(doc_id).cast("long").alias("id"), F.xxhash64(column(text)).alias("of"),
                         column(text).cast("string").cast("binary").alias("text"))
 
     def mark(batches):
@@ -58,17 +60,23 @@ def drop_repeats(docs: DataFrame, keep: list[str], doc_id: str = "doc_id", text:
                 least = least_of(windows(words.hashes(), seed), width - seed + 1)
                 at = np.flatnonzero(words.room()[:len(least)] >= width)
                 if len(at):
-                    first, last = runs(at, np.concatenate(([True], least[at[1:]] != least[at[:-1]])))
-                    of = words.text_of()[first]
+                    of = words.text_of()
+                    cuts = (at - words.first[of[at]]) % longest == 0
+                    cuts[1:] |= least[at[1:]] != least[at[:-1]]
+                    first, last = runs(at, cuts)
+                    of = of[first]
                     yield pa.RecordBatch.from_arrays(
-                        [part["id"].take(pa.array(of)), pa.array(least[first].view(np.int64)),
-                         pa.array((first - words.first[of]).astype(np.int32)), pa.array((last - first + 1).astype(np.int32))],
-                        ["id", "minimiser", "at", "n"])
-
-    marks = stored(given.where("id is not null").select("id", "text").mapInArrow(mark, "id long, minimiser long, at int, n int"), "minimisers")
-    several = marks.groupBy("minimiser").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("rows")) \
-        .where("a < b").select("minimiser", F.ceil(F.col("rows") / bucket_rows).cast("int").alias("buckets"))
-    wanted = marks.join(several, "minimiser").groupBy("id").agg(F.collect_list(F.struct("minimiser", "at", "n", "buckets")).alias("runs"))
+                        [part["id"].take(pa.array(of)), part["of"].take(pa.array(of)), pa.array(least[first].view(np.int64)),
+                         pa.array((first - words.first[of]).astype(np.int32)), pa.array((last - first + 1).astype(np.int32)),
+                         pa.array(words.ends[last + width - 1] - words.starts[first])],
+                        ["id", "of", "minimiser", "at", "n", "bytes"])
+
+    marks = stored(given.where("id is not null").select("id", "of", "text")
+                   .mapInArrow(mark, "id long, of long, minimiser long, at int, n int, bytes long"), "minimisers")
+    several = marks.groupBy("minimiser").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.sum("bytes").alias("bytes")) \
+        .where("a < b").select("minimiser", F.ceil(F.col("bytes") / bucket_bytes).cast("int").alias("buckets"))
+    # sets, as each row of a text given several times would list the same
+    wanted = marks.drop("bytes").join(several, "minimiser").groupBy("id", "of").agg(F.collect_set(F.struct("minimiser", "at", "n", "buckets")).alias("runs"))
 
     def cut(batches):
         for batch in batches:
@@ -82,13 +90,13 @@ def drop_repeats(docs: DataFrame, keep: list[str], doc_id: str = "doc_id", text:
                 lo = words.first[of] + at
                 hi = lo + flat.field("n").to_numpy() + width - 2
                 strings = [words.joined[s:e] for s, e in zip(words.starts[lo].tolist(), words.ends[hi].tolist())]
-                yield pa.RecordBatch.from_arrays([part["id"].take(pa.array(of)), flat.field("minimiser"), flat.field("at"), flat.field("buckets"),
-                                                  pa.array(strings, pa.binary())], ["id", "minimiser", "at", "buckets", "words"])
+                yield pa.RecordBatch.from_arrays([part["id"].take(pa.array(of)), part["of"].take(pa.array(of)), flat.field("minimiser"), flat.field("at"), flat.field("buckets"),
+                                                  pa.array(strings, pa.binary())], ["id", "of", "minimiser", "at", "buckets", "words"])
 
     # joined as below, with the same columns, so that texts are shuffled once
-    packed = given.join(wanted, "id", "left") \
-        .mapInArrow(cut, "id long, minimiser long, at int, buckets int, words binary") \
-        .withColumn("bucket", F.pmod(F.xxhash64("id"), F.col("buckets")).cast("int"))
+    packed = given.join(wanted, ["id", "of"], "left") \
+        .mapInArrow(cut, "id long, of long, minimiser long, at int, buckets int, words binary") \
+        .withColumn("bucket", F.pmod(F.xxhash64("id", "at"), F.col("buckets")).cast("int"))
 
     def compare(batches):
         for table in whole_groups(batches, ["minimiser", "bucket"]):
@@ -96,11 +104,11 @@ def drop_repeats(docs: DataFrame, keep: list[str], doc_id: str = "doc_id", text:
 
     keys = ["minimiser", "bucket"]
     judged = packed.repartition(*keys).sortWithinPartitions(*keys) \
-        .mapInArrow(compare, "id long, lo int, hi int, a long, b long")
+        .mapInArrow(compare, "id long, of long, lo int, hi int, a long, b long")
     same = Window.partitionBy("a", "b")
     firsts = judged.where("a is not null").withColumn("first", F.min("id").over(same)).where("id > first")
-    spans = judged.where("a is null").select("id", "lo", "hi").union(firsts.select("id", "lo", "hi")) \
-        .groupBy("id").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
+    spans = judged.where("a is null").select("id", "of", "lo", "hi").union(firsts.select("id", "of", "lo", "hi")) \
+        .groupBy("id", "of").agg(F.collect_set(F.struct("lo", "hi")).alias("spans"))
 
     def work(texts, batch):
         n, removed, kept = [], [], []
@@ -116,7 +124,7 @@ def drop_repeats(docs: DataFrame, keep: list[str], doc_id: str = "doc_id", text:
             kept.append(b" ".join(compress(words, stays.tolist()) if removed[-1] else words))
         return {"n_words": pa.array(n, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "kept_text": pa.array(kept, pa.binary()).cast(pa.string())}
 
-    out = map_texts(given.join(spans, "id", "left"), ["row"], "text", work, "n_words long, n_removed long, kept_text string", {"spans": F.col("spans")})
+    out = map_texts(given.join(spans, ["id", "of"], "left"), ["row"], "text", work, "n_words long, n_removed long, kept_text string", {"spans": F.col("spans")})
     return out.withColumn("row", F.col("row.row"))
 
 
@@ -124,7 +132,7 @@ def compared(table: pa.Table, width: int):
     """Spans of words whose windows a smaller document of the bucket has too.
 
     Where a minimiser has several buckets, also each window of the first document that has it, with
-    the window's hashes ``a`` and ``b``.
+    the window's hashes ``a`` and ``b``; equal windows in a row are one span.
     """
     words = Words(table["words"].to_pylist(), NOT_BLANK)
     hashes, of = words.hashes(), words.text_of()
@@ -142,12 +150,12 @@ def compared(table: pa.Table, width: int):
         rows = np.flatnonzero(chosen)
         if not len(rows):
             continue
+        cuts = np.concatenate(([True], of[rows[1:]] != of[rows[:-1]]))
         if hashed:
             a = a ^ mixed(table["bucket"].to_numpy()[of].astype(np.uint64))
-            lo = hi = rows
-        else:
-            lo, hi = runs(rows, np.concatenate(([True], of[rows[1:]] != of[rows[:-1]])))
+            cuts[1:] |= (a[rows[1:]] != a[rows[:-1]]) | (b[rows[1:]] != b[rows[:-1]])
+        lo, hi = runs(rows, cuts)
         none = pa.nulls(len(lo), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[lo]), pa.array(place[lo].astype(np.int32)), pa.array((place[hi] + width).astype(np.int32)),
-             pa.array(a[rows].view(np.int64)) if hashed else none, pa.array(b[rows].view(np.int64)) if hashed else none], ["id", "lo", "hi", "a", "b"])
+            [pa.array(ids[lo]), pa.array(table["of"].to_numpy()[of[lo]]), pa.array(place[lo].astype(np.int32)), pa.array((place[hi] + width).astype(np.int32)),
+             pa.array(a[lo].view(np.int64)) if hashed else none, pa.array(b[lo].view(np.int64)) if hashed else none], ["id", "of", "lo", "hi", "a", "b"])

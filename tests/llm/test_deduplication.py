@@ -21,8 +21,8 @@ def lower(text):
     return re.sub("[A-Z]", lambda m: m.group().lower(), text or "")
 
 
-@pytest.mark.parametrize("bucket_rows", [4096, 3])
-def test_repeated_passages(spark, bucket_rows):
+@pytest.mark.parametrize("sizes", [{}, {"bucket_bytes": 1500, "longest": 20}])
+def test_repeated_passages(spark, sizes):
     words = [WORD.findall(t or "") for t in TEXTS]
     first = {}
     for i, w in enumerate(words):
@@ -32,11 +32,21 @@ def test_repeated_passages(spark, bucket_rows):
     for i, w in enumerate(words):
         gone = {k for at in range(len(w) - 49) if first[tuple(w[at:at + 50])] < i for k in range(at, at + 50)}
         expected[i] = (len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone))
-    out = passages.drop_repeats(documents(spark, TEXTS), ["doc_id", "a.b"], bucket_rows=bucket_rows)
+    out = passages.drop_repeats(documents(spark, TEXTS), ["doc_id", "a.b"], **sizes)
     assert {r.row.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in out.collect()} == expected
     assert sum(n for _, n, _ in expected.values()) > 1000
 
 
+def test_passages_of_one_word_and_of_repeated_ids(spark):
+    same = " ".join(f"w{i}" for i in range(70))
+    rows = [(1, "la " * 900), (2, "la " * 700 + "x"), (3, same), (3, same), (3, f"{same} {same} y"), (3, "z"), (4, same + " end"), (None, same)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for sizes in ({}, {"bucket_bytes": 500, "longest": 64}):
+        out = passages.drop_repeats(docs, ["doc_id"], **sizes).collect()
+        assert sorted((r.row.doc_id or 0, r.n_words, r.n_removed) for r in out) == \
+            [(0, 70, 0), (1, 900, 0), (2, 701, 700), (3, 1, 0), (3, 70, 0), (3, 70, 0), (3, 141, 0), (4, 71, 70)]
+
+
 def fingerprint(text):
     words = WORD.findall(lower(text))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
@@ -102,7 +112,7 @@ def test_perfect_hash():
     assert (lines.PerfectHash(keys[:0]).find(keys[:3]) == -1).all()
 
 
-@pytest.mark.parametrize("set_bytes", [1 << 20, 300])
+@pytest.mark.parametrize("set_bytes", [1 << 20, 5000])
 def test_leaked_items(spark, set_bytes):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = [("b", TEXTS[4]), ("a", TEXTS[9]), (None, "w1, W2"), ("c", None), ("d", "..."), ("e", " ".join(word.findall(lower(TEXTS[12]))[3:17]).upper())]
