@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandpulse.llm.texts import BLANKS, column, map_texts, mixed
+from brandpulse.llm.texts import BLANKS, column, map_texts, mixed, stored, whole_groups
 
 LEAST = -(1 << 63)
 
@@ -107,17 +109,20 @@ def shared_lines(docs: DataFrame, doc_id: str, text: str, min_chars: int, min_do
 
 
 def drop_shared_lines(docs: DataFrame, keep: list[str], doc_id: str = "doc_id", text: str = "text", min_chars: int = 40,
-                      min_docs: int = 5, shard_lines: int = 1 << 20, max_lines: int = 8 << 20) -> DataFrame:
+                      min_docs: int = 5, shard_lines: int = 1 << 18, max_lines: int = 8 << 20, probes: int = 1 << 22) -> DataFrame:
     """Remove lines found in many documents from all of them but the one with the largest id.
 
     Lines are split at line feeds and compared without blanks at their ends and with A-Z as a-z.
     Only lines of ``min_chars`` characters or more that ``min_docs`` documents hold are removed.
     Their counts are kept in shards of about ``shard_lines`` lines, each a perfect hash with
-    arrays of fingerprints, counts and last documents, which tasks hold and documents look up. If
-    more than ``max_lines`` lines are shared (some 25 bytes each), the lines to drop are joined to
-    their documents by hash instead.
-
-    ``doc_id`` is an integer, and each document one row. Returns the struct ``row`` with the
+    arrays of fingerprints, counts and last documents, which documents look up. Every task holds
+    all shards of up to ``max_lines`` shared lines (some 25 bytes each). If there are more, the
+    shards are stored, and the hashes of documents' lines go to tasks that open one shard at a time;
+    a shard whose lines are held more than ``probes`` times gets several copies, so that a line that
+    most documents have keeps no task busy alone.
+
+    ``doc_id`` is an integer. Rows that share an id count as several documents, and a line stays in
+    all rows of its largest id. Returns the struct ``row`` with the
     columns of ``keep``, ``n_lines``, ``n_dropped``, ``most_docs`` (the largest number of
     documents that a dropped line was in) and ``kept_text``. A null or empty text is one empty
     line. A null id counts as the smallest one.
@@ -126,23 +131,18 @@ def drop_shared_lines(docs: DataFrame, keep: list[str], doc_id: str = "doc_id",
     n = table.count()
     ids = {"id": column(doc_id).cast("long")}
     schema = "n_lines long, n_dropped long, most_docs long, kept_text string"
-    if n > max_lines:
-        return drop_joined(docs, table, keep, doc_id, text, min_chars, schema)
     shards = max(1, -(-n // shard_lines))
 
     def build(batches):
-        import pickle
-        parts = [b for b in batches if b.num_rows]
-        if parts:
-            t = pa.Table.from_batches(parts)
-            at = t["shard"].to_numpy()
-            for k in np.unique(at):
-                made = Shard(*[t[c].to_numpy()[at == k] for c in ("key", "mark", "n_docs", "last")])
-                yield pa.RecordBatch.from_arrays([pa.array([int(k)]), pa.array([pickle.dumps(made)], pa.binary())], ["shard", "made"])
-
-    import pickle
-    of = F.pmod(F.col("mark"), F.lit(shards))
-    made = table.withColumn("shard", of).repartition(shards, "shard").mapInArrow(build, "shard long, made binary")
+        for t in whole_groups(batches, ["shard"]):
+            made = Shard(*[t[c].to_numpy() for c in ("key", "mark", "n_docs", "last")])
+            yield pa.RecordBatch.from_arrays([t["shard"][:1].combine_chunks(), pa.array([int(t["n_docs"].to_numpy().sum())]),
+                                              pa.array([pickle.dumps(made)], pa.binary())], ["shard", "held", "made"])
+
+    made = table.withColumn("shard", F.pmod(F.col("mark"), F.lit(shards))).repartition(shards, "shard").sortWithinPartitions("shard") \
+        .mapInArrow(build, "shard long, held long, made binary")
+    if n > max_lines:
+        return drop_by_shard(docs, stored(made, "line-shards"), shards, keep, doc_id, text, min_chars, schema, probes)
     held = docs.sparkSession.sparkContext.broadcast({r.shard: pickle.loads(r.made) for r in made.toLocalIterator()})
 
     def work(texts, batch):
@@ -173,19 +173,41 @@ def kept(split: list, counts: np.ndarray) -> dict[str, pa.Array]:
             "kept_text": pa.array(texts, pa.binary()).cast(pa.string())}
 
 
-def drop_joined(docs, table, keep, doc_id, text, min_chars, schema) -> DataFrame:
-    """The same result, with each document's dropped lines joined to it."""
+def drop_by_shard(docs: DataFrame, made: DataFrame, shards: int, keep: list[str], doc_id: str, text: str, min_chars: int, schema: str,
+                  probes: int) -> DataFrame:
+    """The same result, with the hashes of documents' lines sent to the stored shards."""
 
     def each(texts, batch):
         split = [line_keys(t, min_chars) for t in texts]
         pairs = [[{"key": k, "mark": m} for k, m in zip(s[2].tolist(), s[3].tolist())] for s in split]
         return {"lines": pa.array(pairs, pa.list_(pa.struct([("key", pa.int64()), ("mark", pa.int64())])))}
 
+    def look_up(batches):
+        shard = None
+        for batch in batches:
+            opened = np.flatnonzero(batch["made"].is_valid().to_numpy(zero_copy_only=False)).tolist()
+            for lo, hi in zip([0, *opened], [*opened, batch.num_rows]):
+                if lo < hi and batch["made"][lo].is_valid:
+                    shard = pickle.loads(batch["made"][lo].as_py())
+                    lo += 1
+                if lo < hi:
+                    part = batch.slice(lo, hi - lo)
+                    counts, last = shard.find(part["key"].to_numpy().view(np.uint64), part["mark"].to_numpy())
+                    gone = pa.array((counts > 0) & (last != part["id"].to_numpy()))
+                    yield pa.RecordBatch.from_arrays([*(part[c].filter(gone) for c in ("id", "key", "mark")), pa.array(counts).filter(gone)],
+                                                     ["id", "key", "mark", "n_docs"])
+
+    copies = (F.col("held") / probes).cast("int") + 1
+    sizes = F.broadcast(made.select("shard", copies.alias("copies")))  # one small row for each shard
     lines = map_texts(docs, [doc_id], text, each, "lines array<struct<key: long, mark: long>>") \
-        .select(F.coalesce(column("row") [doc_id].cast("long"), F.lit(LEAST)).alias("id"), F.explode(F.array_distinct("lines")).alias("x")) \
-        .select("id", "x.*")
-    gone = lines.join(table, ["key", "mark"]).where(F.col("id") != F.col("last")) \
-        .groupBy("id").agg(F.collect_list(F.struct("key", "mark", "n_docs")).alias("gone"))
+        .select(F.coalesce(column("row")[doc_id].cast("long"), F.lit(LEAST)).alias("id"), F.explode(F.array_distinct("lines")).alias("x")) \
+        .select("id", "x.*").withColumn("shard", F.pmod(F.col("mark"), F.lit(shards))).join(sizes, "shard") \
+        .select("shard", F.pmod(F.xxhash64("id"), F.col("copies")).cast("int").alias("copy"), F.lit(None).cast("binary").alias("made"), "id", "key", "mark")
+    none = F.lit(None).cast("long")
+    opening = made.select("shard", F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy"), "made", none.alias("id"), none.alias("key"), none.alias("mark"))
+    gone = opening.union(lines).repartition("shard", "copy").sortWithinPartitions("shard", "copy", F.col("made").isNull()) \
+        .mapInArrow(look_up, "id long, key long, mark long, n_docs long") \
+        .groupBy("id").agg(F.collect_set(F.struct("key", "mark", "n_docs")).alias("gone"))
     both = docs.select(F.struct(*[column(c) for c in keep]).alias("row"), column(text).alias("text"),
                        F.coalesce(column(doc_id).cast("long"), F.lit(LEAST)).alias("id")).join(gone, "id", "left")
 

@@ -87,8 +87,8 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(1, 201)} | {501: 500, 502: 500}
 
 
-@pytest.mark.parametrize("max_lines", [1000, 0])
-def test_shared_lines(spark, max_lines):
+@pytest.mark.parametrize("sizes", [{}, {"max_lines": 0}, {"max_lines": 0, "probes": 3}])
+def test_shared_lines(spark, sizes):
     held = defaultdict(set)
     for i, t in enumerate(TEXTS):
         for line in (t or "").split("\n"):
@@ -100,7 +100,7 @@ def test_shared_lines(spark, max_lines):
         split = (t or "").split("\n")
         kept = [x for x in split if len(h := held.get(lower(x.strip(BLANK)), set())) < 5 or i == max(h)]
         expected[i] = (len(split), len(split) - len(kept), "\n".join(kept))
-    out = lines.drop_shared_lines(documents(spark, TEXTS), ["doc_id", "row"], shard_lines=1, max_lines=max_lines)
+    out = lines.drop_shared_lines(documents(spark, TEXTS), ["doc_id", "row"], shard_lines=1, **sizes)
     assert {r.row.doc_id: (r.n_lines, r.n_dropped, r.kept_text) for r in out.collect()} == expected
     assert sum(n for _, n, _ in expected.values()) > 20
 
