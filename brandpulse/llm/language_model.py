@@ -76,6 +76,24 @@ def count_words(docs: DataFrame, text: str, stems: int) -> DataFrame:
         .groupBy("word").agg(F.min("stem").alias("stem"), F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``most`` words and their counts, largest first: all words from some count on, and the end.
+
+    That count comes from a histogram, so no task sees more words than are returned.
+    """
+    level = F.floor(F.log2("n") * 64)
+    least, total = None, 0
+    for r in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        total += r["count"]
+        if total > most:
+            break
+        least = r.level
+    table = counts.where((level >= F.lit(least).cast("long")) | (F.col("word") == int(END))).select("word", "n").toArrow()
+    word, n = table["word"].to_numpy(), table["n"].to_numpy()
+    order = np.lexsort((word, -n))
+    return word[order].view(np.uint64), n[order]
+
+
 class Model:
     """Class scores: a word's vector by those of the words before it, each weighed by its distance."""
 
@@ -193,8 +211,7 @@ def learn(docs: DataFrame, text: str = "text", top: int = 384, stems: int = 128,
     """
     counts = stored(count_words(docs, text, stems), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    table = counts.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
-    words, n = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    words, n = most_frequent(counts, frequent)
     own = np.unique(np.append(words[:top], END))
     rare = counts.where(~F.col("word").isin([int(w) for w in own.view(np.int64)])).groupBy("stem").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
     rare_tokens, rare_total = np.zeros(stems), np.ones(stems)
@@ -234,7 +251,7 @@ def score_texts(docs: DataFrame, learned: Learned, doc_id: str = "doc_id", text:
 
     ``score`` is the model's: its class probabilities, times a word's share of its class with one more for
     each word and for all unseen ones. ``base_score`` is the same without context, over all words. A null or empty
-    text is an end alone. Documents with the same id count as one.
+    text is an end alone. Each row given is one row of the result, also if ids or whole rows repeat.
     """
     vocabulary, sc = learned.vocabulary, docs.sparkSession.sparkContext
     held, stems, size = sc.broadcast((vocabulary, learned.model.values)), vocabulary.stems, learned.model.size
@@ -259,12 +276,17 @@ def score_texts(docs: DataFrame, learned: Learned, doc_id: str = "doc_id", text:
         return {"n_tokens": pa.array(total), "n_known": pa.array(np.bincount(of, counts > 0, n).astype(np.int64) + int(n_end > 0)), "base_score": pa.array(base), "score": pa.array(score),
                 "others": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes[unknown].view(np.int64)))}
 
-    scored = map_texts(docs, [doc_id], text, work, "n_tokens long, n_known long, base_score double, score double, others array<long>")
+    given = docs.select(column(doc_id).alias("id"), F.xxhash64(column(text)).alias("of"), column(text).alias("text"))
+    scored = map_texts(given, ["id", "of"], "text", work, "n_tokens long, n_known long, base_score double, score double, others array<long>")
     # a text's own row goes along with its less frequent words to where these are counted
-    own = F.array(F.struct(F.xxhash64(F.col("row")[doc_id], F.lit("own")).alias("word"), F.col("n_tokens").alias("n_tokens"), "n_known", "base_score", "score"))
+    own = F.array(F.struct(F.xxhash64("row.id", "row.of").alias("word"), F.col("n_tokens").alias("n_tokens"), "n_known", "base_score", "score"))
     others = F.transform("others", lambda w: F.struct(w.alias("word"), F.lit(None).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score")))
-    rows = scored.select(F.col("row")[doc_id].alias("id"), F.inline(F.concat(own, others)))
+    rows = scored.select("row.id", "row.of", F.inline(F.concat(own, others)))
     found = rows.join(learned.counts.select("word", "n"), "word", "left").withColumn("n", F.when(F.col("n_tokens").isNull(), F.coalesce("n", F.lit(0))).otherwise(0))
     more = F.log10(F.col("n") + 1.0)
-    return found.groupBy("id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + (F.col("n") > 0).cast("long")).alias("n_known"),
-                                   F.sum(F.col("base_score") + more).alias("base_score"), F.sum(F.col("score") + more).alias("score"))
+    sums = found.groupBy("id", "of").agg(
+        F.count("n_tokens").cast("int").alias("copies"), F.max("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + (F.col("n") > 0).cast("long")).alias("n_known"),
+        F.sum(F.col("base_score") + more).alias("base_score"), F.sum(F.col("score") + more).alias("score"))
+    # equal rows were added up: they share their sums
+    return sums.select("id", "n_tokens", *[(F.col(c) / F.col("copies")).cast(t).alias(c) for c, t in (("n_known", "long"), ("base_score", "double"), ("score", "double"))],
+                       F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")).drop("copy")

@@ -33,6 +33,16 @@ def test_counts_and_base_scores(spark):
         assert math.isfinite(out[i].score) and out[i].score < 0
 
 
+def test_repeated_ids_and_few_frequent_words(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (1, "d"), (None, "a"), (None, "e e"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    learned = lm.learn(docs, top=2, frequent=1)
+    total = sum(len(tokens(t)) for _, t in rows)
+    counts = Counter(w for _, t in rows for w in tokens(t))
+    base = [(i or 0, len(tokens(t)), round(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in tokens(t)), 6)) for i, t in rows]
+    assert sorted((r.id or 0, r.n_tokens, round(r.base_score, 6)) for r in lm.score_texts(docs, learned).collect()) == sorted(base)
+
+
 def test_probabilities_sum_to_one():
     model = lm.Model(30, 8)
     sequence = np.full(lm.REACH + 3, 30)
