@@ -43,8 +43,16 @@ def test_repeated_ids_and_few_frequent_words(spark):
     assert sorted((r.id or 0, r.n_tokens, round(r.base_score, 6)) for r in lm.score_texts(docs, learned).collect()) == sorted(base)
 
 
+def random_model(seed=5):
+    """Three words that are classes of their own, and classes of 5, 1 and 21 words."""
+    model = lm.Model(np.array([0, 1, 2, 3, 8, 9, 30]), 8)
+    rng = np.random.default_rng(seed)
+    model.replace(np.concatenate([rng.normal(0, 0.5, p.size) for p in model.parts()]))
+    return model
+
+
 def test_probabilities_sum_to_one():
-    model = lm.Model(30, 8)
+    model = random_model()
     sequence = np.full(lm.REACH + 3, 30)
     sequence[lm.REACH:] = [4, 7, 2]
     chances = []
@@ -54,6 +62,41 @@ def test_probabilities_sum_to_one():
     assert math.isclose(sum(chances), 1, rel_tol=1e-5)
 
 
+def test_same_probabilities_word_by_word(monkeypatch):
+    """Many places at once, over several blocks, against one place at a time in plain Python."""
+    monkeypatch.setattr(lm, "ROWS", 3)
+    monkeypatch.setattr(lm, "PLACES", 10)
+    model, rng = random_model(), np.random.default_rng(2)
+    sequence = np.concatenate([np.full(lm.REACH, 30), rng.integers(0, 30, 25), np.full(lm.REACH, 30), rng.integers(0, 30, 9)])
+    found = model.log_probabilities(sequence)
+    share = lambda scores, own: scores[own] - math.log(sum(math.exp(s) for s in scores))
+    for at in range(lm.REACH, len(sequence)):
+        word = sequence[at]
+        if word == 30:
+            assert found[at] == 0
+            continue
+        expected = np.ones(9)
+        expected[:-1] = sum(model.reach[j, :, 0] * (model.context[:, model.class_of[w]] + model.own_context[:, w]) for j, w in enumerate(sequence[at - lm.REACH:at][::-1]))
+        c = model.class_of[word]
+        first, last = model.first[c:c + 2]
+        within = share([float(expected @ model.own_output[:, w]) for w in range(first, last)], word - first)
+        assert math.isclose(found[at], share([float(expected @ model.output[:, k]) for k in range(6)], c) + within, abs_tol=1e-4)
+
+
+def test_words_of_one_class_are_told_apart_by_context(spark):
+    """Words that begin alike share a class; only their own vectors can tell which follows which."""
+    rng = random.Random(4)
+    texts = [" ".join(f"{a} same{a}" for a in rng.choices(["red", "blue", "green", "white"], k=60)) for _ in range(600)]
+    docs = documents(spark, texts)
+    learned = lm.learn(docs.where("doc_id % 7 != 2"), top=0)
+    _, hashes, stems = lm.tokens([b"samered sameblue samegreen samewhite"], learned.vocabulary.stems)
+    same = set(learned.vocabulary.look_up(hashes, stems)[0])
+    held_out = [r for r in lm.score_texts(docs, learned).collect() if r.id % 7 == 2]
+    assert len(same) == 4 and len({learned.model.class_of[n] for n in same}) == 1
+    # by classes alone, every word is a choice of four
+    assert sum(r.score for r in held_out) / sum(r.n_tokens for r in held_out) > -math.log10(4) + 0.05
+
+
 def test_better_than_without_context_on_held_out_texts(spark):
     rng = random.Random(3)
     tongues = [[f"{a}{i}" for i in range(60)] for a in ("ka", "lo", "mi")]
