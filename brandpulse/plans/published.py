@@ -10,9 +10,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from brandpulse.operators.kpi import KPI_COLUMNS, kpi_summary
+from brandpulse.operators.kpi import KPI_COLUMNS, in_file_order, kpi_summary, short_methods
 from brandpulse.operators.loading import METRIC_KEY, settle_table
 from brandpulse.sources.tables import new_location
 
@@ -56,12 +55,10 @@ def publish(df: DataFrame, name: str) -> None:
 
 
 def _write_kpi_part(t: dict[str, DataFrame]) -> str:
-    """KPI rows, and beside them the keys of all metric rows they were chosen from.
-
-    The partitions are a copy of the goal, because a partition cannot tell an empty name from none.
-    """
-    kpi = kpi_summary(t).withColumn("goal", F.col("campaign_goal")).sortWithinPartitions("goal", "platform_name", "niche")
-    part = write_part(kpi, "goal")
+    """KPI rows, and beside them the keys of all metric rows they were chosen from."""
+    kpi = in_file_order(kpi_summary(t))
+    with short_methods(kpi.sparkSession):
+        part = write_part(kpi, "goal")
     t["performance_metrics"].select(*METRIC_KEY).write.saveAsTable(f"{part}_keys")
     return part
 
