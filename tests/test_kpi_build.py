@@ -1,10 +1,11 @@
 """The stored KPI table is written in one pass over the metric rows."""
 
 from brandpulse.functions import ratio
-from brandpulse.operators.kpi import LONGEST_METHOD, in_file_order, kpi_summary, short_methods
+from brandpulse.operators.kpi import KPI_COLUMNS, LONGEST_METHOD, OPEN_FILES, in_file_order, kpi_summary, short_methods
 from brandpulse.operators.loading import settle_table
+from brandpulse.plans.jobs import read_kpi, write_kpi
 from pyspark.sql import functions as F
-from tables import build, metric
+from tables import build, metric, model
 
 
 def test_metric_rows_cross_the_network_once(spark):
@@ -39,3 +40,14 @@ def test_ratios_round_half_away_from_zero_for_all_signs(spark):
         for n, d, r in found:
             size = (2 * abs(n) + abs(d)) // (2 * abs(d))
             assert int(r) == (size if n * d >= 0 else -size)
+
+
+def test_wide_rows_are_not_sorted_to_be_stored(spark, scratch):
+    kpi = kpi_summary(build(spark, **model()))
+    assert "Sort" not in in_file_order(kpi)._jdf.queryExecution().optimizedPlan().toString()
+    goals = kpi.drop("campaign_goal").crossJoin(spark.range(20).select(F.concat(F.lit("Goal "), F.col("id")).alias("campaign_goal")))
+    before = spark.conf.get(OPEN_FILES)
+    write_kpi(goals.select(*KPI_COLUMNS), f"{scratch}/kpi")
+    assert spark.conf.get(OPEN_FILES) == before
+    found = read_kpi(spark, f"{scratch}/kpi")
+    assert sorted(r.campaign_goal for r in found.collect()) == sorted(f"Goal {i}" for i in range(20))
