@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.functions import key_string
-from brandpulse.operators.loading import metrics_not_stored, settle_table, superseded_once
+from brandpulse.plans.jobs import settle_once
 from brandpulse.schema import DEFAULTS, PRIMARY_KEYS, SCHEMAS, TABLES, UNIQUE_KEYS
 from brandpulse.sources.tables import new_location, read_stored_table, table_path
 
@@ -37,12 +37,9 @@ def append_delivery(spark: SparkSession, stored_dir: str, delivery: dict[str, Da
             keys = stored[name].select(*key)
             known.append(new.join(keys, key, "left_semi").select(*offered.columns).withColumn("rules", F.array(F.lit(f"stored:{','.join(key)}"))))
             new = new.join(keys, key, "left_anti").select(*offered.columns)
-        settled = settle_table(name, new, stored)
-        settled.accepted.write.parquet(f"{out}/appended/{name}.parquet")
-        accepted = spark.read.schema(settled.accepted.schema).parquet(f"{out}/appended/{name}.parquet")
-        refused = settled.rejected
-        if name == "performance_metrics":
-            refused = superseded_once(metrics_not_stored(new, accepted, stored))
+        appending, refused = settle_once(name, new, stored, f"{out}/judged_metrics")
+        appending.write.parquet(f"{out}/appended/{name}.parquet")
+        accepted = spark.read.schema(appending.schema).parquet(f"{out}/appended/{name}.parquet")
         known = reduce(DataFrame.unionByName, known).withColumn("key", key_string(*PRIMARY_KEYS[name]))
         refused.unionByName(known).write.parquet(f"{out}/quarantine/{name}.parquet")
         accepted.write.mode("append").parquet(table_path(stored_dir, name))

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brandpulse.operators.kpi import KPI_COLUMNS, file_per_goal, in_file_order, kpi_summary, short_methods
+from brandpulse.operators.kpi import KPI_COLUMNS, file_per_part, in_file_order, kpi_summary, short_methods
 from brandpulse.operators.loading import METRIC_KEY, settle_table
 from brandpulse.sources.tables import new_location
 
@@ -57,7 +57,7 @@ def publish(df: DataFrame, name: str) -> None:
 def _write_kpi_part(t: dict[str, DataFrame]) -> str:
     """KPI rows, and beside them the keys of all metric rows they were chosen from."""
     kpi = in_file_order(kpi_summary(t))
-    with short_methods(kpi.sparkSession), file_per_goal(kpi.sparkSession):
+    with short_methods(kpi.sparkSession), file_per_part(kpi.sparkSession):
         part = write_part(kpi, "goal")
     t["performance_metrics"].select(*METRIC_KEY).write.saveAsTable(f"{part}_keys")
     return part

@@ -2,7 +2,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from brandpulse.operators.loading import accepted_tables, first_arrival, settle_table
+from brandpulse.operators.loading import accepted_tables, first_arrival, judged_metrics, settle_table
 from tables import D, build, metric, model, ts
 
 
@@ -62,3 +62,17 @@ def test_dangling_product_rejects_campaign(spark):
 def test_null_verified_stays_null(spark):
     acc = accepted_tables(build(spark, **model(metrics=[metric(1, 1, 5, verified=None)])))
     assert acc["performance_metrics"].select(F.col("is_verified").isNull()).first()[0]
+
+
+def test_metric_rows_are_judged_in_one_pass(spark):
+    late = metric(1, 1, 5, impressions=900, loaded=ts(9))
+    rows = [metric(1, 1, 5), metric(1, 1, 5), late, late,  # stored once, refused once
+            metric(9, 1, 5), metric(9, 1, 5),  # no such collaboration: each is refused
+            metric(1, 1, 6, reach=2000), metric(1, 1, 6, reach=2000), metric(1, 1, 6, loaded=ts(20))]
+    t = build(spark, **model(metrics=rows))
+    judged = judged_metrics(t["performance_metrics"], t)
+    found = sorted((r.collaboration_id, r.metric_date.day, r.impressions, *(r.rules or ["stored"])) for r in judged.collect())
+    assert found == [(1, 5, 900, "first_arrival"), (1, 5, 1000, "stored"), *[(1, 6, 1000, "check:reach_le_impressions")] * 2, (1, 6, 1000, "stored"),
+                     *[(9, 5, 1000, "foreign_key:collaboration_id")] * 2]
+    assert judged.where("accepted").count() == 2
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 1
