@@ -32,6 +32,8 @@ def append_delivery(spark: SparkSession, stored_dir: str, delivery: dict[str, Da
         filled = {c: v for c, v in DEFAULTS.get(name, {}).items() if c not in given.columns}
         offered = given.select(*[F.col(f.name) if f.name in given.columns else F.lit(filled.get(f.name)).cast(f.dataType).alias(f.name)
                                  for f in SCHEMAS[name].fields])
+        offered.write.parquet(f"{out}/offered/{name}.parquet")
+        offered = spark.read.schema(offered.schema).parquet(f"{out}/offered/{name}.parquet")
         new, known = offered, []
         for key in map(list, (PRIMARY_KEYS[name], *UNIQUE_KEYS.get(name, ()))):
             keys = stored[name].select(*key)
