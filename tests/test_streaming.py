@@ -1,5 +1,7 @@
 """Streaming jobs over a feed that the test writes, stopped and resumed."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from brandpulse.operators.loading import first_arrival
@@ -107,3 +109,13 @@ def test_results_do_not_depend_on_where_batches_are_cut(spark, scratch):
 def test_empty_feed(spark, scratch):
     _feed(spark, f"{scratch}/feed", [], "a")
     assert feeds.ingest_metrics(_stream(spark, f"{scratch}/feed"), f"{scratch}/out").count() == 0
+
+
+def test_micro_batches_store_the_changes_of_the_state(spark, scratch):
+    before = {name: spark.conf.get(name, None) for name in feeds.STATE_SETTINGS}
+    for name, rows in (("a", FIRST), ("b", SECOND)):
+        _feed(spark, f"{scratch}/feed", rows, name)
+    feeds.ingest_metrics(_stream(spark, f"{scratch}/feed"), f"{scratch}/out")
+    stored = {path.name for path in Path(f"{scratch}/out/_checkpoint/state").rglob("2.*")}
+    assert "2.changelog" in stored and "2.zip" not in stored
+    assert {name: spark.conf.get(name, None) for name in feeds.STATE_SETTINGS} == before
