@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandpulse.operators.kpi import KPI_COLUMNS, file_per_part, in_file_order, kpi_summary, short_methods
 from brandpulse.operators.loading import METRIC_KEY, settle_table
-from brandpulse.sources.tables import new_location
+from brandpulse.sources.tables import COMPACT, new_location
 
 _made: set[str] = set()
 
@@ -21,7 +21,7 @@ _made: set[str] = set()
 def write_part(df: DataFrame, partition_by: str | None = None) -> str:
     """Store rows as a new table and return its name."""
     part = f"part_{uuid.uuid4().hex}"
-    writer = df.write.option("maxRecordsPerFile", 5_000_000)
+    writer = df.write.options(**COMPACT).option("maxRecordsPerFile", 5_000_000)
     (writer.partitionBy(partition_by) if partition_by else writer).saveAsTable(part)
     _made.add(part)
     return part
@@ -59,7 +59,7 @@ def _write_kpi_part(t: dict[str, DataFrame]) -> str:
     kpi = in_file_order(kpi_summary(t))
     with short_methods(kpi.sparkSession), file_per_part(kpi.sparkSession):
         part = write_part(kpi, "goal")
-    t["performance_metrics"].select(*METRIC_KEY).write.saveAsTable(f"{part}_keys")
+    t["performance_metrics"].select(*METRIC_KEY).write.options(**COMPACT).saveAsTable(f"{part}_keys")
     return part
 
 
@@ -81,7 +81,7 @@ def refresh_kpi(spark: SparkSession, t: dict[str, DataFrame], batch: DataFrame,
     for part in parts:
         fresh = fresh.join(spark.table(f"{part}_keys"), list(METRIC_KEY), "left_anti")
     path = new_location(spark, "new-metrics")
-    fresh.write.parquet(path)
+    fresh.write.options(**COMPACT).parquet(path)
     fresh = spark.read.schema(fresh.schema).parquet(path)
     if not fresh.isEmpty():
         switch(spark, name, [*parts, _write_kpi_part(t | {"performance_metrics": fresh})], KPI_COLUMNS)

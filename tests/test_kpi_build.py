@@ -1,9 +1,11 @@
 """The stored KPI table is written in one pass over the metric rows."""
 
+from pathlib import Path
+
 from brandpulse.functions import ratio
 from brandpulse.operators.kpi import KPI_COLUMNS, LONGEST_METHOD, OPEN_FILES, in_file_order, kpi_summary, short_methods
 from brandpulse.operators.loading import settle_table
-from brandpulse.plans.jobs import read_kpi, write_kpi
+from brandpulse.plans.jobs import build_kpi_tables, read_kpi, write_kpi
 from pyspark.sql import functions as F
 from tables import build, metric, model
 
@@ -51,3 +53,12 @@ def test_wide_rows_are_not_sorted_to_be_stored(spark, scratch):
     assert spark.conf.get(OPEN_FILES) == before
     found = read_kpi(spark, f"{scratch}/kpi")
     assert sorted(r.campaign_goal for r in found.collect()) == sorted(f"Goal {i}" for i in range(20))
+
+
+def test_metric_and_kpi_rows_are_stored_compactly(spark, scratch):
+    for name, rows in build(spark, **model()).items():
+        rows.write.parquet(f"{scratch}/raw/{name}.parquet")
+    build_kpi_tables(spark, f"{scratch}/raw", f"{scratch}/build")
+    for table in ("judged_metrics", "stored/performance_metrics.parquet", "cleaned/performance_metrics.parquet", "kpi_summary"):
+        files = [path.name for path in Path(f"{scratch}/build/{table}").rglob("*.parquet") if path.is_file()]
+        assert files and all(".zstd." in name for name in files)
