@@ -54,18 +54,21 @@ def publish(df: DataFrame, name: str) -> None:
     switch(df.sparkSession, name, [write_part(df)], tuple(df.columns))
 
 
-def _write_kpi_part(t: dict[str, DataFrame]) -> str:
+def _write_kpi_part(t: dict[str, DataFrame], dimension: DataFrame | None = None) -> str:
     """KPI rows, and beside them the keys of all metric rows they were chosen from."""
-    kpi = in_file_order(kpi_summary(t))
+    kpi = in_file_order(kpi_summary(t, dimension))
     with short_methods(kpi.sparkSession), file_per_part(kpi.sparkSession):
         part = write_part(kpi, "goal")
     t["performance_metrics"].select(*METRIC_KEY).write.options(**COMPACT).saveAsTable(f"{part}_keys")
     return part
 
 
-def publish_kpi(spark: SparkSession, t: dict[str, DataFrame], name: str = "kpi_summary") -> DataFrame:
-    """Build the KPI table from cleaned tables and replace the published one by it."""
-    switch(spark, name, [_write_kpi_part(t)], KPI_COLUMNS)
+def publish_kpi(spark: SparkSession, t: dict[str, DataFrame], name: str = "kpi_summary", dimension: DataFrame | None = None) -> DataFrame:
+    """Build the KPI table from cleaned tables and replace the published one by it.
+
+    ``dimension`` is as in :func:`brandpulse.operators.kpi.kpi_summary`.
+    """
+    switch(spark, name, [_write_kpi_part(t, dimension)], KPI_COLUMNS)
     return spark.table(name)
 
 

@@ -76,3 +76,16 @@ def test_metric_rows_are_judged_in_one_pass(spark):
                      *[(9, 5, 1000, "foreign_key:collaboration_id")] * 2]
     assert judged.where("accepted").count() == 2
     assert judged._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 1
+
+
+def test_references_leave_metric_rows_where_they_are(spark):
+    t = build(spark, **model(metrics=[metric(1, 1, 5), metric(9, 1, 5), metric(1, 9, 5)]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        accepted = settle_table("performance_metrics", t["performance_metrics"], t).accepted
+        plan = accepted._jdf.queryExecution().executedPlan().toString().split("\n")
+        assert [(r.collaboration_id, r.platform_id) for r in accepted.collect()] == [(1, 1)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # the metric rows are the left side of each join, so the first exchange in the plan is the last that they go through
+    assert "REPARTITION_BY_COL" in next(line for line in plan if "Exchange" in line)

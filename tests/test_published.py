@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from tables import build, metric, model, ts
 
-from brandpulse.operators.kpi import KPI_COLUMNS
+from brandpulse.operators.kpi import KPI_COLUMNS, kpi_summary, materialized_dimension
 from brandpulse.plans import published
 
 
@@ -33,3 +33,10 @@ def test_parts_of_other_runs_stay(spark, monkeypatch):
 @pytest.mark.parametrize("name", ["never_made"])
 def test_new_name_has_no_parts(spark, name):
     assert published.parts_of(spark, name) == []
+
+
+def test_two_builds_join_one_stored_dimension(spark):
+    t = build(spark, **model())
+    dimension = materialized_dimension(t)
+    only_metrics = kpi_summary({"performance_metrics": t["performance_metrics"]}, dimension)
+    assert only_metrics.collect() == kpi_summary(t).collect() != []
