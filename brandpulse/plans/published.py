@@ -54,7 +54,7 @@ def publish(df: DataFrame, name: str) -> None:
     switch(df.sparkSession, name, [write_part(df)], tuple(df.columns))
 
 
-def _write_kpi_part(t: dict[str, DataFrame], dimension: DataFrame | None = None) -> str:
+def _write_kpi_part(t: dict[str, DataFrame], dimension: DataFrame | None) -> str:
     """KPI rows, and beside them the keys of all metric rows they were chosen from."""
     kpi = in_file_order(kpi_summary(t, dimension))
     with short_methods(kpi.sparkSession), file_per_part(kpi.sparkSession):
@@ -66,13 +66,14 @@ def _write_kpi_part(t: dict[str, DataFrame], dimension: DataFrame | None = None)
 def publish_kpi(spark: SparkSession, t: dict[str, DataFrame], name: str = "kpi_summary", dimension: DataFrame | None = None) -> DataFrame:
     """Build the KPI table from cleaned tables and replace the published one by it.
 
-    ``dimension`` is as in :func:`brandpulse.operators.kpi.kpi_summary`.
+    ``dimension`` is as in :func:`brandpulse.operators.kpi.kpi_summary`, here and in :func:`refresh_kpi`.
     """
     switch(spark, name, [_write_kpi_part(t, dimension)], KPI_COLUMNS)
     return spark.table(name)
 
 
-def refresh_kpi(spark: SparkSession, t: dict[str, DataFrame], batch: DataFrame, name: str = "kpi_summary") -> DataFrame:
+def refresh_kpi(spark: SparkSession, t: dict[str, DataFrame], batch: DataFrame, name: str = "kpi_summary",
+                dimension: DataFrame | None = None) -> DataFrame:
     """Bring the published KPI table up to date with newly arrived metric rows.
 
     ``t`` are the cleaned tables that it was built from; of these only the dimensions are read. Rows
@@ -87,5 +88,5 @@ def refresh_kpi(spark: SparkSession, t: dict[str, DataFrame], batch: DataFrame,
     fresh.write.options(**COMPACT).parquet(path)
     fresh = spark.read.schema(fresh.schema).parquet(path)
     if not fresh.isEmpty():
-        switch(spark, name, [*parts, _write_kpi_part(t | {"performance_metrics": fresh})], KPI_COLUMNS)
+        switch(spark, name, [*parts, _write_kpi_part(t | {"performance_metrics": fresh}, dimension)], KPI_COLUMNS)
     return spark.table(name)

@@ -40,3 +40,12 @@ def test_two_builds_join_one_stored_dimension(spark):
     dimension = materialized_dimension(t)
     only_metrics = kpi_summary({"performance_metrics": t["performance_metrics"]}, dimension)
     assert only_metrics.collect() == kpi_summary(t).collect() != []
+
+
+def test_refresh_joins_the_stored_dimension(spark):
+    t = build(spark, **model())
+    dimension = materialized_dimension(t)
+    published.publish_kpi(spark, t, "kpi_joined_once", dimension)
+    parents = {name: t[name] for name in ("collaborations", "platforms")}
+    batch = spark.createDataFrame([metric(1, 1, 8)], t["performance_metrics"].schema)
+    assert published.refresh_kpi(spark, parents, batch, "kpi_joined_once", dimension).count() == 2
